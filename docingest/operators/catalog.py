@@ -114,15 +114,18 @@ def update_where(catalog: DataFrame, condition: str, updates: dict) -> DataFrame
     return catalog.withColumns(new)
 
 
-def apply_updates(catalog: DataFrame, updates: DataFrame, run_date: _dt.date,
+def apply_updates(catalog: DataFrame, updates: DataFrame, run_date: _dt.date | None,
                   set_chars: bool = True) -> DataFrame:
     """Stamp catalog rows with output path, run date and, optionally, character count.
 
     ``updates`` has one row per key: ``file_id``, ``Path`` and (when
-    ``set_chars``) ``CharsCount``. Every catalog row with a matching key
-    changes, repeated rows included; a key with no row changes nothing.
+    ``set_chars``) ``CharsCount``; when ``run_date`` is None it also carries
+    the date to stamp, as ``POCCreateDate``. Every catalog row with a
+    matching key changes, repeated rows included; a key with no row changes
+    nothing.
     """
     cols = ["file_id", "Path"] + (["CharsCount"] if set_chars else [])
+    cols += ["POCCreateDate"] if run_date is None else []
     u = updates.select(
         *[F.col(c).alias("_u_" + c) for c in cols], F.lit(True).alias("_matched")
     )
@@ -130,7 +133,10 @@ def apply_updates(catalog: DataFrame, updates: DataFrame, run_date: _dt.date,
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     out = {
         "Path": F.when(matched, F.col("_u_Path")).otherwise(F.col("Path")),
-        "POCCreateDate": F.when(matched, F.lit(run_date).cast("date")).otherwise(
+        "POCCreateDate": F.when(
+            matched,
+            F.col("_u_POCCreateDate") if run_date is None else F.lit(run_date).cast("date"),
+        ).otherwise(
             F.col("POCCreateDate")
         ),
     }

@@ -37,19 +37,61 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
+            sc.setCheckpointDir(configured)
+        return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="docingest-checkpoint-")
     sc.setCheckpointDir(local)
-    return sc.getCheckpointDir()
+    return local
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint folder for one run's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python on the executors (Arrow batch functions, file
+    sinks) call this once per session: the package is zipped on the driver
+    and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="docingest-pkg-")
+    archive = os.path.join(out_dir, "docingest.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

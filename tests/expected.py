@@ -448,3 +448,20 @@ def pending_uploads(t):
     return [dict(bucket=b, name=n, generation=r["generation"], size=r["size"],
                  uploaded_at=r["event_time"])
             for (b, n), r in fin.items() if (b, n, r["generation"]) not in dele]
+
+
+def write_text_files(t):
+    dm = docs(t)
+    pg = doc_pages(t)
+    best = {}
+    for d in dm:
+        if ftype(d[1]) != "docx":
+            continue
+        p = stem(d[1]) + ".txt"
+        if p not in best or order_key(d, dm) > order_key(best[p], dm):
+            best[p] = d
+    out = []
+    for p, d in best.items():
+        data = (pg[d].get(None) or "").encode()
+        out.append(dict(path=p, content=data, n_bytes=len(data)))
+    return out
