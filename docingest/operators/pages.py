@@ -6,8 +6,8 @@ count once.
 
 All per-document work here is keyed by ``(bucket, name)``. The page rows are
 hash-partitioned by that pair exactly once (:func:`distinct_pages`); every
-later deduplication, aggregate, window and join on the document reuses that
-partitioning instead of shuffling page text again.
+later aggregate, window and join on the document reuses that partitioning
+instead of shuffling page text again.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ PAGE_KEYS = ["bucket", "name", "page_number"]
 def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Page rows with repeated deliveries removed, partitioned by document.
 
+    Repeated deliveries are identical rows, so ``distinct`` removes them with
+    a partial aggregation before the shuffle: however many copies one row has,
+    each map task sends it once. The result is then hash-partitioned by
+    document once, and every per-document step downstream reuses that.
+
     ``columns`` selects what to keep besides the page key (all by default);
     selecting early lets the Parquet scan skip the page text when it is not
     needed.
@@ -32,7 +37,7 @@ def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None)
         c for c in extracted_pages.columns if c not in PAGE_KEYS
     ]
     rows = extracted_pages.select(*PAGE_KEYS, *cols)
-    return rows.repartition(*DOC_KEYS).dropDuplicates(PAGE_KEYS)
+    return rows.distinct().repartition(*DOC_KEYS)
 
 
 def documents(extracted_pages: DataFrame) -> DataFrame:
