@@ -325,3 +325,209 @@ def ingest_extracted_stream(spark: SparkSession, tables_dir: str,
     run = SI.ExtractedStream(spark, tables_dir, work, max_bytes=max_bytes, run_date=RUN_DATE)
     run.run_available()
     return run.current_parts()
+
+
+# ---------------------------------------------------------------- stored files
+
+def _objects(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "bucket_objects")
+
+
+def _decoded(spark, tables_dir, profile: str = "full") -> DataFrame:
+    from docingest.plans import objects as O
+
+    return O.decode_objects(_objects(spark, tables_dir), profile)
+
+
+def _objects_plan(spark, tables_dir, profile: str = "full", max_bytes: int = PF.DEFAULT_MAX_BYTES):
+    from docingest.plans import objects as O
+
+    objects = _objects(spark, tables_dir)
+    decoded = O.decode_objects(objects, profile)
+    catalog = read_table(spark, tables_dir, "file_catalog")
+    return O.plan_objects(objects, catalog, decoded, profile, max_bytes)
+
+
+def file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored name under the naming rules: type, keys and output names."""
+    from docingest.functions import names as N
+
+    objects = _objects(spark, tables_dir).select("object_id", "bucket", "name")
+    return objects.select(
+        "object_id", "bucket", "name",
+        N.file_type("name").alias("file_type"),
+        N.is_supported("name").alias("supported"),
+        N.base_name("name").alias("base_name"),
+        N.file_id("name", "full").alias("file_id_full"),
+        N.file_id("name", "preview").alias("file_id_preview"),
+        N.file_id("name", "stem").alias("file_id_stem"),
+        N.output_name("name", "full").alias("text_name_full"),
+        N.output_name("name", "preview").alias("text_name_preview"),
+        N.output_name("name", "basic").alias("text_name_basic"),
+        N.output_name("name", "preview", ".pdf").alias("ocr_name_preview"),
+        N.join_path("bucket", "name").alias("path"),
+    )
+
+
+def sanitize_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored root name reduced to ASCII letters, digits and ``-``."""
+    from docingest.functions import names as N
+
+    buckets = _objects(spark, tables_dir).select("bucket").distinct()
+    return buckets.select("bucket", N.sanitize_bucket("bucket").alias("output_bucket"))
+
+
+def filter_supported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored object versions whose type is exactly ``pdf`` or ``docx``."""
+    from docingest.functions import names as N
+
+    objects = _objects(spark, tables_dir).select("object_id", "bucket", "name", "generation", "size")
+    return objects.where(N.is_supported("name")).withColumn("file_type", N.file_type("name"))
+
+
+def pdf_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Info entries of every stored PDF version, one row per entry; no page is read."""
+    from docingest.functions import names as N
+    from docingest.sources import decode as DEC
+
+    pdfs = _objects(spark, tables_dir).where(N.file_type("name") == "pdf").select(
+        "object_id", "bucket", "name", "generation", "content"
+    )
+    decoded = DEC.decode_documents(pdfs, skip_pages=DEC.never_read_pages, hand_over=False)
+    return decoded.select(
+        "object_id", "bucket", "name", "generation", "error",
+        F.explode_outer("metadata").alias("info_key", "info_value"),
+    )
+
+
+def pdf_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every page of every stored PDF version, in page order from 0."""
+    from docingest.functions import names as N
+    from docingest.sources import decode as DEC
+
+    pdfs = _objects(spark, tables_dir).where(N.file_type("name") == "pdf").select(
+        "object_id", "bucket", "name", "generation", "content"
+    )
+    decoded = DEC.decode_documents(pdfs)
+    return decoded.select(
+        "object_id", "bucket", "name", "generation",
+        F.posexplode("page_texts").alias("page_number", "page_text"),
+    ).withColumn("page_number", F.col("page_number").cast("int"))
+
+
+def docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole text of every stored DOCX version, or why it could not be read."""
+    from docingest.functions import names as N
+    from docingest.sources import decode as DEC
+
+    docs = _objects(spark, tables_dir).where(N.file_type("name") == "docx").select(
+        "object_id", "bucket", "name", "generation", "content"
+    )
+    return DEC.decode_documents(docs).select(
+        "object_id", "bucket", "name", "generation", F.col("body").alias("text"),
+        T.char_count("body").alias("n_chars"), "error",
+    )
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-profile route, final text and output name of every current stored file."""
+    from docingest.functions import names as N
+    from docingest.plans import objects as O
+
+    objects = _objects(spark, tables_dir)
+    decoded = O.decode_objects(objects, "full")
+    base = O._base(objects, decoded, "full").where(F.col("is_current"))
+    ready = decoded.join(base.where(F.col("route") == "extract").select("object_id"),
+                         "object_id", "left_semi")
+    text = D.texts(O._texts(ready, "full"))
+    out = base.join(text, ["bucket", "name"], "left")
+    is_text = F.col("route") == "extract"
+    txt = F.when(is_text, F.coalesce("text", F.lit("")))
+    return out.select(
+        "object_id", "bucket", "name", "generation", "route",
+        F.when(is_text, N.output_name("name", "full")).when(F.col("route") == "ocr", F.col("name"))
+        .alias("dest_name"),
+        txt.alias("text"), T.char_count(txt).alias("n_chars"), "error",
+    )
+
+
+def ingest_files_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every stored object version in a full-profile run."""
+    return _objects_plan(spark, tables_dir).outcomes
+
+
+def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object versions a full-profile run sets aside, with the reason."""
+    from docingest.plans import objects as O
+
+    outcomes = _objects_plan(spark, tables_dir).outcomes
+    return outcomes.where(F.col("outcome").isin(*O.REJECT_REASONS)).select(
+        "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error"
+    )
+
+
+def route_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each extracted current file's text goes: parts, a text file, or a bad request."""
+    from docingest.plans import objects as O
+
+    outcomes = _objects_plan(spark, tables_dir).outcomes.where(F.col("route") == "extract")
+    return outcomes.select(
+        "object_id", "bucket", "name", "generation", "destination",
+        O.destination_target("destination").alias("target"),
+    )
+
+
+def ingest_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored object versions of a full-profile run counted by outcome."""
+    outcomes = _objects_plan(spark, tables_dir).outcomes
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_objects"))
+
+
+def ingest_to_parts(spark: SparkSession, tables_dir: str,
+                    max_bytes: int = PF.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Parts of every current stored file sent to the datastore, full profile."""
+    return _objects_plan(spark, tables_dir, "full", max_bytes).parts
+
+
+def ingest_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files of every current stored file sent to storage, full profile."""
+    return _objects_plan(spark, tables_dir, "full").files
+
+
+def update_catalog_from_files(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The catalog after a full-profile run over the stored files."""
+    from docingest.plans import objects as O
+
+    plan = _objects_plan(spark, tables_dir, "full")
+    catalog = read_table(spark, tables_dir, "file_catalog")
+    return O.apply_catalog(catalog, plan, DT.resolve_run_date(spark, run_date))
+
+
+def ingest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview profile over the stored files: every written text file and OCR hand-over."""
+    return _handover_outputs(_objects_plan(spark, tables_dir, "preview"))
+
+
+def convert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic profile over the stored files: every written text file and OCR hand-over."""
+    return _handover_outputs(_objects_plan(spark, tables_dir, "basic"))
+
+
+def _handover_outputs(plan) -> DataFrame:
+    text = plan.files.select(
+        "path", F.lit("text").alias("kind"), T.utf8_bytes("text").alias("content"), "n_chars"
+    )
+    ocr = plan.handovers.select(
+        "path", F.lit("ocr").alias("kind"), "content", F.lit(None).cast("bigint").alias("n_chars")
+    )
+    return text.unionByName(ocr).withColumn("n_bytes", F.length("content").cast("bigint"))
+
+
+def write_binary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand the preview run's OCR-bound PDFs over, bytes unchanged, and read them back."""
+    from docingest.sources import sinks
+
+    plan = _objects_plan(spark, tables_dir, "preview")
+    root = S.run_dir(spark, "ocr-handover")
+    sinks.write_files(plan.handovers.select("path", "content"), root)
+    return sinks.read_files(spark, root, plan.handovers.select("path"))
