@@ -18,11 +18,12 @@ Two boundary rules are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docingest.functions import parts as PF
 from docingest.functions import text as T
+from docingest.operators import ordering as ORD
 
 BOUNDARIES = ("drop", "keep")
 
@@ -60,20 +61,25 @@ def cut_parts(
     and end on character boundaries. Returns ``keys``, ``part_number`` (from 1),
     ``text`` and ``n_bytes``. An empty document gives no rows.
 
-    The running sum is a window per document over small rows; the final
-    grouping is per (document, part) and so bounded by ``max_bytes``.
+    Piece offsets are running sums computed block by block (see
+    ``operators.ordering``), so even a document of very many pieces is
+    spread over many tasks; the final grouping is per (document, part) and
+    so bounded by ``max_bytes``.
     """
     step = part_step(max_bytes, boundary)
     data = F.col("_data")
     size = F.col("_len")
     off = F.col("_off")
-    before = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     sized = pieces.select(
         *keys, order_col, T.utf8_bytes(text_col).alias("_data")
     ).withColumn("_len", F.length("_data").cast("bigint"))
-    placed = sized.withColumn("_off", F.coalesce(F.sum("_len").over(before), F.lit(0).cast("bigint")))
+    order_type = pieces.schema[order_col].dataType
+    lead = (F.col(order_col).getField(order_type.fields[0].name)
+            if hasattr(order_type, "fields") else F.col(order_col))
+    placed = ORD.blocked_offsets(
+        sized, keys, order_col, "_len", "_off",
+        block_of=F.floor(lead / F.lit(ORD.DEFAULT_BLOCK)).cast("bigint"),
+    )
 
     first = (F.floor(off / step) + 1).cast("int")
     last = (F.floor((off + size - 1) / step) + 1).cast("int")

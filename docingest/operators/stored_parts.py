@@ -12,11 +12,12 @@ where the output is the whole document (:func:`reassemble_documents`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docingest.functions import parts as PF
 from docingest.functions import text as T
+from docingest.operators import ordering as ORD
 from docingest.operators import parts as OP
 
 PART_COLUMNS = [
@@ -30,12 +31,13 @@ def numbered(stored: DataFrame) -> DataFrame:
 
 
 def number_parts(stored: DataFrame) -> DataFrame:
-    """Each part's rank within its document: 1 + the parts with a smaller number."""
-    w = Window.partitionBy("DocumentID").orderBy("n")
-    return numbered(stored).select(
-        "part_key", "DocumentID", F.col("n").alias("part_number"),
-        F.rank().over(w).cast("int").alias("rank"),
-    )
+    """Each part's rank within its document: 1 + the parts with a smaller number.
+
+    Ranked block by block (see ``operators.ordering``), so a document with a
+    very large number of parts is not sorted in one task.
+    """
+    ranked = ORD.blocked_rank(numbered(stored), ["DocumentID"], "n", "rank")
+    return ranked.select("part_key", "DocumentID", F.col("n").alias("part_number"), "rank")
 
 
 def current_part_counts(stored: DataFrame) -> DataFrame:

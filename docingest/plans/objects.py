@@ -227,8 +227,10 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan
     meta = C.distinct_metadata(catalog).select(
         F.col("FileID").alias("file_id"), "CaseID", "DocumentTypeID"
     )
-    catalogued = store.join(meta, "file_id")
-    winners = latest_per(catalogued, "file_id", ["object_id", "stem", "CaseID", "DocumentTypeID"])
+    # A key is catalogued for all its documents or for none, so the latest
+    # document is chosen first and only one row per key meets the catalog.
+    latest = latest_per(store, "file_id", ["object_id", "stem"])
+    winners = latest.join(meta, "file_id")
     store_pieces = pieces.join(winners.select(*DOC_KEYS), DOC_KEYS, "left_semi")
     sizes = OP.document_sizes(store_pieces, DOC_KEYS, max_bytes, boundary)
     counted = winners.join(sizes, DOC_KEYS, "left").select(
