@@ -24,10 +24,10 @@ PAGE_KEYS = ["bucket", "name", "page_number"]
 def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Page rows with repeated deliveries removed, partitioned by document.
 
-    Repeated deliveries are identical rows, so ``distinct`` removes them with
-    a partial aggregation before the shuffle: however many copies one row has,
-    each map task sends it once. The result is then hash-partitioned by
-    document once, and every per-document step downstream reuses that.
+    Rows are hash-partitioned by document first and repeated deliveries,
+    being identical rows, are then removed inside each partition: page text
+    crosses the network once, and every per-document step downstream
+    (aggregates, windows, joins on the document) reuses that partitioning.
 
     ``columns`` selects what to keep besides the page key (all by default);
     selecting early lets the Parquet scan skip the page text when it is not
@@ -37,7 +37,7 @@ def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None)
         c for c in extracted_pages.columns if c not in PAGE_KEYS
     ]
     rows = extracted_pages.select(*PAGE_KEYS, *cols)
-    return rows.distinct().repartition(*DOC_KEYS)
+    return rows.repartition(*DOC_KEYS).distinct()
 
 
 def documents(extracted_pages: DataFrame) -> DataFrame:
@@ -135,3 +135,15 @@ def concat_pages(pages: DataFrame) -> DataFrame:
     return counts.join(text, DOC_KEYS, "left").select(
         *DOC_KEYS, F.coalesce("text", F.lit("")).alias("text"), "n_pages"
     )
+
+
+def pages_of(pages: DataFrame, docs: DataFrame) -> DataFrame:
+    """The page rows of the documents in ``docs`` (one row per ``bucket, name``).
+
+    An inner join on the document key rather than a semi join: the optimizer
+    would push a semi join below the deduplication of :func:`distinct_pages`,
+    giving every consumer its own copy of that shuffle. The inner join keeps
+    one shared, document-partitioned page set, whose exchange is then reused.
+    """
+    return pages.join(docs.select(*DOC_KEYS), DOC_KEYS)
+

@@ -18,7 +18,7 @@ Two boundary rules are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docingest.functions import parts as PF
@@ -53,6 +53,7 @@ def cut_parts(
     boundary: str = "drop",
     order_col: str = "seq",
     text_col: str = "piece",
+    blocked: bool = False,
 ) -> DataFrame:
     """Cut each document, given as ordered text pieces, into parts.
 
@@ -61,10 +62,13 @@ def cut_parts(
     and end on character boundaries. Returns ``keys``, ``part_number`` (from 1),
     ``text`` and ``n_bytes``. An empty document gives no rows.
 
-    Piece offsets are running sums computed block by block (see
-    ``operators.ordering``), so even a document of very many pieces is
-    spread over many tasks; the final grouping is per (document, part) and
-    so bounded by ``max_bytes``.
+    Piece offsets are running sums per document. A document that is one
+    file has as many pieces as that file has pages, and its pages are
+    usually already partitioned by document, so a plain window costs no
+    shuffle. With ``blocked`` the sums go block by block (see
+    ``operators.ordering``) instead, for groups that can be very large, such
+    as every stored part of one document number. The final grouping is per
+    (document, part) and so bounded by ``max_bytes``.
     """
     step = part_step(max_bytes, boundary)
     data = F.col("_data")
@@ -73,13 +77,21 @@ def cut_parts(
     sized = pieces.select(
         *keys, order_col, T.utf8_bytes(text_col).alias("_data")
     ).withColumn("_len", F.length("_data").cast("bigint"))
-    order_type = pieces.schema[order_col].dataType
-    lead = (F.col(order_col).getField(order_type.fields[0].name)
-            if hasattr(order_type, "fields") else F.col(order_col))
-    placed = ORD.blocked_offsets(
-        sized, keys, order_col, "_len", "_off",
-        block_of=F.floor(lead / F.lit(ORD.DEFAULT_BLOCK)).cast("bigint"),
-    )
+    if blocked:
+        order_type = pieces.schema[order_col].dataType
+        lead = (F.col(order_col).getField(order_type.fields[0].name)
+                if hasattr(order_type, "fields") else F.col(order_col))
+        placed = ORD.blocked_offsets(
+            sized, keys, order_col, "_len", "_off",
+            block_of=F.floor(lead / F.lit(ORD.DEFAULT_BLOCK)).cast("bigint"),
+        )
+    else:
+        before = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        placed = sized.withColumn(
+            "_off", F.coalesce(F.sum("_len").over(before), F.lit(0).cast("bigint"))
+        )
 
     first = (F.floor(off / step) + 1).cast("int")
     last = (F.floor((off + size - 1) / step) + 1).cast("int")

@@ -181,7 +181,7 @@ def rebuild_from_parts(stored: DataFrame, max_bytes: int, boundary: str = "drop"
     pieces = rows.join(first.select("DocumentID"), "DocumentID", "left_semi").select(
         "DocumentID", F.struct("n", "part_key").alias("seq"), F.col("text").alias("piece")
     )
-    cut = OP.cut_parts(pieces, ["DocumentID"], max_bytes, boundary)
+    cut = OP.cut_parts(pieces, ["DocumentID"], max_bytes, boundary, blocked=True)
     sizes = OP.document_sizes(pieces, ["DocumentID"], max_bytes, boundary)
     docs = docs_head.join(sizes, "DocumentID")
     k = F.col("part_number")

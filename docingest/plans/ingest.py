@@ -34,6 +34,7 @@ from docingest.operators import pages as P
 from docingest.operators import parts as OP
 from docingest.operators import routing as R
 from docingest.operators import stored_parts as SP
+from docingest.session import checkpoint_dir
 
 DOC_KEYS = P.DOC_KEYS
 
@@ -44,9 +45,22 @@ OUTCOMES = ("unsupported_type", "ocr", "missing_metadata", "superseded", "empty"
 PROFILE_PAGE_LIMIT = {"full": None, "preview": 10, "basic": 10}
 
 
-def prepared_pages(extracted_pages: DataFrame) -> DataFrame:
-    """Deduplicated page rows with the columns the plans use."""
-    return P.distinct_pages(extracted_pages, ["page_text", "source_modified"])
+def prepared_pages(extracted_pages: DataFrame, materialize: bool = False) -> DataFrame:
+    """Deduplicated page rows with the columns the plans use.
+
+    A plan reads its pages several times (document list, sizes, cuts, text
+    files, reports). With ``materialize`` (the plans' default) they are
+    deduplicated once and checkpointed to the session's shared checkpoint
+    folder: every consumer reads the checkpoint instead of repeating the scan
+    and the deduplicating shuffle, and the lineage back to the source is
+    cut, so a lost executor costs a re-read, not a recomputation. Without
+    it, consumers share the exchange where Spark can reuse it.
+    """
+    pages = P.distinct_pages(extracted_pages, ["page_text", "source_modified"])
+    if materialize:
+        checkpoint_dir(pages.sparkSession)
+        pages = pages.checkpoint(eager=True)
+    return pages
 
 
 def latest_per(docs: DataFrame, key: str, carry: list[str]) -> DataFrame:
@@ -87,9 +101,10 @@ class PartsPlan:
 
 
 def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFrame,
-               max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop") -> PartsPlan:
+               max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop",
+               materialize: bool = True) -> PartsPlan:
     """Full profile into parts: the flagship ingestion of decoded text."""
-    pages = prepared_pages(extracted_pages)
+    pages = prepared_pages(extracted_pages, materialize)
     docs = classified_documents(pages, pdf_info, "full")
     ready = docs.where(F.col("route") == "extract")
     winners = latest_per(ready, "file_id", ["stem"])
@@ -97,7 +112,7 @@ def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFra
         F.col("FileID").alias("file_id"), "CaseID", "DocumentTypeID"
     )
     heads = winners.join(meta, "file_id")
-    pieces = D.document_pieces(pages.join(heads.select(*DOC_KEYS), DOC_KEYS, "left_semi"), "full")
+    pieces = D.document_pieces(P.pages_of(pages, heads), "full")
     sizes = OP.document_sizes(pieces, DOC_KEYS, max_bytes, boundary)
     counted = heads.join(sizes, DOC_KEYS, "left").select(
         *DOC_KEYS, "file_id", "stem", "source_modified", "CaseID", "DocumentTypeID",
@@ -159,15 +174,14 @@ class FilesPlan:
     catalog_updates: DataFrame  # file_id, Path, CharsCount
 
 
-def plan_files(extracted_pages: DataFrame, pdf_info: DataFrame) -> FilesPlan:
+def plan_files(extracted_pages: DataFrame, pdf_info: DataFrame, materialize: bool = True) -> FilesPlan:
     """Full profile into one text file per ready document; no catalog lookup."""
-    pages = prepared_pages(extracted_pages)
+    pages = prepared_pages(extracted_pages, materialize)
     docs = classified_documents(pages, pdf_info, "full")
     ready = docs.where(F.col("route") == "extract").withColumn(
         "path", N.output_name("name", "full")
     )
-    text = D.texts(D.document_pieces(pages.join(ready.select(*DOC_KEYS), DOC_KEYS, "left_semi"),
-                                     "full"))
+    text = D.texts(D.document_pieces(P.pages_of(pages, ready), "full"))
     ready = ready.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
     written = latest_per(ready, "path", ["text", "file_id"])
     files = written.select(
@@ -204,9 +218,10 @@ class PreviewPlan:
     catalog_updates: DataFrame  # file_id, Path
 
 
-def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int = 10) -> PreviewPlan:
+def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int = 10,
+                 materialize: bool = True) -> PreviewPlan:
     """Preview profile: first pages, words kept, OCR by lower-case marker, base names."""
-    pages = prepared_pages(extracted_pages)
+    pages = prepared_pages(extracted_pages, materialize)
     docs = R.with_creator(P.documents(pages), pdf_info).where(N.is_supported("name"))
     ocr = R.needs_ocr("file_type", "creator", "preview")
     docs = docs.withColumns(
@@ -222,7 +237,7 @@ def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int
     )
     text_docs = docs.where(F.col("route") == "text").select(*DOC_KEYS)
     text = D.texts(
-        D.document_pieces(pages.join(text_docs, DOC_KEYS, "left_semi"), "preview", max_pages)
+        D.document_pieces(P.pages_of(pages, text_docs), "preview", max_pages)
     )
     out = docs.join(text, DOC_KEYS, "left").select(
         *DOC_KEYS,

@@ -15,6 +15,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Files are decoded a batch at a time; small batches bound a task's memory
+    # however large the files are (a batch also stops at maxBytesPerBatch).
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # A union of inputs partitioned alike reports no partitioning of its own:
+    # with adaptive execution the reported one can disagree with the actual
+    # partition counts of its children, and a join over it then fails.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -126,6 +126,7 @@ class ExtractedStream:
             read_table(spark, self.tables_dir, "file_catalog"),
             self.max_bytes,
             self.boundary,
+            materialize=False,
         )
         day = DT.resolve_run_date(spark, self.run_date)
         touched.write.mode("overwrite").parquet(f"{self._log('touched_log')}/batch_id={batch_id}")

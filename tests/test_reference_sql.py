@@ -12,7 +12,8 @@ from conftest import table_dirs
 from docingest import jobs
 from docingest import sql as reference_sql
 
-TABLES = ["extracted_pages", "pdf_info", "file_catalog", "stored_parts", "upload_events"]
+TABLES = ["extracted_pages", "pdf_info", "file_catalog", "stored_parts", "upload_events",
+          "bucket_objects"]
 
 
 def duck(tables: str):
