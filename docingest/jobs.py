@@ -531,3 +531,14 @@ def write_binary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = S.run_dir(spark, "ocr-handover")
     sinks.write_files(plan.handovers.select("path", "content"), root)
     return sinks.read_files(spark, root, plan.handovers.select("path"))
+
+
+def ingest_files_stream(spark: SparkSession, tables_dir: str,
+                        max_bytes: int = PF.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Stored files ingested as a restartable stream of upload notifications; its final parts."""
+    from docingest.streaming import uploads as SU
+
+    work = S.run_dir(spark, "upload-stream")
+    run = SU.UploadStream(spark, tables_dir, work, max_bytes=max_bytes, run_date=RUN_DATE)
+    run.run_available()
+    return run.current_parts()

@@ -76,6 +76,9 @@ class ExtractedStream:
     the cluster that keeps the checkpoint and the logs.
     """
 
+    # Table whose rows the stream reads.
+    SOURCE_TABLE = "extracted_pages"
+
     def __init__(self, spark: SparkSession, tables_dir: str, work: str,
                  max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop",
                  run_date: _dt.date | str | None = None, source: str | None = None,
@@ -86,7 +89,7 @@ class ExtractedStream:
         self.max_bytes = max_bytes
         self.boundary = boundary
         self.run_date = run_date
-        self.source = source or table_path(tables_dir, "extracted_pages")
+        self.source = source or table_path(tables_dir, self.SOURCE_TABLE)
         self.max_files_per_trigger = max_files_per_trigger
         self.key_buckets = key_buckets
 
@@ -143,7 +146,7 @@ class ExtractedStream:
         from docingest.session import checkpoint_dir
 
         checkpoint_dir(self.spark)
-        src = file_source(self.spark, self.source, SCHEMAS["extracted_pages"],
+        src = file_source(self.spark, self.source, SCHEMAS[self.SOURCE_TABLE],
                           self.max_files_per_trigger)
         writer = src.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.checkpoint

@@ -70,3 +70,42 @@ def test_stream_equals_batch_after_restart_and_replay(spark, tmp_path):
     stream_cat = [r.asDict() for r in run.current_catalog().collect()]
     cat_cols = ["FileID", "CaseID", "DocumentTypeID", "Path", "POCCreateDate", "CharsCount"]
     assert not compare.diff(stream_cat, batch_cat, cat_cols)
+
+
+def test_upload_stream_equals_batch_over_live_versions(spark, tmp_path):
+    from docingest.streaming.uploads import UploadStream, batch_equivalent
+
+    tables = table_dirs()[0]
+    src = str(tmp_path / "events")
+    t = pq.read_table(os.path.join(tables, "upload_events.parquet"))
+    idx = list(range(t.num_rows))
+    random.Random(11).shuffle(idx)  # notifications of one object end up in different batches
+    chunks = [sorted(idx[i::2]) for i in range(2)]
+    os.makedirs(src)
+    pq.write_table(t.take(chunks[0]), f"{src}/part-0.parquet")
+    state = str(tmp_path / "state")
+    UploadStream(spark, tables, state, source=src, max_files_per_trigger=1,
+                 run_date="2024-01-01").run_available()
+    pq.write_table(t.take(chunks[1]), f"{src}/part-1.parquet")
+    run = UploadStream(spark, tables, state, source=src, max_files_per_trigger=1,
+                       run_date="2024-01-01")
+    run.run_available()
+
+    plan = batch_equivalent(spark, tables)
+    want = [r.asDict() for r in plan.parts.collect()]
+    got = [r.asDict() for r in run.current_parts().collect()]
+    assert want and not compare.diff(got, want, COLS)
+
+    # Replaying the last batch leaves the same state.
+    commits = tmp_path / "state" / "checkpoint" / "commits"
+    for name in ("1", ".1.crc"):
+        if (commits / name).exists():
+            os.remove(commits / name)
+    run.run_available()
+    assert not compare.diff([r.asDict() for r in run.current_parts().collect()], want, COLS)
+
+    cat_cols = ["FileID", "CaseID", "DocumentTypeID", "Path", "POCCreateDate", "CharsCount"]
+    catalog = read_table(spark, tables, "file_catalog")
+    batch_cat = [r.asDict() for r in C.apply_updates(
+        catalog, plan.catalog_updates, datetime.date(2024, 1, 1)).collect()]
+    assert not compare.diff([r.asDict() for r in run.current_catalog().collect()], batch_cat, cat_cols)
