@@ -44,6 +44,11 @@ class DecodeError(Exception):
     """The file is damaged or outside the supported subset."""
 
 
+# Largest size a compressed PDF stream may inflate to; a larger one is refused
+# as damaged rather than allowed to exhaust a task's memory.
+MAX_STREAM_BYTES = 256 * 1024 * 1024
+
+
 # ----------------------------------------------------------------- PDF objects
 
 class Name(str):
@@ -303,7 +308,11 @@ class _Pdf:
             if self.resolve(f) != "/FlateDecode":
                 raise DecodeError(f"unsupported filter {f}")
             try:
-                raw = zlib.decompress(raw)
+                inflater = zlib.decompressobj()
+                out = inflater.decompress(raw, MAX_STREAM_BYTES)
+                if inflater.unconsumed_tail:
+                    raise DecodeError(f"stream inflates beyond {MAX_STREAM_BYTES} bytes")
+                raw = out
             except zlib.error as exc:
                 raise DecodeError(f"bad Flate data: {exc}") from None
         return raw

@@ -13,7 +13,8 @@ order, so each micro-batch, in ``foreachBatch``:
    content from the object table, and logs the decoded rows (no content)
    under ``decoded_log/batch_id=N``;
 4. **recomputes** every document key the batch touched from all current
-   live documents of that key, with the same plan as the batch run, and
+   live documents of that key (written once under ``docs_log``, as the plan
+   reads them several times), with the same plan as the batch run, and
    logs the parts and catalog updates under ``parts_log`` and
    ``catalog_log``.
 
@@ -110,7 +111,11 @@ class UploadStream(ExtractedStream):
             F.max_by(F.struct("generation", "file_id"), "batch_id").alias("_v")
         ).select(*NAME_KEYS, F.col("_v.generation").alias("generation"))
         current = latest.where(F.col("generation").isNotNull())
-        docs = objects.drop("content").join(current, VERSION_KEYS)
+        # The plan reads the key's documents several times: write them once.
+        objects.drop("content").join(current, VERSION_KEYS).write.mode("overwrite").parquet(
+            f"{self._log('docs_log')}/{tag}"
+        )
+        docs = spark.read.parquet(f"{self._log('docs_log')}/{tag}")
         all_decoded = spark.read.parquet(self._log("decoded_log")).where(
             F.col("batch_id") <= batch_id
         ).drop("batch_id").join(docs.select("object_id"), "object_id", "left_semi")

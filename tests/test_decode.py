@@ -210,3 +210,11 @@ def test_decode_job_reads_every_stored_file(spark):
     assert decoded.count() == objects.count()
     pdf_ok = decoded.where("name like '%.pdf' and error is null")
     assert pdf_ok.where("page_texts is null").count() == 0
+
+
+def test_pdf_stream_inflating_too_far_is_refused(monkeypatch):
+    monkeypatch.setattr(DEC, "MAX_STREAM_BYTES", 64)
+    data = make_pdf([lines_stream(b"x" * 500)], flate=True)
+    with pytest.raises(DEC.DecodeError):
+        DEC.pdf_pages(data)
+    assert DEC.pdf_metadata(data) == {"/Creator": "ocrmypdf 16"}
