@@ -89,7 +89,7 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
     """
     _check_profile(profile)
     cols = [c for c in OBJECT_COLUMNS if c in objects.columns]
-    files = objects.where(N.is_supported("name")).select(*cols, "content")
+    files = _spread_small(objects.where(N.is_supported("name")).select(*cols, "content"))
     decoded = DEC.decode_documents(
         files,
         max_pages=PROFILE_PAGES[profile],
@@ -101,6 +101,31 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
     return decoded
 
 
+# Inputs estimated below this size may be spread over all cores before
+# decoding; larger ones are decoded where their scan splits them.
+SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+
+
+def _spread_small(files: DataFrame) -> DataFrame:
+    """``files``, spread over the session's cores when it is small and in few partitions.
+
+    Decoding is CPU work per file. A large table is split by its scan into
+    many partitions and decoded where it is read, with no shuffle of
+    content. A small one (below :data:`SPREAD_BELOW_BYTES` by the
+    optimizer's size estimate) can sit in a single partition; shuffling it
+    costs little and lets every core decode.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: leave the input as it is
+        return files
+    if size < SPREAD_BELOW_BYTES and files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def current_versions(objects: DataFrame) -> DataFrame:
     """``object_id`` and ``is_current`` of every object version.
 
@@ -173,10 +198,13 @@ def _base(objects: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
 
 def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFrame,
                  profile: str = "full", max_bytes: int = PF.DEFAULT_MAX_BYTES,
-                 boundary: str = "drop") -> ObjectsPlan:
+                 boundary: str = "drop", materialize: bool = True) -> ObjectsPlan:
     """The outputs of one run over stored files under a profile.
 
     ``decoded`` is :func:`decode_objects` of the same objects and profile.
+    With ``materialize``, the per-version facts every output starts from
+    (one small row per object version, no text) are checkpointed once, so
+    the outputs do not each repeat the version and route joins.
 
     * ``full``: each current version goes to its ``destination``:
       ``datastore`` documents are cut into parts keyed by the name before the
@@ -191,6 +219,9 @@ def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFra
     """
     _check_profile(profile)
     base = _base(objects, decoded, profile)
+    if materialize:
+        checkpoint_dir(base.sparkSession)
+        base = base.checkpoint(eager=True)
     current = base.where(F.col("is_current"))
     ready = current.where(F.col("route") == "extract")
     ready_decoded = decoded.join(ready.select("object_id"), "object_id", "left_semi")
