@@ -112,6 +112,9 @@ def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFra
         F.col("FileID").alias("file_id"), "CaseID", "DocumentTypeID"
     )
     heads = winners.join(meta, "file_id")
+    if materialize:
+        # One small row per counted document, read by the cut and by every report.
+        heads = heads.checkpoint(eager=True)
     pieces = D.document_pieces(P.pages_of(pages, heads), "full")
     sizes = OP.document_sizes(pieces, DOC_KEYS, max_bytes, boundary)
     counted = heads.join(sizes, DOC_KEYS, "left").select(
