@@ -5,7 +5,8 @@ WITH e AS (SELECT DISTINCT event_id, event_type, bucket, name, generation, size,
              WHERE event_type = 'OBJECT_FINALIZE'
              QUALIFY row_number() OVER (PARTITION BY bucket, name
                                         ORDER BY generation DESC, size DESC, event_time DESC) = 1)
-SELECT bucket, name, generation, size, event_time AS uploaded_at
+SELECT bucket, name, generation, size,
+       timezone('UTC', event_time) AS uploaded_at  -- the instant as a UTC wall-clock time
 FROM fin
 WHERE NOT EXISTS (SELECT 1 FROM e
                   WHERE e.event_type = 'OBJECT_DELETE' AND e.bucket = fin.bucket
