@@ -82,7 +82,8 @@ class ExtractedStream:
     def __init__(self, spark: SparkSession, tables_dir: str, work: str,
                  max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop",
                  run_date: _dt.date | str | None = None, source: str | None = None,
-                 max_files_per_trigger: int | None = None, key_buckets: int = KEY_BUCKETS):
+                 max_files_per_trigger: int | None = None, key_buckets: int = KEY_BUCKETS,
+                 materialize: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
         self.work = work.rstrip("/")
@@ -92,6 +93,10 @@ class ExtractedStream:
         self.source = source or table_path(tables_dir, self.SOURCE_TABLE)
         self.max_files_per_trigger = max_files_per_trigger
         self.key_buckets = key_buckets
+        # Checkpoint each batch's page set and counted documents once (see
+        # plans.ingest.prepared_pages); the parts and the catalog updates of a
+        # batch then do not each recompute them.
+        self.materialize = materialize
 
     # ------------------------------------------------------------------ layout
     @property
@@ -129,7 +134,7 @@ class ExtractedStream:
             read_table(spark, self.tables_dir, "file_catalog"),
             self.max_bytes,
             self.boundary,
-            materialize=False,
+            materialize=self.materialize,
         )
         day = DT.resolve_run_date(spark, self.run_date)
         touched.write.mode("overwrite").parquet(f"{self._log('touched_log')}/batch_id={batch_id}")
