@@ -101,6 +101,10 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
     return decoded
 
 
+# Most rows of a key table that a join may broadcast (object ids and names,
+# well under 100 bytes a row).
+BROADCAST_ROWS = 200_000
+
 # Inputs estimated below this size may be spread over all cores before
 # decoding; larger ones are decoded where their scan splits them.
 SPREAD_BELOW_BYTES = 256 * 1024 * 1024
@@ -327,7 +331,13 @@ def _plan_handover(base, ready, pieces, decoded, profile) -> ObjectsPlan:
         "path", N.output_name("name", naming, ".pdf")
     )
     ocr_latest = latest_per(ocr, "path", ["object_id"])
-    handovers = decoded.join(ocr_latest.select("object_id", "path"), "object_id").select(
+    # The hand-over bytes sit in the decoded rows. Joining them to the chosen
+    # versions by broadcasting the choice keeps the bytes where they are; the
+    # choice is broadcast only below a counted size, else both sides shuffle.
+    chosen = ocr_latest.select("object_id", "path")
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    handovers = decoded.join(chosen, "object_id").select(
         *VERSION, "path", F.col("handover").alias("content")
     )
 
