@@ -12,7 +12,7 @@ be split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docingest.functions import names as N
@@ -39,18 +39,27 @@ def document_pieces(pages: DataFrame, profile: str = "full", max_pages: int | No
     ``max_pages`` (empty pages counted), then non-empty pages transformed by
     the profile. DOCX: the body row (``page_number`` null), null read as ``''``.
     Returns ``bucket, name, seq, piece``.
+
+    One filter and one projection, with no union, so rows stay in whatever
+    partitioning by document they arrive in.
     """
     ftype = N.file_type("name")
-    pdf = P.pdf_pages(pages).where(ftype == "pdf")
+    page_no = F.col("page_number")
+    text = F.col("page_text")
+    is_page = page_no.isNotNull() & (ftype == "pdf")
+    is_body = page_no.isNull() & (ftype == "docx")
+    rows = pages.where(is_page | is_body)
     if max_pages is not None:
-        pdf = P.limit_pages(pdf, max_pages)
-    pdf = P.drop_empty_pages(pdf).select(
-        *DOC_KEYS, F.col("page_number").alias("seq"), _pdf_piece(profile).alias("piece")
-    )
-    docx = pages.where(F.col("page_number").isNull() & (ftype == "docx")).select(
-        *DOC_KEYS, F.lit(-1).alias("seq"), F.coalesce("page_text", F.lit("")).alias("piece")
+        # A document is either a PDF or a DOCX, so its rows here are all pages
+        # or one body; empty pages take positions.
+        pos = F.row_number().over(Window.partitionBy(*DOC_KEYS).orderBy("page_number"))
+        rows = rows.withColumn("_pos", pos).where(~is_page | (F.col("_pos") <= max_pages))
+    keep = is_body | (text.isNotNull() & (text != ""))
+    return rows.where(keep).select(
+        *DOC_KEYS,
+        F.coalesce(page_no, F.lit(-1)).alias("seq"),
+        F.when(is_page, _pdf_piece(profile)).otherwise(F.coalesce(text, F.lit(""))).alias("piece"),
     )
-    return pdf.unionByName(docx)
 
 
 def raw_pieces(pages: DataFrame) -> DataFrame:

@@ -151,15 +151,19 @@ def decoded_pages(decoded: DataFrame) -> DataFrame:
     """Decoded documents as page rows: ``bucket, name, page_number, page_text``.
 
     A PDF gives one row per page read (numbered from 0); a DOCX one row with
-    a null ``page_number`` holding its body.
+    a null ``page_number`` holding its body. One generator, no union, so the
+    rows keep the partitioning they arrive in.
     """
-    pdf = decoded.where(F.col("page_texts").isNotNull()).select(
-        *DOC_KEYS, F.posexplode("page_texts").alias("page_number", "page_text")
-    ).withColumn("page_number", F.col("page_number").cast("int"))
-    docx = decoded.where(F.col("body").isNotNull()).select(
-        *DOC_KEYS, F.lit(None).cast("int").alias("page_number"), F.col("body").alias("page_text")
+    is_pdf = F.col("page_texts").isNotNull()
+    texts = F.when(is_pdf, F.col("page_texts")).otherwise(F.array(F.col("body")))
+    rows = decoded.where(is_pdf | F.col("body").isNotNull()).select(
+        *DOC_KEYS, is_pdf.alias("_pdf"), F.posexplode(texts).alias("_pos", "page_text")
+    )
+    return rows.select(
+        *DOC_KEYS,
+        F.when(F.col("_pdf"), F.col("_pos")).cast("int").alias("page_number"),
+        "page_text",
     )
-    return pdf.unionByName(docx)
 
 
 def _texts(decoded: DataFrame, profile: str) -> DataFrame:
@@ -228,7 +232,7 @@ def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFra
         base = base.checkpoint(eager=True)
     current = base.where(F.col("is_current"))
     ready = current.where(F.col("route") == "extract")
-    ready_decoded = decoded.join(ready.select("object_id"), "object_id", "left_semi")
+    ready_decoded = _decoded_of(decoded, ready)
     pieces = _texts(ready_decoded, profile)
 
     if profile == "full":
@@ -236,6 +240,19 @@ def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFra
     return _plan_handover(base, ready, pieces, decoded, profile)
 
 
+def _decoded_of(decoded: DataFrame, versions: DataFrame) -> DataFrame:
+    """The decoded rows of ``versions`` (at most one version per name).
+
+    Joined on the document name, with the version compared inside the join
+    condition rather than used as a key: the decoded text is then shuffled
+    once, by document, and the part cuts that follow reuse that partitioning.
+    """
+    chosen = versions.select(*DOC_KEYS, F.col("object_id").alias("_chosen"))
+    same_version = F.coalesce(decoded["object_id"] == chosen["_chosen"], F.lit(False))
+    on = [decoded[k] == chosen[k] for k in DOC_KEYS] + [same_version]
+    return decoded.join(chosen, on).select(decoded["*"])
+
+
 def _outcome_rows(base: DataFrame, later: DataFrame, later_outcome) -> DataFrame:
     """Outcome per object version; ``later`` flags documents for ``later_outcome``."""
     j = base.join(later, "object_id", "left")
