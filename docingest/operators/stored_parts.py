@@ -138,6 +138,22 @@ def reassemble_documents(stored: DataFrame) -> DataFrame:
     )
 
 
+# Most document keys of a run that are broadcast to the stored table; more
+# are joined with a shuffle of both sides.
+BROADCAST_KEYS = 200_000
+
+
+def _small_side(keys: DataFrame) -> DataFrame:
+    """``keys``, marked for broadcast when a count shows it is small.
+
+    A run usually touches far fewer documents than are stored: broadcasting
+    their keys lets the stored table be filtered where it is read instead of
+    shuffled whole. ``keys`` should be cheap to count (one row per document
+    of a run, not its parts).
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def upsert_parts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert new part records, or wholly replace the stored record with the same key.
 
@@ -155,7 +171,8 @@ def replace_documents(stored: DataFrame, new_parts: DataFrame, documents: DataFr
     ``documents`` lists, as ``DocumentID``, every document of the run, also
     those whose new text is empty and so has no parts.
     """
-    kept = stored.join(documents.select("DocumentID").distinct(), "DocumentID", "left_anti")
+    docs = _small_side(documents.select("DocumentID").distinct())
+    kept = stored.join(docs, "DocumentID", "left_anti")
     return upsert_parts(kept, new_parts)
 
 
