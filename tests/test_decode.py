@@ -11,8 +11,11 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
+from xml.sax.saxutils import escape
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from docingest.sources import decode as DEC
 
@@ -218,3 +221,33 @@ def test_pdf_stream_inflating_too_far_is_refused(monkeypatch):
     with pytest.raises(DEC.DecodeError):
         DEC.pdf_pages(data)
     assert DEC.pdf_metadata(data) == {"/Creator": "ocrmypdf 16"}
+
+
+# ---------------------------------------------------------------- round trips
+
+# Characters that Windows-1252 and Latin-1 map alike, parentheses and backslashes included.
+_LATIN = st.characters(codec="latin-1", exclude_categories=("Cc",)).filter(
+    lambda c: not "\x80" <= c <= "\x9f")
+
+
+def _pdf_literal(text: str) -> bytes:
+    raw = text.encode("latin-1")
+    return raw.replace(b"\\", b"\\\\").replace(b"(", b"\\(").replace(b")", b"\\)")
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.text(_LATIN, min_size=1, max_size=30), min_size=1, max_size=6),
+                min_size=1, max_size=4), st.booleans())
+def test_pdf_text_round_trip(pages, flate):
+    streams = [b"BT " + b"".join(b"(" + _pdf_literal(ln) + b") Tj T* " for ln in lines) + b"ET"
+               for lines in pages]
+    _, got = DEC.pdf_pages(make_pdf(streams, flate=flate))
+    assert got == ["\n".join(lines) for lines in pages]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=("Cc", "Cs"), max_codepoint=0x2FFF),
+                        min_size=1, max_size=30), min_size=1, max_size=6))
+def test_docx_text_round_trip(paragraphs):
+    data = make_docx("".join(para(run(escape(p))) for p in paragraphs))
+    assert DEC.docx_text(data) == "".join("\n\n" + p for p in paragraphs).strip()
