@@ -2,7 +2,8 @@
 
 Input is decoded text (one row per PDF page or DOCX body), the PDF Info
 entries, and the document catalog. Each plan is a set of lazily defined
-DataFrames; the ``run_*`` functions in :mod:`docingest.plans.run` write them.
+DataFrames; the ``run_*`` functions in :mod:`docingest.plans.run` write them
+(text outputs first, the catalog last).
 
 Plan shape (``full`` profile, into parts):
 

@@ -181,6 +181,7 @@ class ObjectsPlan:
     handovers: DataFrame        # PDFs for OCR: bucket, name, generation, path, content
     catalog_updates: DataFrame  # file_id, Path[, CharsCount]
     profile: str
+    counted: DataFrame | None = None  # documents cut into parts (full profile): file_id, ...
 
 
 def _base(objects: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
@@ -331,7 +332,7 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan
     ]).withColumn("outcome", F.coalesce("outcome", F.lit("file")))
     spark = base.sparkSession
     handovers = spark.createDataFrame([], HANDOVER_SCHEMA)
-    return ObjectsPlan(outcomes, parts, files, handovers, updates, "full")
+    return ObjectsPlan(outcomes, parts, files, handovers, updates, "full", counted)
 
 
 def _plan_handover(base, ready, pieces, decoded, profile) -> ObjectsPlan:
