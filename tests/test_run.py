@@ -71,3 +71,18 @@ def test_preview_run_writes_text_and_handovers(spark, tmp_path):
         assert f.read() == OBJECTS[1][4]
     cat = spark.read.parquet(out["file_catalog"]).collect()
     assert [(r["Path"], r["POCCreateDate"]) for r in cat] == [("100_en.pdf", DAY)]
+
+
+def test_command_line_runs_each_mode(spark, tmp_path):
+    from docingest.__main__ import main
+
+    tables = table_dirs()[0]
+    full = main(["--tables", tables, "--out", str(tmp_path / "full"), "--run-date", "2024-01-01", "full"])
+    assert set(full) == {"text", "ocr", "stored_parts", "rejects", "file_catalog"}
+    assert spark.read.parquet(full["file_catalog"]).count() == read_table(
+        spark, tables, "file_catalog").count()
+    pages = main(["--tables", tables, "--out", str(tmp_path / "pages"), "--source", "pages",
+                  "--run-date", "2024-01-01", "files"])
+    assert os.listdir(pages["text"])
+    basic = main(["--tables", tables, "--out", str(tmp_path / "basic"), "basic"])
+    assert "file_catalog" not in basic
