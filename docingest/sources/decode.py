@@ -59,9 +59,13 @@ class Ref(tuple):
     """An indirect reference ``(object number, generation)``."""
 
 
-_WS = b" \t\r\n\f\x00"
-_DELIM = b"()<>[]{}/%"
+# Runs of white space and comments; runs of regular characters (PDF's three
+# character classes: white space, delimiters and the rest).
+_SPACE = re.compile(rb"(?:[\x00\t\n\x0c\r ]+|%[^\r\n]*)*")
+_REGULAR = re.compile(rb"[^\x00\t\n\x0c\r ()<>\[\]{}/%]+")
 _NUMBER = re.compile(rb"[+-]?(\d+\.?\d*|\.\d+)")
+# Bytes that end a run of plain characters inside a literal string.
+_LITERAL_SPECIAL = re.compile(rb"[()\\]")
 _ESCAPES = {ord("n"): b"\n", ord("r"): b"\r", ord("t"): b"\t", ord("b"): b"\b",
             ord("f"): b"\f", ord("("): b"(", ord(")"): b")", ord("\\"): b"\\"}
 
@@ -74,16 +78,7 @@ class _Lexer:
         self.pos = pos
 
     def skip_space(self) -> None:
-        d, n = self.data, len(self.data)
-        while self.pos < n:
-            c = d[self.pos]
-            if c in _WS:
-                self.pos += 1
-            elif c == 0x25:  # % comment to end of line
-                while self.pos < n and d[self.pos] not in b"\r\n":
-                    self.pos += 1
-            else:
-                return
+        self.pos = _SPACE.match(self.data, self.pos).end()
 
     def token(self):
         """The next token as ``(kind, value)``; ``("eof", None)`` at the end."""
@@ -106,18 +101,17 @@ class _Lexer:
             self.pos += 1
             return chr(c), None
         if c == 0x2F:  # /
-            end = self.pos + 1
-            while end < len(d) and d[end] not in _WS and d[end] not in _DELIM:
-                end += 1
+            m = _REGULAR.match(d, self.pos + 1)
+            end = m.end() if m else self.pos + 1
             raw = d[self.pos:end]
             self.pos = end
-            return "name", Name(re.sub(rb"#([0-9A-Fa-f]{2})",
-                                       lambda m: bytes([int(m.group(1), 16)]), raw).decode("latin-1"))
-        end = self.pos
-        while end < len(d) and d[end] not in _WS and d[end] not in _DELIM:
-            end += 1
-        if end == self.pos:
+            if b"#" in raw:
+                raw = re.sub(rb"#([0-9A-Fa-f]{2})", lambda h: bytes([int(h.group(1), 16)]), raw)
+            return "name", Name(raw.decode("latin-1"))
+        m = _REGULAR.match(d, self.pos)
+        if m is None:
             raise DecodeError(f"unexpected byte {c!r} at {self.pos}")
+        end = m.end()
         word = d[self.pos:end]
         self.pos = end
         if _NUMBER.fullmatch(word):
@@ -126,40 +120,41 @@ class _Lexer:
 
     def _literal(self) -> bytes:
         d, i, depth, out = self.data, self.pos + 1, 1, bytearray()
-        while i < len(d):
-            c = d[i]
+        while True:
+            m = _LITERAL_SPECIAL.search(d, i)
+            if m is None:
+                raise DecodeError("unterminated string")
+            j = m.start()
+            out += d[i:j]
+            c = d[j]
+            i = j + 1
             if c == 0x5C:  # backslash
-                i += 1
                 if i >= len(d):
-                    break
+                    raise DecodeError("unterminated string")
                 e = d[i]
+                i += 1
                 if e in _ESCAPES:
                     out += _ESCAPES[e]
                 elif 0x30 <= e <= 0x37:
-                    digits = d[i:i + 3]
-                    k = 1
-                    while k < len(digits) and 0x30 <= digits[k] <= 0x37:
+                    k = i
+                    while k < min(i + 2, len(d)) and 0x30 <= d[k] <= 0x37:
                         k += 1
-                    out.append(int(digits[:k], 8) & 0xFF)
-                    i += k - 1
+                    out.append(int(d[i - 1:k], 8) & 0xFF)
+                    i = k
                 elif e == 0x0D:  # line continuation
-                    if d[i + 1:i + 2] == b"\n":
+                    if d[i:i + 1] == b"\n":
                         i += 1
                 elif e != 0x0A:
                     out.append(e)
             elif c == 0x28:
                 depth += 1
                 out.append(c)
-            elif c == 0x29:
+            else:
                 depth -= 1
                 if depth == 0:
-                    self.pos = i + 1
+                    self.pos = i
                     return bytes(out)
                 out.append(c)
-            else:
-                out.append(c)
-            i += 1
-        raise DecodeError("unterminated string")
 
     def _hex(self) -> bytes:
         end = self.data.find(b">", self.pos)
