@@ -21,7 +21,8 @@ produce in practice, and nothing more:
   whitespace.
 
 Deployments that have a full PDF library can pass their own per-file
-functions with the same signatures; the Spark job stays the same.
+readers with the same signatures (``pdf_reader``, ``docx_reader``); the
+Spark job stays the same.
 """
 
 from __future__ import annotations
@@ -506,28 +507,29 @@ _ARROW_DECODED = [
 ]
 
 
-def _decode_one(name: str, data: bytes | None, max_pages, skip_pages, hand_over: bool = True):
+def _decode_one(name: str, data: bytes | None, max_pages, skip_pages, hand_over: bool = True,
+                pdf_reader=None, docx_reader=None):
     """``(metadata, page_texts, body, error, handover)`` of one file, chosen by its type."""
     if data is None or len(data) == 0:
         return None, None, None, "read_failed: no content", None
     kind = name.rsplit(".", 1)[-1] if "." in name else name
     try:
         if kind == "pdf":
-            info, pages = pdf_pages(data, max_pages, skip_pages)
+            info, pages = (pdf_reader or pdf_pages)(data, max_pages, skip_pages)
             return info, pages, None, None, data if pages is None and hand_over else None
         if kind == "docx":
-            return None, None, docx_text(data), None, None
+            return None, None, (docx_reader or docx_text)(data), None, None
         return None, None, None, None, None
     except (DecodeError, RecursionError, ValueError, IndexError, TypeError, KeyError) as exc:
         return None, None, None, f"decode_failed: {type(exc).__name__}: {exc}", None
 
 
-def _decoder(keep: list[str], max_pages, skip_pages, hand_over):
+def _decoder(keep: list[str], max_pages, skip_pages, hand_over, pdf_reader, docx_reader):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("name").to_pylist()
             contents = batch.column("content").to_pylist()
-            out = [_decode_one(n or "", c, max_pages, skip_pages, hand_over)
+            out = [_decode_one(n or "", c, max_pages, skip_pages, hand_over, pdf_reader, docx_reader)
                    for n, c in zip(names, contents)]
             cols = [batch.column(k) for k in keep]
             cols += [
@@ -557,7 +559,8 @@ def never_read_pages(info: dict) -> bool:
 
 def decode_documents(files: DataFrame, max_pages: int | None = None,
                      skip_pages: Callable[[dict], bool] | None = None,
-                     hand_over: bool = True) -> DataFrame:
+                     hand_over: bool = True, pdf_reader: Callable | None = None,
+                     docx_reader: Callable | None = None) -> DataFrame:
     """Decode every file of ``files`` (``name``, ``content``, any other columns).
 
     The type comes from the name, as uploaded: ``pdf`` files give
@@ -572,8 +575,15 @@ def decode_documents(files: DataFrame, max_pages: int | None = None,
     ``page_texts`` is null and, with ``hand_over``, their bytes come back
     whole as ``handover``, so that they can be passed on without reading the
     files again.
+
+    ``pdf_reader`` and ``docx_reader`` replace the built-in readers; they
+    take the same arguments as :func:`pdf_pages` and :func:`docx_text` and
+    raise :class:`DecodeError` (or ``ValueError``) for a file they cannot
+    read.
     """
     ship_package(files.sparkSession)
     keep = [f.name for f in files.schema.fields if f.name != "content"]
     schema = T.StructType([f for f in files.schema.fields if f.name != "content"] + DECODED_FIELDS)
-    return files.mapInArrow(_decoder(keep, max_pages, skip_pages, hand_over), schema)
+    return files.mapInArrow(
+        _decoder(keep, max_pages, skip_pages, hand_over, pdf_reader, docx_reader), schema
+    )

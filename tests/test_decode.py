@@ -251,3 +251,15 @@ def test_pdf_text_round_trip(pages, flate):
 def test_docx_text_round_trip(paragraphs):
     data = make_docx("".join(para(run(escape(p))) for p in paragraphs))
     assert DEC.docx_text(data) == "".join("\n\n" + p for p in paragraphs).strip()
+
+
+def test_decode_job_takes_other_readers(spark):
+    files = spark.createDataFrame([(1, "a.pdf", b"%PDF-1.4"), (2, "b.docx", b"PK")],
+                                  "object_id bigint, name string, content binary")
+
+    def fake_pdf(data, max_pages=None, skip_pages=None):
+        return {"/Creator": "ocrmypdf"}, [f"{len(data)} bytes"]
+
+    got = {r["object_id"]: r for r in DEC.decode_documents(
+        files, pdf_reader=fake_pdf, docx_reader=lambda data: "body").collect()}
+    assert got[1]["page_texts"] == ["8 bytes"] and got[2]["body"] == "body"
