@@ -78,14 +78,16 @@ def _check_profile(profile: str) -> None:
         raise ValueError(f"unknown profile: {profile!r}")
 
 
-def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool = True) -> DataFrame:
+def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool = True,
+                   pdf_reader=None, docx_reader=None) -> DataFrame:
     """Decoded supported object versions, one row each.
 
     Files whose type is not ``pdf`` or ``docx`` are not read. PDFs that need
     OCR under the profile's rule are not read for text; their bytes are
     kept as ``handover``. With ``materialize`` the result is checkpointed
     to the shared checkpoint folder (eagerly), cutting the lineage back to
-    the file reads.
+    the file reads. ``pdf_reader`` and ``docx_reader`` replace the built-in
+    per-file readers (see :func:`docingest.sources.decode.decode_documents`).
     """
     _check_profile(profile)
     cols = [c for c in OBJECT_COLUMNS if c in objects.columns]
@@ -94,6 +96,8 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
         files,
         max_pages=PROFILE_PAGES[profile],
         skip_pages=DEC.creator_lacks_marker(R.OCR_MARKER, PROFILE_IGNORE_CASE[profile]),
+        pdf_reader=pdf_reader,
+        docx_reader=docx_reader,
     )
     if materialize:
         checkpoint_dir(objects.sparkSession)
