@@ -185,17 +185,21 @@ def plan_files(extracted_pages: DataFrame, pdf_info: DataFrame, materialize: boo
     ready = docs.where(F.col("route") == "extract").withColumn(
         "path", N.output_name("name", "full")
     )
-    text = D.texts(D.document_pieces(P.pages_of(pages, ready), "full"))
-    ready = ready.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
-    written = latest_per(ready, "path", ["text", "file_id"])
+    # Choose per output name and per key on document rows first; text is then
+    # assembled only for the chosen documents and never shuffled to choose.
+    by_path = latest_per(ready, "path", ["file_id"])
+    by_key = latest_per(ready, "file_id", [])
+    chosen = by_path.select(*DOC_KEYS).unionByName(by_key.select(*DOC_KEYS)).distinct()
+    text = D.texts(D.document_pieces(P.pages_of(pages, chosen), "full"))
+    whole = F.coalesce("text", F.lit(""))
+    written = by_path.join(text, DOC_KEYS, "left").withColumn("text", whole)
     files = written.select(
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
-    by_key = latest_per(ready, "file_id", ["text"])
-    updates = by_key.select(
-        "file_id", N.output_name("name", "full").alias("Path"), T.char_count("text").alias("CharsCount")
+    updates = by_key.join(text, DOC_KEYS, "left").select(
+        "file_id", N.output_name("name", "full").alias("Path"), T.char_count(whole).alias("CharsCount")
     )
-    kept = written.select(*DOC_KEYS, F.lit(True).alias("_written"))
+    kept = by_path.select(*DOC_KEYS, F.lit(True).alias("_written"))
     reason = (
         F.when(~N.is_supported("name"), "unsupported_type")
         .when(F.col("route") == "ocr", "ocr")
@@ -271,6 +275,8 @@ def docx_text_files(extracted_pages: DataFrame) -> DataFrame:
     """
     pages = prepared_pages(extracted_pages).where(N.file_type("name") == "docx")
     docs = P.documents(pages).withColumn("path", N.output_name("name", "full"))
-    text = D.texts(D.document_pieces(pages, "full"))
-    docs = docs.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
-    return latest_per(docs, "path", ["text"]).select("path", "text")
+    chosen = latest_per(docs, "path", [])
+    text = D.texts(D.document_pieces(P.pages_of(pages, chosen), "full"))
+    return chosen.join(text, DOC_KEYS, "left").select(
+        "path", F.coalesce("text", F.lit("")).alias("text")
+    )

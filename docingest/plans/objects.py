@@ -300,10 +300,9 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan
 
     # storage: one text file per output name
     files_in = ready.where(dest == "storage").withColumn("path", N.output_name("name", "full"))
-    file_pieces = pieces.join(files_in.select(*DOC_KEYS), DOC_KEYS, "left_semi")
-    text = D.texts(file_pieces)
-    files_in = files_in.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
-    written = latest_per(files_in, "path", ["text", "file_id", "object_id"])
+    chosen = latest_per(files_in, "path", ["file_id", "object_id"])
+    text = D.texts(pieces.join(chosen.select(*DOC_KEYS), DOC_KEYS, "left_semi"))
+    written = chosen.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
     files = written.select(
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
@@ -342,9 +341,10 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan
 def _plan_handover(base, ready, pieces, decoded, profile) -> ObjectsPlan:
     naming = profile
     ready = ready.withColumn("path", N.output_name("name", naming, ".txt"))
-    text = D.texts(pieces)
-    ready = ready.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
-    written = latest_per(ready, "path", ["text", "object_id"])
+    # One document per output name, chosen before any text is assembled.
+    chosen = latest_per(ready, "path", ["object_id"])
+    text = D.texts(pieces.join(chosen.select(*DOC_KEYS), DOC_KEYS, "left_semi"))
+    written = chosen.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
     files = written.select(
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
