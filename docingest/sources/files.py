@@ -102,3 +102,25 @@ def read_files(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
     return got.select(
         F.col("name").alias("path"), "content", F.length("content").cast("bigint").alias("n_bytes")
     )
+
+
+def as_objects(files: DataFrame, bucket: str, destination: str | None = None) -> DataFrame:
+    """Files read from a folder, shaped as the stored-object table the plans take.
+
+    ``files`` is :func:`scan_documents` (or :func:`fetch_documents` with a
+    ``modification_time``) output. Each file is one version: ``object_id``
+    is a hash of bucket and name, ``generation`` the modification time in
+    microseconds, and ``destination`` the given value for every file.
+    """
+    mtime = F.col("modification_time")
+    return files.select(
+        F.xxhash64(F.lit(bucket), F.col("name")).alias("object_id"),
+        F.lit(bucket).alias("bucket"),
+        "name",
+        F.unix_micros(mtime.cast("timestamp")).alias("generation"),
+        "content",
+        F.length("content").cast("bigint").alias("size"),
+        F.lit(None).cast("string").alias("content_type"),
+        mtime.cast("timestamp").alias("modification_time"),
+        F.lit(destination).cast("string").alias("destination"),
+    )

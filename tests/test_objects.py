@@ -143,3 +143,18 @@ def test_first_ten_pages_only_in_preview(spark):
               "modification_time timestamp, destination string")
     plan = O.plan_objects(objs, None, O.decode_objects(objs, "preview"), "preview")
     assert plan.files.collect()[0]["text"] == "".join(f"p{i}\n" for i in range(10))
+
+
+def test_folder_of_files_runs_through_the_same_plan(spark, tmp_path, catalog):
+    from docingest.sources import files as FS
+
+    root = tmp_path / "inbox"
+    (root / "in").mkdir(parents=True)
+    (root / "100_en.pdf").write_bytes(OBJECTS[1][4])
+    (root / "in" / "200.docx").write_bytes(OBJECTS[2][4])
+    (root / "300_de.pdf").write_bytes(OBJECTS[3][4])
+    objects = FS.as_objects(FS.scan_documents(spark, str(root)), "inbox", "datastore")
+    plan = O.plan_objects(objects, catalog, O.decode_objects(objects, "full"), "full", max_bytes=8)
+    got = {r["name"]: r["outcome"] for r in plan.outcomes.collect()}
+    assert got == {"100_en.pdf": "parts", "in/200.docx": "missing_metadata", "300_de.pdf": "ocr"}
+    assert {r["DocumentID"] for r in plan.parts.collect()} == {"100"}
