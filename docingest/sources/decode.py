@@ -36,6 +36,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docingest.session import ship_package
@@ -45,6 +46,11 @@ class DecodeError(Exception):
     """The file is damaged or outside the supported subset."""
 
 
+# Largest file the decoding job reads; larger ones are reported, not decoded.
+MAX_FILE_BYTES = 512 * 1024 * 1024
+
+_TOO_BIG = "_too_big"
+
 # Largest size a compressed PDF stream may inflate to; a larger one is refused
 # as damaged rather than allowed to exhaust a task's memory.
 MAX_STREAM_BYTES = 256 * 1024 * 1024
@@ -524,13 +530,18 @@ def _decode_one(name: str, data: bytes | None, max_pages, skip_pages, hand_over:
         return None, None, None, f"decode_failed: {type(exc).__name__}: {exc}", None
 
 
-def _decoder(keep: list[str], max_pages, skip_pages, hand_over, pdf_reader, docx_reader):
+def _decoder(keep: list[str], max_pages, skip_pages, hand_over, pdf_reader, docx_reader,
+             max_file_bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("name").to_pylist()
             contents = batch.column("content").to_pylist()
-            out = [_decode_one(n or "", c, max_pages, skip_pages, hand_over, pdf_reader, docx_reader)
-                   for n, c in zip(names, contents)]
+            too_big = batch.column(_TOO_BIG).to_pylist()
+            out = [
+                (None, None, None, f"read_failed: larger than {max_file_bytes} bytes", None) if big
+                else _decode_one(n or "", c, max_pages, skip_pages, hand_over, pdf_reader, docx_reader)
+                for n, c, big in zip(names, contents, too_big)
+            ]
             cols = [batch.column(k) for k in keep]
             cols += [
                 pa.array([None if o[0] is None else list(o[0].items()) for o in out],
@@ -560,7 +571,8 @@ def never_read_pages(info: dict) -> bool:
 def decode_documents(files: DataFrame, max_pages: int | None = None,
                      skip_pages: Callable[[dict], bool] | None = None,
                      hand_over: bool = True, pdf_reader: Callable | None = None,
-                     docx_reader: Callable | None = None) -> DataFrame:
+                     docx_reader: Callable | None = None,
+                     max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Decode every file of ``files`` (``name``, ``content``, any other columns).
 
     The type comes from the name, as uploaded: ``pdf`` files give
@@ -580,10 +592,18 @@ def decode_documents(files: DataFrame, max_pages: int | None = None,
     take the same arguments as :func:`pdf_pages` and :func:`docx_text` and
     raise :class:`DecodeError` (or ``ValueError``) for a file they cannot
     read.
+
+    A file larger than ``max_file_bytes`` is not sent to Python at all: it
+    gives ``read_failed``, so one huge file cannot exhaust a worker.
     """
     ship_package(files.sparkSession)
     keep = [f.name for f in files.schema.fields if f.name != "content"]
     schema = T.StructType([f for f in files.schema.fields if f.name != "content"] + DECODED_FIELDS)
-    return files.mapInArrow(
-        _decoder(keep, max_pages, skip_pages, hand_over, pdf_reader, docx_reader), schema
+    too_big = F.coalesce(F.octet_length("content") > F.lit(max_file_bytes), F.lit(False))
+    guarded = files.withColumn(_TOO_BIG, too_big).withColumn(
+        "content", F.when(F.col(_TOO_BIG), F.lit(None).cast("binary")).otherwise(F.col("content"))
+    )
+    return guarded.mapInArrow(
+        _decoder(keep, max_pages, skip_pages, hand_over, pdf_reader, docx_reader, max_file_bytes),
+        schema,
     )

@@ -263,3 +263,13 @@ def test_decode_job_takes_other_readers(spark):
     got = {r["object_id"]: r for r in DEC.decode_documents(
         files, pdf_reader=fake_pdf, docx_reader=lambda data: "body").collect()}
     assert got[1]["page_texts"] == ["8 bytes"] and got[2]["body"] == "body"
+
+
+def test_decode_job_reports_files_over_the_size_limit(spark):
+    small = make_docx(para(run("ok")))
+    big = make_pdf([lines_stream(b"x" * (len(small) + 100))])
+    rows = [(1, "big.pdf", big), (2, "small.docx", small)]
+    files = spark.createDataFrame(rows, "object_id bigint, name string, content binary")
+    got = {r["object_id"]: r for r in DEC.decode_documents(files, max_file_bytes=len(small)).collect()}
+    assert got[1]["error"].startswith("read_failed") and got[1]["page_texts"] is None
+    assert got[2]["body"] == "ok" and "_too_big" not in got[2].asDict()
