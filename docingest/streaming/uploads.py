@@ -11,7 +11,7 @@ order, so each micro-batch, in ``foreachBatch``:
    the document key;
 3. **decodes** live versions that no earlier batch decoded, reading their
    content from the object table, and logs the decoded rows (no content)
-   under ``decoded_log/batch_id=N``;
+   under ``decoded_log/batch_id=N``, also partitioned by key bucket;
 4. **recomputes** every document key the batch touched from all current
    live documents of that key (written once under ``docs_log``, as the plan
    reads them several times), with the same plan as the batch run, and
@@ -60,13 +60,6 @@ class UploadStream(ExtractedStream):
     def _key_bucket(self, file_id) -> "F.Column":
         return F.pmod(F.xxhash64(file_id), F.lit(self.key_buckets)).cast("int")
 
-    def _earlier(self, log: str, batch_id: int) -> DataFrame | None:
-        """Rows of a log from batches before ``batch_id``, or None when there are none."""
-        if not _has_data(self.spark, self._log(log)):
-            return None
-        rows = self.spark.read.parquet(self._log(log)).where(F.col("batch_id") < batch_id)
-        return rows
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch_id={batch_id}"
@@ -87,21 +80,32 @@ class UploadStream(ExtractedStream):
         state.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self._log('live_log')}/{tag}")
         state = spark.read.parquet(f"{self._log('live_log')}/{tag}")
 
-        # 3. decode live versions no earlier batch decoded
+        # 3. decode live versions no earlier batch decoded; decoded rows are
+        # logged by key bucket, so later batches read only their keys' buckets
+        touched = state.select("file_id", "key_bucket").distinct()
+        buckets = [r[0] for r in touched.select("key_bucket").distinct().collect()]
         objects = read_table(spark, self.tables_dir, "bucket_objects")
         new = state.where(F.col("generation").isNotNull()).select(*VERSION_KEYS)
-        done = self._earlier("decoded_log", batch_id)
-        if done is not None:
+        decoded_schema = O.decode_objects(objects.limit(0), "full", materialize=False).withColumn(
+            "key_bucket", F.lit(0)
+        ).withColumn("batch_id", F.lit(0)).schema
+        if _has_data(spark, self._log("decoded_log")):
+            # An explicit schema reads the log even if no batch has written rows yet.
+            done = spark.read.schema(decoded_schema).parquet(self._log("decoded_log")).where(
+                (F.col("batch_id") < batch_id) & F.col("key_bucket").isin(buckets)
+            )
             new = new.join(done.select(*VERSION_KEYS), VERSION_KEYS, "left_anti")
         n_new = new.count()
         keys = F.broadcast(new) if n_new <= BROADCAST_VERSIONS else new
         files = objects.join(keys, VERSION_KEYS, "left_semi")
-        decoded = O.decode_objects(files, "full", materialize=False)
-        decoded.write.mode("overwrite").parquet(f"{self._log('decoded_log')}/{tag}")
+        decoded = O.decode_objects(files, "full", materialize=False).withColumn(
+            "key_bucket", self._key_bucket(N.file_id("name"))
+        )
+        decoded.write.mode("overwrite").partitionBy("key_bucket").parquet(
+            f"{self._log('decoded_log')}/{tag}"
+        )
 
         # 4. recompute every touched key from its current live documents
-        touched = state.select("file_id", "key_bucket").distinct()
-        buckets = [r[0] for r in touched.select("key_bucket").distinct().collect()]
         live_all = (
             spark.read.parquet(self._log("live_log"))
             .where((F.col("batch_id") <= batch_id) & F.col("key_bucket").isin(buckets))
@@ -116,9 +120,9 @@ class UploadStream(ExtractedStream):
             f"{self._log('docs_log')}/{tag}"
         )
         docs = spark.read.parquet(f"{self._log('docs_log')}/{tag}")
-        all_decoded = spark.read.parquet(self._log("decoded_log")).where(
-            F.col("batch_id") <= batch_id
-        ).drop("batch_id").join(docs.select("object_id"), "object_id", "left_semi")
+        all_decoded = spark.read.schema(decoded_schema).parquet(self._log("decoded_log")).where(
+            (F.col("batch_id") <= batch_id) & F.col("key_bucket").isin(buckets)
+        ).drop("batch_id", "key_bucket").join(docs.select("object_id"), "object_id", "left_semi")
         plan = O.plan_objects(docs, read_table(spark, self.tables_dir, "file_catalog"),
                               all_decoded, "full", self.max_bytes, self.boundary)
         day = DT.resolve_run_date(spark, self.run_date)
