@@ -4,7 +4,8 @@ Notifications (``upload_events``) are delivered at least once and in no
 order, so each micro-batch, in ``foreachBatch``:
 
 1. logs the batch's **version flags** (finalized? deleted?) under
-   ``versions_log/batch_id=N``;
+   ``versions_log/batch_id=N``, partitioned by a hash bucket of the document
+   key like every log below, so a batch reads only its keys' buckets;
 2. recomputes the **live version** of every name the batch touched from all
    flags logged so far for those names, and logs it (or its absence, after
    a delete) under ``live_log/batch_id=N``, partitioned by a hash bucket of
@@ -66,13 +67,21 @@ class UploadStream(ExtractedStream):
         if batch.isEmpty():
             return
 
-        # 1. version flags of this batch
-        U.version_flags(batch).write.mode("overwrite").parquet(f"{self._log('versions_log')}/{tag}")
-        touched_names = spark.read.parquet(f"{self._log('versions_log')}/{tag}").select(*NAME_KEYS).distinct()
+        # 1. version flags of this batch, logged by key bucket
+        U.version_flags(batch).withColumn(
+            "key_bucket", self._key_bucket(N.file_id("name"))
+        ).write.mode("overwrite").partitionBy("key_bucket").parquet(
+            f"{self._log('versions_log')}/{tag}"
+        )
+        logged = spark.read.parquet(f"{self._log('versions_log')}/{tag}")
+        touched_names = logged.select(*NAME_KEYS).distinct()
+        name_buckets = [r[0] for r in logged.select("key_bucket").distinct().collect()]
 
         # 2. live version of every touched name, from all flags logged so far
-        flags = spark.read.parquet(self._log("versions_log")).where(F.col("batch_id") <= batch_id)
-        flags = flags.join(touched_names, NAME_KEYS, "left_semi").drop("batch_id")
+        flags = spark.read.parquet(self._log("versions_log")).where(
+            (F.col("batch_id") <= batch_id) & F.col("key_bucket").isin(name_buckets)
+        )
+        flags = flags.join(touched_names, NAME_KEYS, "left_semi").drop("batch_id", "key_bucket")
         live = U.live_versions(U.version_flags(flags))
         state = touched_names.join(live.select(*VERSION_KEYS), NAME_KEYS, "left").withColumn(
             "file_id", N.file_id("name")
