@@ -67,6 +67,22 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     )
 
 
+# A batch touching at most this many keys has them broadcast to the static
+# tables it reads, which are then filtered where they are scanned.
+BROADCAST_KEYS = 200_000
+
+
+def only_keys(table: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``table`` whose ``cols`` are among ``keys``.
+
+    The keys are broadcast when a count shows they are few, so a large static
+    table is filtered as it is read rather than shuffled for every batch.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return table.join(keys, cols, "left_semi")
+
+
 class ExtractedStream:
     """Streaming ingestion of decoded page rows into parts and catalog updates.
 
@@ -128,10 +144,15 @@ class ExtractedStream:
             .join(touched, "file_id", "left_semi")
             .drop("file_id", "key_bucket", "batch_id")
         )
+        # Only the touched keys' catalog rows and Info entries matter to this batch.
+        catalog = only_keys(read_table(spark, self.tables_dir, "file_catalog"),
+                            touched.withColumnRenamed("file_id", "FileID"), ["FileID"])
+        info = only_keys(read_table(spark, self.tables_dir, "pdf_info"),
+                         pages.select("bucket", "name").distinct(), ["bucket", "name"])
         plan = I.plan_parts(
             pages,
-            read_table(spark, self.tables_dir, "pdf_info"),
-            read_table(spark, self.tables_dir, "file_catalog"),
+            info,
+            catalog,
             self.max_bytes,
             self.boundary,
             materialize=self.materialize,

@@ -37,7 +37,7 @@ from docingest.functions import parts as PF
 from docingest.operators import uploads as U
 from docingest.plans import objects as O
 from docingest.sources.tables import read_table
-from docingest.streaming.ingest import ExtractedStream, _has_data
+from docingest.streaming.ingest import ExtractedStream, _has_data, only_keys
 
 NAME_KEYS = ["bucket", "name"]
 VERSION_KEYS = ["bucket", "name", "generation"]
@@ -132,8 +132,9 @@ class UploadStream(ExtractedStream):
         all_decoded = spark.read.schema(decoded_schema).parquet(self._log("decoded_log")).where(
             (F.col("batch_id") <= batch_id) & F.col("key_bucket").isin(buckets)
         ).drop("batch_id", "key_bucket").join(docs.select("object_id"), "object_id", "left_semi")
-        plan = O.plan_objects(docs, read_table(spark, self.tables_dir, "file_catalog"),
-                              all_decoded, "full", self.max_bytes, self.boundary)
+        catalog = only_keys(read_table(spark, self.tables_dir, "file_catalog"),
+                            touched.select(F.col("file_id").alias("FileID")), ["FileID"])
+        plan = O.plan_objects(docs, catalog, all_decoded, "full", self.max_bytes, self.boundary)
         day = DT.resolve_run_date(spark, self.run_date)
         touched.select("file_id").write.mode("overwrite").parquet(f"{self._log('touched_log')}/{tag}")
         plan.parts.withColumn("file_id", F.col("DocumentID")).write.mode("overwrite").parquet(
