@@ -131,7 +131,10 @@ class ExtractedStream:
             "key_bucket", F.pmod(F.xxhash64("file_id"), F.lit(self.key_buckets)).cast("int")
         )
         landing_dir = f"{self._log('landing')}/batch_id={batch_id}"
-        landed.write.mode("overwrite").partitionBy("key_bucket").parquet(landing_dir)
+        # One file per key bucket and batch, rather than one per task and bucket.
+        landed.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
+            landing_dir
+        )
 
         written = spark.read.parquet(landing_dir)
         touched = written.select("file_id").distinct()

@@ -5,7 +5,8 @@ order, so each micro-batch, in ``foreachBatch``:
 
 1. logs the batch's **version flags** (finalized? deleted?) under
    ``versions_log/batch_id=N``, partitioned by a hash bucket of the document
-   key like every log below, so a batch reads only its keys' buckets;
+   key like every log below (one file per bucket and batch), so a batch
+   reads only its keys' buckets;
 2. recomputes the **live version** of every name the batch touched from all
    flags logged so far for those names, and logs it (or its absence, after
    a delete) under ``live_log/batch_id=N``, partitioned by a hash bucket of
@@ -70,7 +71,7 @@ class UploadStream(ExtractedStream):
         # 1. version flags of this batch, logged by key bucket
         U.version_flags(batch).withColumn(
             "key_bucket", self._key_bucket(N.file_id("name"))
-        ).write.mode("overwrite").partitionBy("key_bucket").parquet(
+        ).repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
             f"{self._log('versions_log')}/{tag}"
         )
         logged = spark.read.parquet(f"{self._log('versions_log')}/{tag}")
@@ -86,7 +87,9 @@ class UploadStream(ExtractedStream):
         state = touched_names.join(live.select(*VERSION_KEYS), NAME_KEYS, "left").withColumn(
             "file_id", N.file_id("name")
         ).withColumn("key_bucket", self._key_bucket(F.col("file_id")))
-        state.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self._log('live_log')}/{tag}")
+        state.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
+            f"{self._log('live_log')}/{tag}"
+        )
         state = spark.read.parquet(f"{self._log('live_log')}/{tag}")
 
         # 3. decode live versions no earlier batch decoded; decoded rows are
@@ -110,7 +113,7 @@ class UploadStream(ExtractedStream):
         decoded = O.decode_objects(files, "full", materialize=False).withColumn(
             "key_bucket", self._key_bucket(N.file_id("name"))
         )
-        decoded.write.mode("overwrite").partitionBy("key_bucket").parquet(
+        decoded.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
             f"{self._log('decoded_log')}/{tag}"
         )
 
