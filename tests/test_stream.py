@@ -109,3 +109,12 @@ def test_upload_stream_equals_batch_over_live_versions(spark, tmp_path):
     batch_cat = [r.asDict() for r in C.apply_updates(
         catalog, plan.catalog_updates, datetime.date(2024, 1, 1)).collect()]
     assert not compare.diff([r.asDict() for r in run.current_catalog().collect()], batch_cat, cat_cols)
+
+
+def test_only_keys_filters_like_a_semi_join(spark):
+    from docingest.streaming.ingest import only_keys
+
+    table = spark.createDataFrame([(k, i) for i, k in enumerate("aabbcd")], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("c",), ("z",)], "k string")
+    got = sorted(tuple(r) for r in only_keys(table, keys, ["k"]).collect())
+    assert got == [("a", 0), ("a", 1), ("c", 4)]
