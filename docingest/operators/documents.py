@@ -68,14 +68,18 @@ def raw_pieces(pages: DataFrame) -> DataFrame:
     Non-empty page rows in page order, each plus ``\\n``, after any body row
     (``page_number`` null, null read as ``''``). Returns
     ``bucket, name, seq, piece``.
+
+    One filter and one projection, with no union, as in :func:`document_pieces`.
     """
-    paged = P.drop_empty_pages(pages).select(
-        *DOC_KEYS, F.col("page_number").alias("seq"), T.end_lines("page_text").alias("piece")
-    )
-    body = pages.where(F.col("page_number").isNull()).select(
-        *DOC_KEYS, F.lit(-1).alias("seq"), F.coalesce("page_text", F.lit("")).alias("piece")
+    page_no = F.col("page_number")
+    text = F.col("page_text")
+    is_body = page_no.isNull()
+    keep = is_body | (text.isNotNull() & (text != ""))
+    return pages.where(keep).select(
+        *DOC_KEYS,
+        F.coalesce(page_no, F.lit(-1)).alias("seq"),
+        F.when(is_body, F.coalesce(text, F.lit(""))).otherwise(T.end_lines(text)).alias("piece"),
     )
-    return paged.unionByName(body)
 
 
 def piece_sizes(pieces: DataFrame) -> DataFrame:
