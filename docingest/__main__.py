@@ -34,15 +34,19 @@ from docingest.sources.tables import read_table
 
 def main(argv: list[str] | None = None) -> dict[str, str]:
     parser = argparse.ArgumentParser(prog="docingest", description=__doc__.splitlines()[0])
-    parser.add_argument("mode", choices=["full", "files", "preview", "basic"])
+    parser.add_argument("mode", choices=["full", "files", "preview", "basic"],
+                        help="profile to run; files only with --source pages")
     parser.add_argument("--tables", required=True, help="folder holding {table}.parquet")
     parser.add_argument("--out", required=True, help="new folder for this run's outputs")
-    parser.add_argument("--source", choices=["objects", "pages"], default="objects")
+    parser.add_argument("--source", choices=["objects", "pages"], default="objects",
+                        help="objects: stored files (bucket_objects); pages: decoded text")
     parser.add_argument("--run-date", default=None, help="YYYY-MM-DD; default: today")
-    parser.add_argument("--max-bytes", type=int, default=PF.DEFAULT_MAX_BYTES)
+    parser.add_argument("--max-bytes", type=int, default=PF.DEFAULT_MAX_BYTES,
+                        help="largest part in UTF-8 bytes")
     parser.add_argument("--replace-document", action="store_true",
                         help="drop every older part of a re-ingested document")
-    parser.add_argument("--master", default=None)
+    parser.add_argument("--master", default=None,
+                        help="Spark master when not run by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
     if (args.source, args.mode) not in {("objects", "full"), ("objects", "preview"),
                                         ("objects", "basic"), ("pages", "full"), ("pages", "files")}:
