@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docingest.llm.common import checkpointed, on_workers, shuffle_partitions, texts
-from docingest.llm.tokens import Encoder, slices
+from docingest.llm.tokens import encoder, slices
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -68,10 +68,10 @@ def plan(counts: dict[int, int], capacity: int) -> dict[int, np.ndarray]:
 
 def _pieces(tokenizer: str, end_id: int, capacity: int):
     def run(batches):
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for batch in batches:
             for part in slices(batch):
-                ids, counts = encoder.encode(part.column("text"))
+                ids, counts = encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1
                 n = -(-counts // capacity)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docingest.llm.common import on_workers, texts
-from docingest.llm.tokens import Encoder, slices
+from docingest.llm.tokens import encoder, slices
 from docingest.session import run_dir
-from docingest.sources.sinks import write_files
+from docingest.sources.sinks import write_file_batches
 
 MAGIC = b"PFORids1"
 BLOCK = 512
@@ -104,7 +104,7 @@ def _encode(tokenizer: str, end_id: int):
     def run(batches):
         from pyspark import TaskContext
 
-        task, encoder, held, n_held, n_files = TaskContext.get().partitionId(), Encoder(tokenizer), [], 0, 0
+        task, encode, held, n_held, n_files = TaskContext.get().partitionId(), encoder(tokenizer).encode, [], 0, 0
 
         def file():
             docs, counts, ids = (np.concatenate(x) for x in zip(*held))
@@ -114,7 +114,7 @@ def _encode(tokenizer: str, end_id: int):
 
         for batch in batches:
             for part in slices(batch):
-                ids, counts = encoder.encode(part.column("text"))
+                ids, counts = encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 held.append((part.column("doc_id").to_numpy(), counts + 1, ids))
                 n_held += len(ids)
@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -
     schema = "path string, content binary"
     empty = pack_ids(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32))
     first = docs.sparkSession.createDataFrame([("tokens-00000000-0.pfor", empty)], schema)  # the folder always has a file
-    write_files(on_workers(ordered).mapInArrow(_encode(tokenizer, end_id), schema).union(first), root)
+    write_file_batches(on_workers(ordered).mapInArrow(_encode(tokenizer, end_id), schema).union(first), root)
 
 
 def _decode(batches):

@@ -7,6 +7,7 @@ put together again: the result is the same as encoding the whole text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
@@ -24,7 +25,7 @@ UNSAFE_SPACE = ("(?:^|[\\s\\x0b\\x1c-\\x1f\\x{85}\\x{180e}\\x{200b}\\x{2060}\\x{
 # Words of ASCII and Latin letters only: their token boundaries follow from this pattern (the usual one of byte-level
 # BPE files, restricted to these characters) without the tokenizer's slower general splitter.
 LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u017f"
-PLAIN_WORD = re.compile(f"[!-~{LATIN}][!-~\\n{LATIN}]*")
+PLAIN_WORDS = re.compile(f"(?: [!-~{LATIN}][!-~\\n{LATIN}]*+)*+")
 PLAIN_TOKEN = re.compile(
     f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^ \\n0-9{LATIN}]+|[ \\n]+(?![^ \\n])|[ \\n]+")
 PROBE = " I'll say \u00c9t\u00e9, 12ab--c's\n\nx.\ny 'tis it's; x\u017f9 (a) $5.00"
@@ -65,25 +66,24 @@ class Encoder:
         """The ids of any text as unsigned 32-bit integers."""
         return b"".join(self._token(t) for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece))
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _learn(self, words: list[str]) -> list[bytes]:
         """The ids of each of ``words`` with a space before it."""
         if not self.plain:
-            return {w: self._ids(" " + w) for w in words}
-        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
-        found = {w: self._ids(" " + w) for w in words if not PLAIN_WORD.fullmatch(w)} if len(plain) < len(words) else {}
-        parts, ids, at = self.parts, [], []
-        for token in PLAIN_TOKEN.findall(" " + " ".join(plain)) if plain else ():
-            if token[0] == " ":
-                at.append(len(ids))
-            got = parts.get(token)
-            if got is None:
-                got = self._token(token.encode().decode("latin-1").translate(self.alphabet))
-                if len(parts) < self.max_words:
-                    parts[token] = got
-            ids.append(got)
-        at.append(len(ids))
-        found.update((w, ids[a] if b == a + 1 else b"".join(ids[a:b])) for w, a, b in zip(plain, at, at[1:]))
-        return found
+            return [self._ids(" " + w) for w in words]
+        joined = " ".join(["", *words])
+        if not PLAIN_WORDS.fullmatch(joined):
+            plain = [PLAIN_WORDS.fullmatch(" " + w) is not None for w in words]
+            known = iter(self._learn([w for w, p in zip(words, plain) if p]))
+            return [next(known) if p else self._ids(" " + w) for w, p in zip(words, plain)]
+        tokens = PLAIN_TOKEN.findall(joined)
+        ids = list(map(self.parts.get, tokens))
+        for i in [i for i, got in enumerate(ids) if got is None]:
+            token = tokens[i]
+            ids[i] = self.parts.get(token) or self._token(token.encode().decode("latin-1").translate(self.alphabet))
+            if len(self.parts) < self.max_words:
+                self.parts[token] = ids[i]
+        at = [i for i, token in enumerate(tokens) if token[0] == " "]
+        return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(at, [*at[1:], len(ids)])]
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Pieces of all texts in order, and how many each text has. A piece that follows another lost its space."""
@@ -104,11 +104,12 @@ class Encoder:
         coded = pieces.dictionary_encode()
         index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         words = coded.dictionary.to_pylist()
-        known = self.known
-        new = self._learn([w for w in words if w not in known])
-        ids = [known[w] if w in known else new[w] for w in words]
-        if len(known) + len(new) <= self.max_words:
-            known.update(new)
+        ids = list(map(self.known.get, words))
+        new = [i for i, got in enumerate(ids) if got is None]
+        for i, got in zip(new, self._learn([words[i] for i in new])):
+            ids[i] = got
+        room = self.max_words - len(self.known)
+        self.known.update((words[i], ids[i]) for i in new[:max(room, 0)])
         # The first piece of a text has no space before it and is encoded by itself.
         heads = [self._ids(w) for w in pieces.filter(pa.array(first)).to_pylist()]
         index[first] = len(ids) + np.arange(len(heads))
@@ -124,7 +125,13 @@ class Encoder:
         return out, before[text_ends] - before[text_ends - counts]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 16 << 20):
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this process; a Python worker keeps its known words from task to task."""
+    return Encoder(path)
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 8 << 20):
     """Runs of consecutive rows of ``batch`` with about ``max_bytes`` of text each, at least one row."""
     size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = (np.cumsum(size) - size) // max_bytes
