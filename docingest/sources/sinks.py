@@ -15,6 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,42 +51,51 @@ def check_paths(files: DataFrame, path_col: str = "path") -> None:
         raise ValueError(f"refusing output names outside the root: {[r[0] for r in bad]}")
 
 
-def _write_partition(root: str, path_col: str, data_col: str):
-    def run(rows: Iterator) -> None:
+def _write_batches(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_root(root)
         made_dirs = set()
-        for row in rows:
-            rel = row[path_col]
-            data = row[data_col]
-            if isinstance(data, str):
-                data = data.encode("utf-8")
-            target = posixpath.join(base, rel)
-            folder = posixpath.dirname(target)
-            if folder not in made_dirs:
-                filesystem.create_dir(folder, recursive=True)
-                made_dirs.add(folder)
-            tmp = posixpath.join(folder, f".{posixpath.basename(target)}.{uuid.uuid4().hex}.tmp")
-            try:
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(bytes(data or b""))
-                filesystem.move(tmp, target)
-            except BaseException:
+        for batch in batches:
+            paths, contents = batch.column(0), batch.column(1)
+            for rel, data in zip(paths.to_pylist(), contents):
+                target = posixpath.join(base, rel)
+                folder = posixpath.dirname(target)
+                if folder not in made_dirs:
+                    filesystem.create_dir(folder, recursive=True)
+                    made_dirs.add(folder)
+                tmp = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
                 try:
-                    filesystem.delete_file(tmp)
-                except Exception:
-                    pass
-                raise
+                    with filesystem.open_output_stream(tmp) as out:
+                        if data.is_valid:
+                            out.write(data.as_buffer())
+                    filesystem.move(tmp, target)
+                except BaseException:
+                    try:
+                        filesystem.delete_file(tmp)
+                    except Exception:
+                        pass
+                    raise
+            yield pa.RecordBatch.from_arrays([paths], names=["path"])
     return run
 
 
+def write_file_batches(files: DataFrame, root: str) -> None:
+    """Write one file per row of ``path, content`` under ``root``, in one pass over ``files``.
+
+    The paths must be known to be safe; :func:`write_files` checks them first.
+    """
+    ship_package(files.sparkSession)
+    files.mapInArrow(_write_batches(root), "path string").write.format("noop").mode("overwrite").save()
+
+
 def write_files(files: DataFrame, root: str, path_col: str = "path", data_col: str = "content") -> None:
     """Write one file per row under ``root``: exact relative name, bytes unchanged.
 
     A string column is written as UTF-8; nothing is added to the content.
     """
     check_paths(files, path_col)
-    ship_package(files.sparkSession)
-    files.select(path_col, data_col).foreachPartition(_write_partition(root, path_col, data_col))
+    write_file_batches(
+        files.select(F.col(path_col).alias("path"), F.col(data_col).cast("binary").alias("content")), root)
 
 
 def write_text_files(files: DataFrame, root: str, path_col: str = "path", text_col: str = "text") -> None:
