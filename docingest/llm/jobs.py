@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docingest.llm import language, packing, simhash, token_files, toxicity, url_reputation
+from docingest.llm import contamination, language, packing, simhash, substrings, token_files, toxicity, url_reputation
 from docingest.llm.common import read
 from docingest.llm.tokens import tokenizer_path
 
@@ -25,6 +25,16 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that also stand in an earlier window of 20 words, and the hash of what is left."""
+    return substrings.remove_repeats(read(spark, tables_dir, "documents"), window=20, digest=True)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that repeat a benchmark item for 13 words, and whether they make up a twentieth of it."""
+    return contamination.decontaminate(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), length=13, min_share=0.05)
+
+
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, rule and verdict: allow or block."""
     return url_reputation.judge_pages(read(spark, tables_dir, "pages"), URL_RULES)
