@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docingest.llm.common import shuffle_partitions, texts
 
-PER_PARTITION = 4
+PER_PARTITION = 2
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_HASH = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docingest.llm import contamination, language, packing, simhash, substrings, token_files, toxicity, url_reputation
+from docingest.llm import contamination, language, neighbours, packing, phrases, simhash, substrings, token_files, toxicity, url_reputation
 from docingest.llm.common import read
 from docingest.llm.tokens import tokenizer_path
 
@@ -25,6 +25,16 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links (equal label, cosine 0.93 or more), its connected group, and whether it is kept."""
+    return neighbours.near_vectors(read(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes in strings of 50 that an earlier document holds, and the hash of what is left."""
+    return phrases.remove_repeats(read(spark, tables_dir, "documents"), window=50, digest=True)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's words that also stand in an earlier window of 20 words, and the hash of what is left."""
     return substrings.remove_repeats(read(spark, tables_dir, "documents"), window=20, digest=True)

@@ -71,7 +71,8 @@ def _repeated(table: pa.Table) -> pa.Table:
     every = np.sort(np.concatenate(parts))
     common = np.unique(every[1:][every[1:] == every[:-1]])
     found = [np.unique(p[np.isin(p, common)]) for p in parts]
-    return pa.table({"chunk": table.column("chunk"), "hashes": pa.array([f.tobytes() for f in found], pa.binary())})
+    out = pa.table({"chunk": table.column("chunk"), "hashes": pa.array([f.tobytes() for f in found], pa.binary())})
+    return out.filter(pa.array([len(f) > 0 for f in found], pa.bool_()))
 
 
 def _pack(window: int, buckets: int):
@@ -161,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, digest: bool = False) -> D
     "Earlier" is a smaller ``doc_id``, or an earlier place in the same document; windows are judged on the input. Kept words are joined by one
     space. With ``digest``, ``kept_sha256`` stands in place of the text. Null texts have no words. Ids must be unique.
     """
-    buckets = shuffle_partitions(docs.sparkSession) * 4
+    buckets = shuffle_partitions(docs.sparkSession)
     chunks = on_workers(chunked(docs))
     hashes = chunks.groupBy("chunk").applyInArrow(_minimisers(window, buckets), "bucket int, chunk int, hashes binary")
     repeated = hashes.groupBy("bucket").applyInArrow(_repeated, "chunk int, hashes binary")

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from docingest.llm import phrases
 from docingest.llm.chunks import least_places
 from docingest.llm.substrings import remove_repeats
 
@@ -61,3 +62,38 @@ def test_words_of_later_windows_go(spark, window):
         assert sums[doc_id] == hashlib.sha256(kept.encode()).hexdigest()
     assert not got
     assert remove_repeats(docs.limit(0), window).count() == 0
+
+
+def test_suffix_order():
+    data = np.frombuffer(b"banana bandana banana bandana ananas", np.uint8).copy()
+    for depth in (1, 3, 8, 11, 16):
+        at = np.arange(len(data) - depth + 1)
+        order, same = phrases.suffix_order(data, at, depth)
+        suffixes = [data[i:i + depth].tobytes() for i in order]
+        assert suffixes == sorted(suffixes)
+        assert same.tolist() == [i > 0 and s == suffixes[i - 1] for i, s in enumerate(suffixes)]
+
+
+@pytest.mark.parametrize("window", [9, 50])
+def test_bytes_of_earlier_documents_go(spark, window):
+    rows = corpus(7)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, chunk string")
+    got = {r.doc_id: r for r in phrases.remove_repeats(docs, window, digest=True).collect()}
+    whole = {r.doc_id: r for r in phrases.remove_repeats(docs, window).collect()}
+    seen = set()
+    for doc_id, text, _ in sorted(rows):
+        data = (text or "").encode()
+        own = [data[i:i + window] for i in range(len(data) - window + 1)]
+        gone = np.zeros(len(data), bool)
+        for i, s in enumerate(own):
+            if s in seen:
+                gone[i:i + window] = True
+        seen.update(own)
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        r = got.pop(doc_id)
+        spans = sum(1 for i in range(len(gone)) if gone[i] and not (i and gone[i - 1]))
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), int(gone.sum()), spans), (doc_id, text)
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+        assert whole[doc_id].text == kept.decode("utf-8", "ignore")
+    assert not got
+    assert phrases.remove_repeats(docs.limit(0), window).count() == 0
