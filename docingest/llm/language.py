@@ -78,21 +78,22 @@ class Model:
 
     def scores(self, vocabulary: list[str]) -> np.ndarray:
         """Label scores of distinct words, as logarithms."""
-        rows = [features(w, self.lexicon, len(self.langs)) for w in vocabulary]
-        if not rows:
-            return np.empty((0, len(self.langs)))
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        flat = np.fromiter((f for r in rows for f in r), np.int64, int(sizes.sum()))
-        return np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes, axis=0)
+        out = np.empty((len(vocabulary), len(self.langs)), np.float32)
+        for a in range(0, len(vocabulary), 8192):  # features take far more room than the scores
+            rows = [features(w, self.lexicon, len(self.langs)) for w in vocabulary[a:a + 8192]]
+            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+            flat = np.fromiter((f for r in rows for f in r), np.int64, int(sizes.sum()))
+            out[a:a + 8192] = np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes, axis=0)
+        return out
 
 
 class Tagger:
     """Labels words with a model; remembers the scores of up to ``max_words`` words."""
 
-    def __init__(self, model: Model, max_words: int = 500_000):
+    def __init__(self, model: Model, max_words: int = 250_000):
         self.model, self.max_words = model, max_words
         self.place: dict[str, int] = {}
-        self.known = np.empty((0, len(model.langs)))
+        self.known = np.empty((0, len(model.langs)), np.float32)
 
     def __call__(self, documents: list[list[str]]) -> np.ndarray:
         """Each word's language probabilities, document after document."""
@@ -194,7 +195,7 @@ def _identify(model: Model):
     def run(batches):
         tagger = Tagger(model)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=4 << 20):
                 documents = [words(t) for t in part.column("text").to_pylist()]
                 names, scores, changes = [], [], []
                 if model.langs:
