@@ -50,6 +50,22 @@ def _edges(a, b, sim) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sim.astype(np.float32))], names=["a", "b", "sim"])
 
 
+def _units(x: np.ndarray) -> np.ndarray:
+    """Rows of length one; scaled first, so that no square overflows or vanishes."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+
+
+def _scaled(batches):
+    for batch in batches:
+        for own in _by_size(batch.column("embedding")):
+            part = batch.take(pa.array(own))
+            unit = _units(_matrix(part.column("embedding"), np.float64)).astype(np.float32)
+            vec = pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1, dtype=np.int32) * unit.shape[1]), pa.array(unit.ravel()))
+            yield pa.RecordBatch.from_arrays([part.column(c) for c in ("id", "space", "n", "embedding")] + [vec],
+                                             names=["id", "space", "n", "embedding", "vec"])
+
+
 def _codes(seed: int):
     """Per vector, one sign code for each table of random projections, with its first bits as the place to meet."""
     def run(batches):
@@ -169,9 +185,7 @@ def _exact(threshold: float):
         for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
             part = table.take(pa.array(own))
             ids, weight, side = (part.column(c).to_numpy() for c in ("id", "n", "side"))
-            x = _matrix(part.column("embedding"), np.float64)
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
+            x = _units(_matrix(part.column("embedding"), np.float64))
             count, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
             left, right = (np.arange(len(ids)),) * 2 if (side == 0).all() else (np.flatnonzero(side == 1), np.flatnonzero(side == 2))
             for rows in np.array_split(left, len(left) // 500 + 1):
@@ -199,11 +213,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
     keyed = vectors.select("vec_id", "label", F.coalesce(finite, F.lit(False)).alias("valid"), F.xxhash64("embedding").alias("k1"), F.xxhash64(F.reverse("embedding")).alias("k2"))
     same = ["label", "k1", "k2"]
     classes = checkpointed(keyed.where("valid").groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("n")))
-    scaled = F.transform(v, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
-    points = checkpointed(
-        vectors.select(F.col("vec_id").alias("id"), "embedding").join(classes.select("id", "n", F.xxhash64("label").alias("space")), "id").select(
-            "id", "space", "n", F.transform(scaled, lambda x: (x / norm).cast("float")).alias("vec"), v.cast("array<double>").alias("embedding")).dropDuplicates(["id"]))
+    own = vectors.select(F.col("vec_id").alias("id"), v.cast("array<double>").alias("embedding")).join(
+        classes.select("id", "n", F.xxhash64("label").alias("space")), "id").dropDuplicates(["id"])
+    points = checkpointed(on_workers(own).mapInArrow(_scaled, "id bigint, space bigint, n bigint, embedding array<double>, vec array<float>"))
     compared, n, link = points.select("id", "space", "vec"), points.count(), threshold - 1e-3
     graph = None
     for attempt in range(tries):
