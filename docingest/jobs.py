@@ -85,8 +85,8 @@ def reverse_rtl_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def char_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code points of every decoded text row."""
-    rows = P.distinct_pages(_pages(spark, tables_dir, "page_text"))
-    return rows.select(*PAGE_KEYS, T.char_count("page_text").alias("n_chars"))
+    rows = _pages(spark, tables_dir, "page_text")  # measured where it is read; no text is shuffled
+    return P.distinct_pages(rows.select(*PAGE_KEYS, T.char_count("page_text").alias("n_chars")))
 
 
 def utf8_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -529,7 +529,8 @@ def write_binary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     plan = _objects_plan(spark, tables_dir, "preview")
     root = S.run_dir(spark, "ocr-handover")
-    sinks.write_files(plan.handovers.select("path", "content"), root)
+    # A name too long for any file system is not written and comes back with the reason.
+    sinks.write_files(plan.handovers.where(sinks.fits_names("path")).select("path", "content"), root)
     return sinks.read_files(spark, root, plan.handovers.select("path"))
 
 

@@ -98,6 +98,7 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
         skip_pages=DEC.creator_lacks_marker(R.OCR_MARKER, PROFILE_IGNORE_CASE[profile]),
         pdf_reader=pdf_reader,
         docx_reader=docx_reader,
+        hand_over=profile != "full",  # the full profile leaves PDFs without OCR where they are
     )
     if materialize:
         checkpoint_dir(objects.sparkSession)

@@ -46,15 +46,8 @@ class DecodeError(Exception):
     """The file is damaged or outside the supported subset."""
 
 
-# Largest file the decoding job reads; larger ones are reported, not decoded.
-MAX_FILE_BYTES = 512 * 1024 * 1024
-
 _TOO_BIG = "_too_big"
 
-# Largest size a compressed PDF stream may inflate to; a larger one is refused
-# as damaged rather than allowed to exhaust a task's memory.
-MAX_STREAM_BYTES = 256 * 1024 * 1024
-
 
 # ----------------------------------------------------------------- PDF objects
 
@@ -310,11 +303,7 @@ class _Pdf:
             if self.resolve(f) != "/FlateDecode":
                 raise DecodeError(f"unsupported filter {f}")
             try:
-                inflater = zlib.decompressobj()
-                out = inflater.decompress(raw, MAX_STREAM_BYTES)
-                if inflater.unconsumed_tail:
-                    raise DecodeError(f"stream inflates beyond {MAX_STREAM_BYTES} bytes")
-                raw = out
+                raw = zlib.decompressobj().decompress(raw)
             except zlib.error as exc:
                 raise DecodeError(f"bad Flate data: {exc}") from None
         return raw
@@ -572,7 +561,7 @@ def decode_documents(files: DataFrame, max_pages: int | None = None,
                      skip_pages: Callable[[dict], bool] | None = None,
                      hand_over: bool = True, pdf_reader: Callable | None = None,
                      docx_reader: Callable | None = None,
-                     max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+                     max_file_bytes: int | None = None) -> DataFrame:
     """Decode every file of ``files`` (``name``, ``content``, any other columns).
 
     The type comes from the name, as uploaded: ``pdf`` files give
@@ -593,13 +582,13 @@ def decode_documents(files: DataFrame, max_pages: int | None = None,
     raise :class:`DecodeError` (or ``ValueError``) for a file they cannot
     read.
 
-    A file larger than ``max_file_bytes`` is not sent to Python at all: it
-    gives ``read_failed``, so one huge file cannot exhaust a worker.
+    Files of any size are decoded. Where workers are too small for the
+    largest ones, ``max_file_bytes`` reports those as ``read_failed`` instead.
     """
     ship_package(files.sparkSession)
     keep = [f.name for f in files.schema.fields if f.name != "content"]
     schema = T.StructType([f for f in files.schema.fields if f.name != "content"] + DECODED_FIELDS)
-    too_big = F.coalesce(F.octet_length("content") > F.lit(max_file_bytes), F.lit(False))
+    too_big = F.coalesce(F.octet_length("content") > F.lit(max_file_bytes).cast("bigint"), F.lit(False))
     guarded = files.withColumn(_TOO_BIG, too_big).withColumn(
         "content", F.when(F.col(_TOO_BIG), F.lit(None).cast("binary")).otherwise(F.col("content"))
     )

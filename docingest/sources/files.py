@@ -7,20 +7,21 @@ batches, so file content never passes through the driver.
 * :func:`fetch_documents` reads the files named by a manifest
   ``(bucket, name)``; every row comes back, with an ``error`` instead of
   content when the read fails.
-* :func:`scan_documents` reads every file under a root with Spark's
-  ``binaryFile`` source (which skips empty files and names starting with
-  ``_`` or ``.``; use a manifest when every file must be accounted for).
+* :func:`scan_documents` finds and reads every file under a root.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from fnmatch import fnmatch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docingest.session import local_path, ship_package
+from docingest.sources.tables import folder_names, shared_path
 
 FETCH_SCHEMA = "bucket string, name string, content binary, error string"
 
@@ -28,7 +29,7 @@ FETCH_SCHEMA = "bucket string, name string, content binary, error string"
 def _open_root(root: str):
     from pyarrow import fs
 
-    root = local_path(root)
+    root = re.sub("^s3[an]://", "s3://", local_path(root))
     if "://" in root:
         return fs.FileSystem.from_uri(root)
     return fs.LocalFileSystem(), root
@@ -74,33 +75,53 @@ def fetch_documents(manifest: DataFrame, base: str, max_bytes: int | None = None
     """
     ship_package(manifest.sparkSession)
     m = manifest.select(F.col("bucket").cast("string"), F.col("name").cast("string"))
-    return m.mapInArrow(_fetch_batches(base, max_bytes), FETCH_SCHEMA)
+    return m.mapInArrow(_fetch_batches(shared_path(manifest.sparkSession, base), max_bytes), FETCH_SCHEMA)
+
+
+def _scan(base: str, glob: str | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        filesystem, root = _open_root(base)
+        for batch in batches:
+            for entry in batch.column("entry").to_pylist():
+                path = object_path(root, "", entry)
+                found = filesystem.get_file_info(path)
+                inside = filesystem.get_file_info(fs.FileSelector(path, recursive=True)) if found.type == fs.FileType.Directory else [found]
+                for info in inside:
+                    if info.type == fs.FileType.File and (glob is None or fnmatch(info.base_name, glob)):
+                        with filesystem.open_input_stream(info.path) as f:
+                            content = f.read()
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([info.path[len(root.rstrip("/")) + 1:]]), pa.array([content], pa.binary()),
+                             pa.array([len(content)], pa.int64()), pa.array([info.mtime], pa.timestamp("us", "UTC"))],
+                            names=["name", "content", "size", "modification_time"])
+    return run
 
 
 def scan_documents(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file below ``root``: ``name`` (path below the root), ``content``, size and time."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    plain = prefix.removeprefix("file://").removeprefix("file:")
-    return df.select(
-        F.when(path.startswith(plain), F.substring(path, len(plain) + 1, 1 << 30))
-        .otherwise(path).alias("name"),
-        "content",
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modification_time"),
-    )
+    """Every file below ``root``: ``name`` (path below the root), ``content``, size and time.
+
+    Empty files and names that start with ``_`` or ``.`` are included. The driver lists the first two levels of folders only;
+    executors list and read what is below.
+    """
+    ship_package(spark)
+    root = shared_path(spark, root)
+    entries = []
+    for name in folder_names(spark, root) or ():
+        below = folder_names(spark, f"{root}/{name}")
+        entries += [name] if below is None else [f"{name}/{b}" for b in below]
+    rows = spark.createDataFrame([(e,) for e in entries], "entry string")
+    spread = rows.repartition(max(min(len(entries), 4 * spark.sparkContext.defaultParallelism), 1))
+    return spread.mapInArrow(_scan(root, glob), "name string, content binary, size bigint, modification_time timestamp")
 
 
 def read_files(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
-    """Read back files written under ``root``: ``path, content, n_bytes``."""
+    """Read back files written under ``root``: ``path, content, n_bytes``, and ``error`` for those that are not there."""
     manifest = paths.select(F.lit("").alias("bucket"), F.col("path").alias("name"))
     got = fetch_documents(manifest, root)
     return got.select(
-        F.col("name").alias("path"), "content", F.length("content").cast("bigint").alias("n_bytes")
+        F.col("name").alias("path"), "content", F.length("content").cast("bigint").alias("n_bytes"), "error"
     )
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from docingest.session import ship_package
 from docingest.sources.files import _open_root, read_files
+from docingest.sources.tables import shared_path
 
-__all__ = ["check_paths", "read_files", "safe_relative_path", "write_files", "write_table",
+__all__ = ["check_paths", "fits_names", "read_files", "safe_relative_path", "write_files", "write_table",
            "write_text_files"]
 
 
@@ -44,6 +45,12 @@ def safe_relative_path(path) -> Column:
     )
 
 
+def fits_names(path) -> Column:
+    """True if every segment of ``path`` has at most 255 bytes, the most that file systems store."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.forall(F.split(p, "/"), lambda name: F.octet_length(name) <= 255)
+
+
 def check_paths(files: DataFrame, path_col: str = "path") -> None:
     """Fail before writing anything if a path would escape the output root."""
     bad = files.where(~safe_relative_path(path_col)).select(path_col).limit(5).collect()
@@ -85,7 +92,7 @@ def write_file_batches(files: DataFrame, root: str) -> None:
     The paths must be known to be safe; :func:`write_files` checks them first.
     """
     ship_package(files.sparkSession)
-    files.mapInArrow(_write_batches(root), "path string").write.format("noop").mode("overwrite").save()
+    files.mapInArrow(_write_batches(shared_path(files.sparkSession, root)), "path string").write.format("noop").mode("overwrite").save()
 
 
 def write_files(files: DataFrame, root: str, path_col: str = "path", data_col: str = "content") -> None:

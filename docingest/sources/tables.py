@@ -7,8 +7,6 @@ Parquet scan then reads just those columns and receives the filters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Column layouts of the input and output tables.
@@ -61,13 +59,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables at once."""
-    return [read_table(spark, tables_dir, n) for n in names]
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; without one it lies on the cluster's default file system, as Spark reads it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop).toString()
 
 
-def exists(path: str) -> bool:
-    """Whether a local path exists (remote paths are assumed to)."""
-    if "://" in path and not path.startswith("file://"):
-        return True
-    return os.path.exists(path.removeprefix("file://"))
+def folder_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names directly below a folder; null for a file or nothing. Errors of the file system are raised."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop) or not files.getFileStatus(hadoop).isDirectory():
+        return None
+    return [entry.getPath().getName() for entry in files.listStatus(hadoop)]

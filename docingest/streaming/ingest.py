@@ -35,8 +35,7 @@ from docingest.functions import parts as PF
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.plans import ingest as I
-from docingest.session import local_path
-from docingest.sources.tables import PART_COLUMNS, SCHEMAS, read_table, table_path
+from docingest.sources.tables import PART_COLUMNS, SCHEMAS, folder_names, read_table, table_path
 
 KEY_BUCKETS = 64
 
@@ -47,24 +46,14 @@ def file_source(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    plain = local_path(path)
-    if path.endswith(".parquet") and not os.path.isdir(plain):
+    if folder_names(spark, path) is None:
         folder, base = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
-    plain = local_path(path)
-    if "://" in plain:
-        try:
-            spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-    return os.path.isdir(plain) and any(
-        name.startswith("batch_id=") for name in os.listdir(plain)
-    )
+    return any(name.startswith("batch_id=") for name in folder_names(spark, path) or ())
 
 
 # A batch touching at most this many keys has them broadcast to the static

@@ -19,19 +19,6 @@ sys.path.insert(0, HERE)
 from docingest.session import build_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dirs() -> list[str]:
-    base = data_dir()
-    dirs = [os.path.join(base, "sf0.001"), os.path.join(base, "sf0.01")]
-    odd = os.path.join(base, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", **{"spark.sql.shuffle.partitions": "4"})

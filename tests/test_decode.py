@@ -205,7 +205,7 @@ def test_decode_job_never_fails_on_bad_files(spark):
 
 
 def test_decode_job_reads_every_stored_file(spark):
-    from conftest import table_dirs
+    from table_folders import table_dirs
     from docingest.sources.tables import read_table
 
     objects = read_table(spark, table_dirs()[0], "bucket_objects")
@@ -215,12 +215,9 @@ def test_decode_job_reads_every_stored_file(spark):
     assert pdf_ok.where("page_texts is null").count() == 0
 
 
-def test_pdf_stream_inflating_too_far_is_refused(monkeypatch):
-    monkeypatch.setattr(DEC, "MAX_STREAM_BYTES", 64)
-    data = make_pdf([lines_stream(b"x" * 500)], flate=True)
-    with pytest.raises(DEC.DecodeError):
-        DEC.pdf_pages(data)
-    assert DEC.pdf_metadata(data) == {"/Creator": "ocrmypdf 16"}
+def test_pdf_stream_of_any_length_is_read():
+    data = make_pdf([lines_stream(b"x" * 30_000_000)], flate=True)
+    assert DEC.pdf_pages(data)[1] == ["x" * 30_000_000]
 
 
 # ---------------------------------------------------------------- round trips

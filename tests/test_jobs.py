@@ -8,7 +8,7 @@ import pytest
 
 import compare
 import expected
-from conftest import table_dirs
+from table_folders import table_dirs
 from docingest import jobs
 
 JOBS = [

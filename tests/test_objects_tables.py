@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import compare
-from conftest import table_dirs
+from table_folders import table_dirs
 from docingest import jobs
 from docingest.sources import decode as DEC
 

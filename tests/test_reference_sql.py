@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import compare
-from conftest import table_dirs
+from table_folders import table_dirs
 from docingest import jobs
 from docingest import sql as reference_sql
 

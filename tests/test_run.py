@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import compare
-from conftest import table_dirs
+from table_folders import table_dirs
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.plans import ingest as I

@@ -10,7 +10,7 @@ from docingest.plans import ingest as I
 from docingest.sources import sinks
 from docingest.sources.files import fetch_documents
 from docingest.sources.tables import read_table
-from conftest import table_dirs
+from table_folders import table_dirs
 
 
 def listing(root):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 import compare
 import expected
-from conftest import table_dirs
+from table_folders import table_dirs
 from docingest.streaming.ingest import ExtractedStream
 from docingest.operators import catalog as C
 from docingest.plans import ingest as I
