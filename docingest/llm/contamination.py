@@ -81,7 +81,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_s
     near = starts.select("doc_id", "window_id", "of", "term", stretch.alias("at")).distinct().groupBy("doc_id", "window_id", "at", "of").agg(
         F.count("*").alias("n")).where("n = of").groupBy("doc_id").agg(F.count_distinct("window_id").alias("n_near"))
     found = agreed.join(sought, "window_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "sought", "item_ids")).alias("found"))
-    text = docs.join(found, "doc_id", "left").join(near, "doc_id", "left")
+    # Every exact match is a near one, so these small rows are joined first and the texts are shuffled once.
+    text = docs.join(near.join(found, "doc_id", "left"), "doc_id", "left")
     w = F.when(F.col("found").isNotNull(), exact_words(F.col("text"))).alias("w")
     plain = F.size(words(F.col("text"))).cast("bigint").alias("n_words")
     hits = F.filter("found", lambda f: F.slice(F.col("w"), f["start"] + 1, F.size(f["sought"])) == f["sought"])
