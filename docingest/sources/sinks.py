@@ -86,13 +86,16 @@ def _write_batches(root: str):
     return run
 
 
-def write_file_batches(files: DataFrame, root: str) -> None:
+def write_file_batches(files: DataFrame, root: str, make=None) -> None:
     """Write one file per row of ``path, content`` under ``root``, in one pass over ``files``.
 
-    The paths must be known to be safe; :func:`write_files` checks them first.
+    With ``make``, rows of any kind become files: it turns their Arrow batches into batches of ``path, content``, in
+    the worker that writes them. The paths must be known to be safe; :func:`write_files` checks them first.
     """
     ship_package(files.sparkSession)
-    files.mapInArrow(_write_batches(shared_path(files.sparkSession, root)), "path string").write.format("noop").mode("overwrite").save()
+    write = _write_batches(shared_path(files.sparkSession, root))
+    run = (lambda batches: write(make(batches))) if make else write
+    files.mapInArrow(run, "path string").write.format("noop").mode("overwrite").save()
 
 
 def write_files(files: DataFrame, root: str, path_col: str = "path", data_col: str = "content") -> None:
