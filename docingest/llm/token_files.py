@@ -27,6 +27,7 @@ MAGIC = b"PFORids1"
 BLOCK = 512
 KEEP = 0.9
 FILE_IDS = 8_000_000
+PACKED_AT_ONCE = 1024  # blocks; packing takes many times the room of the ids
 
 
 def _widths(values: np.ndarray) -> np.ndarray:
@@ -34,33 +35,40 @@ def _widths(values: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(values.astype(np.float64) + 1)).astype(np.uint8)
 
 
-def pack_ids(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
-    """One file's bytes for the ``ids`` of documents with ``counts`` ids each."""
-    n_blocks = -(-len(ids) // BLOCK)
-    values = np.full(n_blocks * BLOCK, ids[-1] if len(ids) else 0, np.uint32)
-    values[: len(ids)] = ids
-    values = values.reshape(n_blocks, BLOCK)
-    low = values.min(axis=1) if n_blocks else np.empty(0, np.uint32)
+def _pack_blocks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Minimum, width, number of exceptions and bytes of every block; ``values`` has one row for each."""
+    low = values.min(axis=1)
     over = values - low[:, None]
     kept = int(KEEP * (BLOCK - 1))
-    width = _widths(np.partition(over, kept, axis=1)[:, kept]) if n_blocks else np.empty(0, np.uint8)
+    width = _widths(np.partition(over, kept, axis=1)[:, kept])
     high = over >> width[:, None].astype(np.uint32)
-    exceptions = (high > 0).sum(axis=1).astype("<u2")
-    packed: list[bytes] = [b""] * n_blocks
+    packed: list[bytes] = [b""] * len(values)
     for w in np.unique(width):
-        for part in np.array_split(np.flatnonzero(width == w), -(-int((width == w).sum()) // 1024)):
-            bits = (over[part][:, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-            rows = np.packbits(bits.astype(np.uint8).reshape(len(part), -1), axis=1, bitorder="little")
-            for block, row in zip(part.tolist(), rows):
-                packed[block] = row.tobytes()
+        own = np.flatnonzero(width == w)
+        bits = np.empty((len(own), BLOCK, w), np.uint8)
+        for i in range(w):
+            bits[:, :, i] = (over[own] >> np.uint32(i)) & 1
+        for block, row in zip(own.tolist(), np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")):
+            packed[block] = row.tobytes()
     at, where = np.nonzero(high)
-    edges = np.searchsorted(at, np.arange(n_blocks + 1))
+    edges = np.searchsorted(at, np.arange(len(values) + 1))
     where, rest = where.astype("<u2"), high[high > 0].astype("<u4")
-    blocks = [packed[b] + where[edges[b]:edges[b + 1]].tobytes() + rest[edges[b]:edges[b + 1]].tobytes()
-              for b in range(n_blocks)]
-    sizes = np.fromiter(map(len, blocks), np.uint64, n_blocks)
-    head = [np.array([len(ids), len(doc_ids), n_blocks], "<u8"), doc_ids.astype("<i8"), np.cumsum(counts).astype("<u8"),
-            low.astype("<u4"), width.astype("u1"), exceptions, (np.cumsum(sizes) - sizes).astype("<u8")]
+    blocks = [p + where[a:b].tobytes() + rest[a:b].tobytes() for p, a, b in zip(packed, edges, edges[1:])]
+    return low.astype("<u4"), width, np.diff(edges).astype("<u2"), blocks
+
+
+def pack_ids(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
+    """One file's bytes for the ``ids`` of documents with ``counts`` ids each."""
+    fields, blocks = [(np.empty(0, "<u4"), np.empty(0, "u1"), np.empty(0, "<u2"))], []
+    for a in range(0, len(ids), PACKED_AT_ONCE * BLOCK):
+        part = ids[a:a + PACKED_AT_ONCE * BLOCK]
+        part = np.pad(part, (0, -len(part) % BLOCK), mode="edge").reshape(-1, BLOCK)
+        *own, packed = _pack_blocks(part)
+        fields.append(own)
+        blocks += packed
+    sizes = np.fromiter(map(len, blocks), np.uint64, len(blocks))
+    head = [np.array([len(ids), len(doc_ids), len(blocks)], "<u8"), doc_ids.astype("<i8"), np.cumsum(counts).astype("<u8"),
+            *map(np.concatenate, zip(*fields)), (np.cumsum(sizes) - sizes).astype("<u8")]
     return b"".join([MAGIC, *(x.tobytes() for x in head), *blocks])
 
 
@@ -133,10 +141,10 @@ def write_token_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -
     their number of ids. A task that runs again writes the same files.
     """
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    schema = "path string, content binary"
     empty = pack_ids(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32))
-    first = docs.sparkSession.createDataFrame([("tokens-00000000-0.pfor", empty)], schema)  # the folder always has a file
-    write_file_batches(on_workers(ordered).mapInArrow(_encode(tokenizer, end_id), schema).union(first), root)
+    first = docs.sparkSession.createDataFrame([("tokens-00000000-0.pfor", empty)], "path string, content binary")
+    write_file_batches(first, root)  # the folder always has a file
+    write_file_batches(on_workers(ordered), root, _encode(tokenizer, end_id))
 
 
 def _decode(batches):
