@@ -25,10 +25,12 @@ from docingest.operators import catalog as C
 from docingest.operators import documents as D
 from docingest.operators import pages as P
 from docingest.operators import parts as OP
+from docingest.operators import readiness as READY
 from docingest.operators import routing as R
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.plans import ingest as I
+from docingest.plans import run as RUN
 from docingest.sources.tables import read_table
 
 DOC_KEYS = P.DOC_KEYS
@@ -166,6 +168,14 @@ def part_records(spark: SparkSession, tables_dir: str, max_bytes: int = CHECK_MA
     return SP.rebuild_from_parts(read_table(spark, tables_dir, "stored_parts"), max_bytes, "drop")
 
 
+def refresh_part_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New part table with the catalog's present case and document type on every part."""
+    from docingest.sources import sinks
+
+    table = SP.refresh_metadata(read_table(spark, tables_dir, "stored_parts"), read_table(spark, tables_dir, "file_catalog"))
+    return spark.read.parquet(sinks.write_table(table, S.run_dir(spark, "stored-parts")))
+
+
 # ---------------------------------------------------------------- routing and metadata
 
 def metadata_value(spark: SparkSession, tables_dir: str, key: str = R.CREATOR_KEY) -> DataFrame:
@@ -228,6 +238,13 @@ def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.scan_catalog(read_table(spark, tables_dir, "file_catalog"), keys)
 
 
+def case_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case, how many of its documents are stored, ready, waiting for OCR or absent."""
+    return READY.case_readiness(
+        read_table(spark, tables_dir, "file_catalog"), read_table(spark, tables_dir, "stored_parts"),
+        _docs(spark, tables_dir), read_table(spark, tables_dir, "pdf_info"))
+
+
 def update_where(spark: SparkSession, tables_dir: str,
                  condition: str = "CharsCount IS NULL AND DocumentTypeID = 7",
                  updates: dict | None = None) -> DataFrame:
@@ -267,10 +284,20 @@ def _parts_plan(spark, tables_dir, max_bytes=PF.DEFAULT_MAX_BYTES) -> I.PartsPla
     )
 
 
+def _run_parts(spark, tables_dir, max_bytes, replace_document=False) -> dict[str, str]:
+    """Write a full-profile run into parts below a new folder; the locations of its tables."""
+    return RUN.run_parts(
+        _parts_plan(spark, tables_dir, max_bytes), read_table(spark, tables_dir, "stored_parts"),
+        read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "ingest"), RUN_DATE, replace_document)
+
+
 def ingest_extracted_to_parts(spark: SparkSession, tables_dir: str,
                               max_bytes: int = PF.DEFAULT_MAX_BYTES) -> DataFrame:
-    """Parts of every ready, catalogued document, with case and type from the catalog."""
-    return _parts_plan(spark, tables_dir, max_bytes).parts
+    """Parts of every ready, catalogued document, with case and type from the catalog.
+
+    The run also writes the part table with them, the rejects and the stamped catalog beside them.
+    """
+    return spark.read.parquet(_run_parts(spark, tables_dir, max_bytes)["parts"])
 
 
 def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,9 +307,8 @@ def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reingest_replace_document(spark: SparkSession, tables_dir: str,
                               max_bytes: int = PF.DEFAULT_MAX_BYTES) -> DataFrame:
-    """New part table where each re-ingested document keeps no older parts."""
-    plan = _parts_plan(spark, tables_dir, max_bytes)
-    return I.replaced_parts(plan, read_table(spark, tables_dir, "stored_parts"))
+    """New part table where each re-ingested document keeps no older parts; the catalog is stamped after it."""
+    return spark.read.parquet(_run_parts(spark, tables_dir, max_bytes, replace_document=True)["stored_parts"])
 
 
 def ingest_extracted_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +327,19 @@ def ingest_extracted_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.documents
 
 
+def ingest_extracted_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic profile on decoded text: every text file written and every PDF handed over for OCR."""
+    from docingest.sources import sinks
+
+    plan = I.plan_basic(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
+    root = S.run_dir(spark, "basic")
+    outputs = spark.read.parquet(sinks.write_table(plan.outputs, f"{root}/outputs"))
+    files = outputs.where((F.col("route") == "text") & sinks.fits_names("dest_name"))
+    sinks.write_text_files(files.select(F.col("dest_name").alias("path"), "text"), f"{root}/text")
+    sinks.write_table(plan.rejects, f"{root}/rejects")
+    return outputs
+
+
 def pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live latest version of every uploaded name."""
     return U.pending_uploads(read_table(spark, tables_dir, "upload_events"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docingest.functions import parts as PF
 from docingest.functions import text as T
+from docingest.operators import catalog as C
 from docingest.operators import ordering as ORD
 from docingest.operators import parts as OP
 
@@ -176,6 +177,20 @@ def replace_documents(stored: DataFrame, new_parts: DataFrame, documents: DataFr
     return upsert_parts(kept, new_parts)
 
 
+def refresh_metadata(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every stored part with the case and document type that its document has in the catalog now.
+
+    Both are chosen as in a new ingestion, so a value that is null in all catalog rows becomes null. Parts of
+    documents without a catalog row stay as they are.
+    """
+    meta = C.distinct_metadata(catalog).select(
+        F.col("FileID").alias("_id"), F.col("CaseID").alias("_CaseID"), F.col("DocumentTypeID").alias("_DocumentTypeID"))
+    joined = stored.join(meta, F.col("DocumentID") == F.col("_id"), "left")
+    return joined.withColumns({
+        c: F.when(F.col("_id").isNotNull(), F.col("_" + c)).otherwise(F.col(c)) for c in ("CaseID", "DocumentTypeID")
+    }).select(*PART_COLUMNS)
+
+
 def rebuild_from_parts(stored: DataFrame, max_bytes: int, boundary: str = "drop") -> DataFrame:
     """Re-cut the stored documents at a new size, rebuilding every stored field.
 

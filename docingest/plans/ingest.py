@@ -34,7 +34,6 @@ from docingest.operators import documents as D
 from docingest.operators import pages as P
 from docingest.operators import parts as OP
 from docingest.operators import routing as R
-from docingest.operators import stored_parts as SP
 from docingest.session import checkpoint_dir
 
 DOC_KEYS = P.DOC_KEYS
@@ -42,9 +41,6 @@ DOC_KEYS = P.DOC_KEYS
 # Outcomes of a document in a full-profile run, in the order they are tested.
 OUTCOMES = ("unsupported_type", "ocr", "missing_metadata", "superseded", "empty", "parts")
 
-# Profile name -> (page limit, marker rule, pdf text rule).
-PROFILE_PAGE_LIMIT = {"full": None, "preview": 10, "basic": 10}
-
 
 def prepared_pages(extracted_pages: DataFrame, materialize: bool = False) -> DataFrame:
     """Deduplicated page rows with the columns the plans use.
@@ -157,18 +153,6 @@ def run_report(plan: PartsPlan) -> DataFrame:
     return plan.documents.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_documents"))
 
 
-def replaced_parts(plan: PartsPlan, stored: DataFrame) -> DataFrame:
-    """The new part table: each counted document's old parts replaced by its new ones."""
-    new = plan.parts.drop("part_number")
-    docs = plan.counted.select(F.col("file_id").alias("DocumentID"))
-    return SP.replace_documents(stored, new, docs)
-
-
-def upserted_parts(plan: PartsPlan, stored: DataFrame) -> DataFrame:
-    """The new part table with the run's parts upserted by key; older extra parts remain."""
-    return SP.upsert_parts(stored, plan.parts.drop("part_number"))
-
-
 @dataclass
 class FilesPlan:
     """DataFrames of one full-profile run into text files."""
@@ -267,6 +251,37 @@ def update_catalog_preview(catalog: DataFrame, extracted_pages: DataFrame, pdf_i
     return C.apply_updates(catalog, plan.catalog_updates, run_date, set_chars=False)
 
 
+@dataclass
+class BasicPlan:
+    """DataFrames of one basic-profile run."""
+
+    outputs: DataFrame  # route, dest_name, bucket, name, text
+    rejects: DataFrame  # bucket, name, reason
+
+
+def plan_basic(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int = 10) -> BasicPlan:
+    """Basic profile: first pages, words kept, names from whole names, no catalog.
+
+    The documents to write are chosen from their names and times alone; only their text is shuffled.
+    """
+    docs = R.with_creator(P.documents(extracted_pages), pdf_info)
+    named = F.col("name").endswith(".pdf") | F.col("name").endswith(".docx")
+    ocr = R.needs_ocr("file_type", "creator", "basic")
+    routed = docs.where(named).select(
+        *DOC_KEYS, "source_modified",
+        F.when(ocr, "ocr").otherwise("text").alias("route"),
+        F.when(ocr, N.output_name("name", "basic", ".pdf")).otherwise(N.output_name("name", "basic")).alias("dest_name"),
+    )
+    chosen = routed.groupBy("route", "dest_name").agg(F.max(F.struct("source_modified", "name", "bucket")).alias("w")).select(
+        "route", "dest_name", "w.bucket", "w.name")
+    pages = extracted_pages.join(chosen.where("route = 'text'").select(*DOC_KEYS), DOC_KEYS, "left_semi")
+    text = D.texts(D.document_pieces(P.distinct_pages(pages, ["page_text"]), "basic", max_pages))
+    outputs = chosen.join(text, DOC_KEYS, "left").select(
+        "route", "dest_name", *DOC_KEYS, F.when(F.col("route") == "text", F.coalesce("text", F.lit(""))).alias("text"))
+    rejects = docs.where(~named).select(*DOC_KEYS, F.lit("unsupported_type").alias("reason"))
+    return BasicPlan(outputs, rejects)
+
+
 def docx_text_files(extracted_pages: DataFrame) -> DataFrame:
     """Text files of the DOCX documents: ``path`` (name before first ``.`` + ``.txt``), ``text``.
 

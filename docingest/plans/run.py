@@ -1,8 +1,8 @@
 """Writing a run's outputs, in the order that keeps them consistent.
 
 A plan (:mod:`docingest.plans.ingest` or :mod:`docingest.plans.objects`) is
-a set of lazy DataFrames. The functions here write them: text outputs first,
-then the part table, then the reject report, and the catalog **last**, so
+a set of lazy DataFrames. The functions here write them: text outputs first
+(the new parts by themselves, or text files), then the part table, then the reject report, and the catalog **last**, so
 the catalog never names an output that was not written. Every table is
 written whole to a new folder under ``out_dir`` (never over an input), and
 files are written atomically under their exact names, so a failed or
@@ -29,20 +29,23 @@ def _table(out_dir: str, name: str) -> str:
 
 def run_parts(plan, stored: DataFrame, catalog: DataFrame, out_dir: str, run_date: _dt.date,
               replace_document: bool = False) -> dict[str, str]:
-    """Write a parts run: the new part table, the rejects, then the catalog.
+    """Write a parts run: the new parts, the part table with them, the rejects, then the catalog.
 
     ``plan`` is a parts plan (decoded text) or a full-profile plan over
     stored files. Parts are upserted by key into ``stored``; with
     ``replace_document`` every older part of a re-ingested document is
     dropped too (a document whose new text is empty then keeps no parts).
     """
-    new_parts = plan.parts.drop("part_number")
+    out = {"parts": sinks.write_table(plan.parts, _table(out_dir, "parts"))}
+    # Reading the written parts spares cutting the texts again for the keys to replace.
+    written = stored.sparkSession.read.schema(plan.parts.schema).parquet(out["parts"])
+    new_parts = written.drop("part_number")
     if replace_document:
         docs = plan.counted.select(F.col("file_id").alias("DocumentID"))
         table = SP.replace_documents(stored, new_parts, docs)
     else:
         table = SP.upsert_parts(stored, new_parts)
-    out = {"stored_parts": sinks.write_table(table, _table(out_dir, "stored_parts"))}
+    out["stored_parts"] = sinks.write_table(table, _table(out_dir, "stored_parts"))
     if hasattr(plan, "rejects"):
         rejects = plan.rejects
     else:

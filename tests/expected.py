@@ -465,3 +465,58 @@ def write_text_files(t):
         data = (pg[d].get(None) or "").encode()
         out.append(dict(path=p, content=data, n_bytes=len(data)))
     return out
+
+
+def refresh_part_metadata(t):
+    md = meta(t)
+    return [dict(r, CaseID=md[r["DocumentID"]][0], DocumentTypeID=md[r["DocumentID"]][1])
+            if r["DocumentID"] in md else dict(r) for r in stored(t)]
+
+
+def case_readiness(t):
+    parts = {r["part_key"]: r for r in stored(t)}
+    routes = {}
+    for r in route_documents(t):
+        routes.setdefault(fid(r["name"]), set()).add(r["route"])
+    cases = {}
+    for k, (case, _type, _rows) in meta(t).items():
+        if case is None:
+            continue
+        c = cases.setdefault(case, dict(CaseID=case, n_documents=0, n_stored=0, n_ready=0, n_ocr=0, n_absent=0, n_chars=0))
+        c["n_documents"] += 1
+        first = parts.get(f"{k}_part_1")
+        if first and all(f"{k}_part_{i}" in parts for i in range(1, first["Parts"] + 1)):
+            c["n_stored"] += 1
+            c["n_chars"] += first["CharsCount"]
+        elif "extract" in routes.get(k, ()):
+            c["n_ready"] += 1
+        elif "ocr" in routes.get(k, ()):
+            c["n_ocr"] += 1
+        else:
+            c["n_absent"] += 1
+    return [dict(c, complete=c["n_stored"] == c["n_documents"]) for c in cases.values()]
+
+
+def ingest_extracted_basic(t):
+    dm, cr, pg = docs(t), creators(t), doc_pages(t)
+    best = {}
+    for d in dm:
+        n = d[1]
+        if not n.endswith((".pdf", ".docx")):
+            continue
+        ocr = n.endswith(".pdf") and "ocrmypdf" not in (cr.get(d) or "")
+        folder = n[:len(n) - len(base(n))]
+        key = ("ocr" if ocr else "text", folder + with_suffix(base(n), ".pdf" if ocr else ".txt"))
+        if key not in best or order_key(d, dm) > order_key(best[key], dm):
+            best[key] = d
+    out = []
+    for (route, dest), d in best.items():
+        m = pg[d]
+        if route == "ocr":
+            text = None
+        elif d[1].endswith(".pdf"):
+            text = "".join(m[p] + "\n" for p in sorted(k for k in m if k is not None)[:10] if m[p])
+        else:
+            text = m.get(None) or ""
+        out.append(dict(route=route, dest_name=dest, bucket=d[0], name=d[1], text=text))
+    return out

@@ -21,7 +21,7 @@ JOBS = [
     "scan_catalog", "update_where", "update_catalog", "update_catalog_preview",
     "ingest_extracted_to_parts", "ingest_run_report", "reingest_replace_document",
     "ingest_extracted_to_files", "ingest_extracted_preview", "pending_uploads",
-    "write_text_files",
+    "write_text_files", "refresh_part_metadata", "case_readiness", "ingest_extracted_basic",
 ]
 
 COLUMNS = {

@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 import compare
 from table_folders import table_dirs
+from docingest import jobs
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.plans import ingest as I
 from docingest.plans import objects as O
 from docingest.plans import run as RUN
+from docingest.sources import sinks
 from docingest.sources.tables import CATALOG_COLUMNS, PART_COLUMNS, read_table
 from test_objects import OBJECTS, T0
 
@@ -40,6 +44,25 @@ def test_parts_run_writes_table_rejects_and_catalog(spark, tmp_path):
                             want, PART_COLUMNS)
 
 
+def test_ingestion_job_writes_every_table_of_its_run(spark):
+    tables = table_dirs()[0]
+    parts = jobs.ingest_extracted_to_parts(spark, tables)
+    run = parts.inputFiles()[0].rsplit("/", 2)[0]
+    keys = {r[0] for r in spark.read.parquet(f"{run}/stored_parts").select("part_key").collect()}
+    old = {r[0] for r in read_table(spark, tables, "stored_parts").select("part_key").collect()}
+    assert keys == old | {r[0] for r in parts.select("part_key").collect()}
+    assert spark.read.parquet(f"{run}/rejects").count()
+    assert spark.read.parquet(f"{run}/file_catalog").where(F.col("POCCreateDate") == DAY).count()
+
+
+def test_basic_job_writes_text_files(spark):
+    rows = jobs.ingest_extracted_basic(spark, table_dirs()[0])
+    root = rows.inputFiles()[0].rsplit("/", 2)[0]
+    written = {r["path"]: bytes(r["content"]).decode() for r in sinks.read_files(
+        spark, f"{root}/text", rows.where("route = 'text'").select(F.col("dest_name").alias("path"))).collect()}
+    assert written == {r["dest_name"]: r["text"] for r in rows.where("route = 'text'").collect()}
+
+
 def test_parts_run_replacing_documents_keeps_no_stale_parts(spark, tmp_path):
     tables = table_dirs()[0]
     plan = I.plan_parts(read_table(spark, tables, "extracted_pages"), read_table(spark, tables, "pdf_info"),
@@ -78,7 +101,7 @@ def test_command_line_runs_each_mode(spark, tmp_path):
 
     tables = table_dirs()[0]
     full = main(["--tables", tables, "--out", str(tmp_path / "full"), "--run-date", "2024-01-01", "full"])
-    assert set(full) == {"text", "ocr", "stored_parts", "rejects", "file_catalog"}
+    assert set(full) == {"text", "ocr", "parts", "stored_parts", "rejects", "file_catalog"}
     assert spark.read.parquet(full["file_catalog"]).count() == read_table(
         spark, tables, "file_catalog").count()
     pages = main(["--tables", tables, "--out", str(tmp_path / "pages"), "--source", "pages",
