@@ -49,7 +49,10 @@ def _among(tokens: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rarest_terms(docs: DataFrame, sought: DataFrame, n_terms: int) -> DataFrame:
-    """For every window that can occur, its ``n_terms`` rarest words and their offsets: ``window_id, n, term, offset``."""
+    """For every window that can occur, its ``n_terms`` rarest words and their offsets: ``window_id, of, bit, term, offset``.
+
+    ``of`` is the number of these words and ``bit`` has a different bit set for each of them.
+    """
     places = sought.select("window_id", F.posexplode("sought").alias("offset", "term")).withColumn("term", F.lower("term"))
     terms = checkpointed(places.select("term").distinct())
     counts = _among(_tokens(docs), terms).groupBy("term").agg(F.count("*").alias("n"))
@@ -57,7 +60,8 @@ def rarest_terms(docs: DataFrame, sought: DataFrame, n_terms: int) -> DataFrame:
     known = first.join(counts, "term", "left").groupBy("window_id").agg(
         F.sort_array(F.collect_list(F.struct("n", "term", "offset"))).alias("all"), F.count_if(F.col("n").isNull()).alias("absent"))
     rare = known.where("absent = 0").select("window_id", F.slice("all", 1, n_terms).alias("rare"))
-    return rare.select("window_id", F.size("rare").alias("of"), F.explode("rare").alias("r")).select("window_id", "of", "r.term", "r.offset")
+    return rare.select("window_id", F.size("rare").alias("of"), F.posexplode("rare").alias("at", "r")).select(
+        "window_id", "of", F.expr("shiftleft(1, at)").alias("bit"), "r.term", "r.offset")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_share: float = 0.05, n_terms: int = 3, reach: int = 40) -> DataFrame:
@@ -71,18 +75,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_s
     docs = texts(docs)
     sought = checkpointed(windows(benchmark, length))
     rare = checkpointed(rarest_terms(docs, sought, n_terms))
-    postings = _among(_tokens(docs), rare.select("term").distinct())
+    # With the texts dealt out by document, neither their postings nor the matches have to be shuffled.
+    dealt = docs.repartition("doc_id")
     small = rare.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    starts = checkpointed(postings.join(F.broadcast(rare) if small else rare, "term").select(
-        "doc_id", "window_id", "of", "term", (F.col("pos") - F.col("offset")).alias("start")))
-    agreed = starts.where("start >= 0").groupBy("doc_id", "window_id", "start", "of").agg(F.count("*").alias("n")).where("n = of")
+    starts = _tokens(dealt).join(F.broadcast(rare) if small else rare, "term").select(
+        "doc_id", "window_id", "of", "bit", (F.col("pos") - F.col("offset")).alias("start"))
+    all_terms = F.bit_or("bit") == F.expr("shiftleft(1, of) - 1")
+    agreed = starts.where("start >= 0").groupBy("doc_id", "window_id", "of", "start").agg(all_terms.alias("all")).where("all")
     # Two rows of overlapping stretches, so that starts up to ``reach`` apart share one.
     stretch = F.explode(F.array(F.floor(F.col("start") / (2 * reach)) * 2, F.floor((F.col("start") + reach) / (2 * reach)) * 2 + 1))
-    near = starts.select("doc_id", "window_id", "of", "term", stretch.alias("at")).distinct().groupBy("doc_id", "window_id", "at", "of").agg(
-        F.count("*").alias("n")).where("n = of").groupBy("doc_id").agg(F.count_distinct("window_id").alias("n_near"))
+    near = starts.select("doc_id", "window_id", "of", "bit", stretch.alias("at")).groupBy("doc_id", "window_id", "of", "at").agg(
+        all_terms.alias("all")).where("all").groupBy("doc_id").agg(F.count_distinct("window_id").alias("n_near"))
     found = agreed.join(sought, "window_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "sought", "item_ids")).alias("found"))
-    # Every exact match is a near one, so these small rows are joined first and the texts are shuffled once.
-    text = docs.join(near.join(found, "doc_id", "left"), "doc_id", "left")
+    # Every exact match is a near one, so these small rows are joined first.
+    text = dealt.join(near.join(found, "doc_id", "left"), "doc_id", "left")
     w = F.when(F.col("found").isNotNull(), exact_words(F.col("text"))).alias("w")
     plain = F.size(words(F.col("text"))).cast("bigint").alias("n_words")
     hits = F.filter("found", lambda f: F.slice(F.col("w"), f["start"] + 1, F.size(f["sought"])) == f["sought"])
