@@ -78,7 +78,9 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
             stored = read_table(spark, args.tables, "stored_parts")
             written.update(RUN.run_parts(plan, stored, catalog, out, day, args.replace_document))
         else:
-            written.update(RUN.run_files(I.plan_files(pages, info), catalog, f"{out}/text", out, day))
+            plan = I.plan_files(pages, info)
+            written.update(RUN.run_texts(plan.files, plan.rejects, out))
+            written["file_catalog"] = RUN.run_catalog(catalog, plan.catalog_updates, out, day)
     print(json.dumps(written))
     return written
 

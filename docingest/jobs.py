@@ -101,8 +101,8 @@ def utf8_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-profile text of every supported document, with its character count."""
-    pages = I.prepared_pages(read_table(spark, tables_dir, "extracted_pages"))
-    return D.document_text(pages, P.documents(pages), "full")
+    pages = read_table(spark, tables_dir, "extracted_pages")
+    return D.document_text(P.distinct_pages(pages, ["page_text"]), P.documents(pages), "full")
 
 
 def processing_date(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -130,7 +130,8 @@ def split_parts_lossless(spark: SparkSession, tables_dir: str,
 
 def count_parts(spark: SparkSession, tables_dir: str, max_bytes: int = CHECK_MAX_BYTES) -> DataFrame:
     """Bytes and number of parts of every document's text."""
-    sizes = OP.document_sizes(_raw_pieces(spark, tables_dir), DOC_KEYS, max_bytes, "drop")
+    sizes = D.text_sizes(read_table(spark, tables_dir, "extracted_pages"), None).withColumn(
+        "parts", OP.part_count("n_bytes", max_bytes, "drop"))
     return _docs(spark, tables_dir).join(sizes, DOC_KEYS, "left").select(
         *DOC_KEYS,
         F.coalesce("n_bytes", F.lit(0).cast("bigint")).alias("n_bytes"),
@@ -253,24 +254,22 @@ def update_where(spark: SparkSession, tables_dir: str,
     return C.update_where(read_table(spark, tables_dir, "file_catalog"), condition, updates)
 
 
+def _stamped_catalog(spark, tables_dir, updates, run_date, set_chars) -> DataFrame:
+    return spark.read.parquet(RUN.run_catalog(
+        read_table(spark, tables_dir, "file_catalog"), updates, S.run_dir(spark, "catalog"),
+        DT.resolve_run_date(spark, run_date), set_chars))
+
+
 def update_catalog(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Catalog after a full-profile run into text files."""
-    return I.update_catalog_full(
-        read_table(spark, tables_dir, "file_catalog"),
-        read_table(spark, tables_dir, "extracted_pages"),
-        read_table(spark, tables_dir, "pdf_info"),
-        DT.resolve_run_date(spark, run_date),
-    )
+    """New catalog table for a full-profile run into text files; to be run once those are written."""
+    plan = I.plan_files(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
+    return _stamped_catalog(spark, tables_dir, plan.catalog_updates, run_date, True)
 
 
 def update_catalog_preview(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Catalog after a preview run."""
-    return I.update_catalog_preview(
-        read_table(spark, tables_dir, "file_catalog"),
-        read_table(spark, tables_dir, "extracted_pages"),
-        read_table(spark, tables_dir, "pdf_info"),
-        DT.resolve_run_date(spark, run_date),
-    )
+    """New catalog table for a preview run, path and date on both routes; to be run once its files are written."""
+    plan = I.plan_preview(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
+    return _stamped_catalog(spark, tables_dir, plan.catalog_updates, run_date, False)
 
 
 # ---------------------------------------------------------------- end-to-end
@@ -312,32 +311,28 @@ def reingest_replace_document(spark: SparkSession, tables_dir: str,
 
 
 def ingest_extracted_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One text per ready document, full profile."""
-    plan = I.plan_files(
-        read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info")
-    )
-    return plan.files
+    """One text file per ready document, full profile; the rejects and the stamped catalog are written after them."""
+    plan = I.plan_files(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
+    root = S.run_dir(spark, "files")
+    out = RUN.run_texts(plan.files, plan.rejects, root)
+    RUN.run_catalog(read_table(spark, tables_dir, "file_catalog"), plan.catalog_updates, root, RUN_DATE)
+    return spark.read.parquet(out["texts"])
 
 
 def ingest_extracted_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview-profile routes, names and texts."""
-    plan = I.plan_preview(
-        read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info")
-    )
-    return plan.documents
+    """Preview-profile routes, names and texts; text files, rejects and the stamped catalog are written too."""
+    plan = I.plan_preview(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
+    root = S.run_dir(spark, "preview")
+    out = RUN.run_texts(plan.documents, plan.rejects, root, "dest_name", "written")
+    RUN.run_catalog(read_table(spark, tables_dir, "file_catalog"), plan.catalog_updates, root, RUN_DATE, set_chars=False)
+    return spark.read.parquet(out["texts"]).drop("written")
 
 
 def ingest_extracted_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic profile on decoded text: every text file written and every PDF handed over for OCR."""
-    from docingest.sources import sinks
-
     plan = I.plan_basic(read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"))
-    root = S.run_dir(spark, "basic")
-    outputs = spark.read.parquet(sinks.write_table(plan.outputs, f"{root}/outputs"))
-    files = outputs.where((F.col("route") == "text") & sinks.fits_names("dest_name"))
-    sinks.write_text_files(files.select(F.col("dest_name").alias("path"), "text"), f"{root}/text")
-    sinks.write_table(plan.rejects, f"{root}/rejects")
-    return outputs
+    out = RUN.run_texts(plan.outputs, plan.rejects, S.run_dir(spark, "basic"), "dest_name", "route = 'text'")
+    return spark.read.parquet(out["texts"])
 
 
 def pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

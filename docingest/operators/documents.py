@@ -32,13 +32,14 @@ def _pdf_piece(profile: str):
     raise ValueError(f"unknown profile: {profile!r}")
 
 
-def document_pieces(pages: DataFrame, profile: str = "full", max_pages: int | None = None) -> DataFrame:
+def document_pieces(pages: DataFrame, profile: str = "full", max_pages: int | None = None,
+                    carry: list[str] | None = None) -> DataFrame:
     """Text pieces of supported documents, by type.
 
     PDF (``name`` of type ``pdf``): page rows, optionally limited to the first
     ``max_pages`` (empty pages counted), then non-empty pages transformed by
     the profile. DOCX: the body row (``page_number`` null), null read as ``''``.
-    Returns ``bucket, name, seq, piece``.
+    Returns ``bucket, name, seq, piece`` and the columns named in ``carry``.
 
     One filter and one projection, with no union, so rows stay in whatever
     partitioning by document they arrive in.
@@ -59,15 +60,16 @@ def document_pieces(pages: DataFrame, profile: str = "full", max_pages: int | No
         *DOC_KEYS,
         F.coalesce(page_no, F.lit(-1)).alias("seq"),
         F.when(is_page, _pdf_piece(profile)).otherwise(F.coalesce(text, F.lit(""))).alias("piece"),
+        *(carry or []),
     )
 
 
-def raw_pieces(pages: DataFrame) -> DataFrame:
+def raw_pieces(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Text pieces regardless of type, as the decoder delivered them.
 
     Non-empty page rows in page order, each plus ``\\n``, after any body row
     (``page_number`` null, null read as ``''``). Returns
-    ``bucket, name, seq, piece``.
+    ``bucket, name, seq, piece`` and the columns named in ``carry``.
 
     One filter and one projection, with no union, as in :func:`document_pieces`.
     """
@@ -79,15 +81,23 @@ def raw_pieces(pages: DataFrame) -> DataFrame:
         *DOC_KEYS,
         F.coalesce(page_no, F.lit(-1)).alias("seq"),
         F.when(is_body, F.coalesce(text, F.lit(""))).otherwise(T.end_lines(text)).alias("piece"),
+        *(carry or []),
     )
 
 
-def piece_sizes(pieces: DataFrame) -> DataFrame:
-    """Per document: ``n_chars`` (code points) and ``n_bytes`` (UTF-8) of its text."""
-    return pieces.groupBy(*DOC_KEYS).agg(
-        F.sum(T.char_count("piece")).alias("n_chars"),
-        F.sum(T.utf8_length("piece")).alias("n_bytes"),
-    )
+def text_sizes(extracted_pages: DataFrame, profile: str | None = "full") -> DataFrame:
+    """Per document: ``n_chars`` (code points) and ``n_bytes`` (UTF-8) of its text.
+
+    Pages are measured where they are read and no text is shuffled: repeated
+    deliveries, which count once, are told from other rows by a digest. Without
+    a profile the text is that of :func:`raw_pieces`.
+    """
+    rows = extracted_pages.select(*P.PAGE_KEYS, "page_text", F.sha2("page_text", 256).alias("digest"))
+    pieces = document_pieces(rows, profile, carry=["digest"]) if profile else raw_pieces(rows, ["digest"])
+    sized = pieces.select(
+        *DOC_KEYS, "seq", "digest", T.char_count("piece").alias("n_chars"), T.utf8_length("piece").alias("n_bytes"))
+    return sized.distinct().groupBy(*DOC_KEYS).agg(
+        F.sum("n_chars").alias("n_chars"), F.sum("n_bytes").alias("n_bytes"))
 
 
 def texts(pieces: DataFrame) -> DataFrame:

@@ -137,13 +137,11 @@ def concat_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def pages_of(pages: DataFrame, docs: DataFrame) -> DataFrame:
-    """The page rows of the documents in ``docs`` (one row per ``bucket, name``).
+def pages_of(extracted_pages: DataFrame, docs: DataFrame) -> DataFrame:
+    """Deduplicated page rows of the documents in ``docs``, partitioned by document.
 
-    An inner join on the document key rather than a semi join: the optimizer
-    would push a semi join below the deduplication of :func:`distinct_pages`,
-    giving every consumer its own copy of that shuffle. The inner join keeps
-    one shared, document-partitioned page set, whose exchange is then reused.
+    The documents are matched where the pages are read, so the text of other
+    documents is never shuffled.
     """
-    return pages.join(docs.select(*DOC_KEYS), DOC_KEYS)
-
+    rows = extracted_pages.join(docs.select(*DOC_KEYS), DOC_KEYS, "left_semi")
+    return distinct_pages(rows, ["page_text"])

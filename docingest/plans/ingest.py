@@ -7,15 +7,16 @@ DataFrames; the ``run_*`` functions in :mod:`docingest.plans.run` write them
 
 Plan shape (``full`` profile, into parts):
 
-1. page rows are deduplicated and hash-partitioned by document once;
-2. per-document facts (type, creator, route, key) come from that
-   partitioning without another shuffle of page text;
-3. per key, the winning document is chosen with a partial ``max`` over
+1. documents and their facts (type, creator, route, key) come from the key
+   columns of the pages, without reading text;
+2. per key, the winning document is chosen with a partial ``max`` over
    ``(source_modified, name, bucket)``, so a key shared by a large share of
    the documents costs one small row per task, not a skewed window;
-4. winners are joined to the reduced catalog (one row per key);
-5. only the winners' pages are cut into parts (see ``operators.parts``),
-   and the parts get their stored fields.
+3. winners are joined to the reduced catalog (one row per key) and to the
+   sizes of their text, measured at the scan; these small rows are
+   checkpointed once;
+4. only the winners' pages are shuffled, once, and cut into parts (see
+   ``operators.parts``), and the parts get their stored fields.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from docingest.operators import pages as P
 from docingest.operators import parts as OP
 from docingest.operators import routing as R
 from docingest.session import checkpoint_dir
+from docingest.sources import sinks
 
 DOC_KEYS = P.DOC_KEYS
 
@@ -42,24 +44,6 @@ DOC_KEYS = P.DOC_KEYS
 OUTCOMES = ("unsupported_type", "ocr", "missing_metadata", "superseded", "empty", "parts")
 
 
-def prepared_pages(extracted_pages: DataFrame, materialize: bool = False) -> DataFrame:
-    """Deduplicated page rows with the columns the plans use.
-
-    A plan reads its pages several times (document list, sizes, cuts, text
-    files, reports). With ``materialize`` (the plans' default) they are
-    deduplicated once and checkpointed to the session's shared checkpoint
-    folder: every consumer reads the checkpoint instead of repeating the scan
-    and the deduplicating shuffle, and the lineage back to the source is
-    cut, so a lost executor costs a re-read, not a recomputation. Without
-    it, consumers share the exchange where Spark can reuse it.
-    """
-    pages = P.distinct_pages(extracted_pages, ["page_text", "source_modified"])
-    if materialize:
-        checkpoint_dir(pages.sparkSession)
-        pages = pages.checkpoint(eager=True)
-    return pages
-
-
 def latest_per(docs: DataFrame, key: str, carry: list[str]) -> DataFrame:
     """Per ``key``, the document with the greatest ``(source_modified, name, bucket)``.
 
@@ -71,10 +55,9 @@ def latest_per(docs: DataFrame, key: str, carry: list[str]) -> DataFrame:
     return best.select(key, *[F.col("_w." + c).alias(c) for c in order + extra])
 
 
-def classified_documents(pages: DataFrame, pdf_info: DataFrame, profile: str = "full") -> DataFrame:
+def classified_documents(extracted_pages: DataFrame, pdf_info: DataFrame, profile: str = "full") -> DataFrame:
     """Every document with ``file_type``, ``creator``, ``route``, ``file_id`` and ``stem``."""
-    docs = P.documents(pages)
-    d = R.with_creator(docs, pdf_info)
+    d = R.with_creator(P.documents(extracted_pages), pdf_info)
     return d.withColumns(
         {
             "route": R.route("name", "creator", profile),
@@ -100,26 +83,29 @@ class PartsPlan:
 def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFrame,
                max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop",
                materialize: bool = True) -> PartsPlan:
-    """Full profile into parts: the flagship ingestion of decoded text."""
-    pages = prepared_pages(extracted_pages, materialize)
-    docs = classified_documents(pages, pdf_info, "full")
+    """Full profile into parts: the flagship ingestion of decoded text.
+
+    With ``materialize`` the counted documents (one small row each), which the
+    cut and every report read, are checkpointed once in the shared folder.
+    """
+    docs = classified_documents(extracted_pages, pdf_info, "full")
     ready = docs.where(F.col("route") == "extract")
     winners = latest_per(ready, "file_id", ["stem"])
     meta = C.distinct_metadata(catalog).select(
         F.col("FileID").alias("file_id"), "CaseID", "DocumentTypeID"
     )
     heads = winners.join(meta, "file_id")
-    if materialize:
-        # One small row per counted document, read by the cut and by every report.
-        heads = heads.checkpoint(eager=True)
-    pieces = D.document_pieces(P.pages_of(pages, heads), "full")
-    sizes = OP.document_sizes(pieces, DOC_KEYS, max_bytes, boundary)
+    sizes = D.text_sizes(extracted_pages, "full").withColumn("parts", OP.part_count("n_bytes", max_bytes, boundary))
     counted = heads.join(sizes, DOC_KEYS, "left").select(
         *DOC_KEYS, "file_id", "stem", "source_modified", "CaseID", "DocumentTypeID",
         F.coalesce("n_chars", F.lit(0).cast("bigint")).alias("n_chars"),
         F.coalesce("n_bytes", F.lit(0).cast("bigint")).alias("n_bytes"),
         F.coalesce("parts", F.lit(0)).alias("parts"),
     )
+    if materialize:
+        checkpoint_dir(counted.sparkSession)
+        counted = counted.checkpoint(eager=True)
+    pieces = D.document_pieces(P.pages_of(extracted_pages, counted.where("parts > 0")), "full")
     parts = OP.part_records(OP.cut_parts(pieces, DOC_KEYS, max_bytes, boundary), counted)
 
     catalogued = C.catalog_keys(catalog).withColumn("_catalogued", F.lit(True))
@@ -162,59 +148,58 @@ class FilesPlan:
     catalog_updates: DataFrame  # file_id, Path, CharsCount
 
 
-def plan_files(extracted_pages: DataFrame, pdf_info: DataFrame, materialize: bool = True) -> FilesPlan:
-    """Full profile into one text file per ready document; no catalog lookup."""
-    pages = prepared_pages(extracted_pages, materialize)
-    docs = classified_documents(pages, pdf_info, "full")
+def plan_files(extracted_pages: DataFrame, pdf_info: DataFrame) -> FilesPlan:
+    """Full profile into one text file per ready document; no catalog lookup.
+
+    Documents are chosen per output name and per key from their names and
+    times; only the text of those to write is shuffled. The catalog needs
+    lengths alone, which are measured at the scan.
+    """
+    docs = classified_documents(extracted_pages, pdf_info, "full")
     ready = docs.where(F.col("route") == "extract").withColumn(
         "path", N.output_name("name", "full")
     )
-    # Choose per output name and per key on document rows first; text is then
-    # assembled only for the chosen documents and never shuffled to choose.
-    by_path = latest_per(ready, "path", ["file_id"])
+    by_path = latest_per(ready, "path", [])
     by_key = latest_per(ready, "file_id", [])
-    chosen = by_path.select(*DOC_KEYS).unionByName(by_key.select(*DOC_KEYS)).distinct()
-    text = D.texts(D.document_pieces(P.pages_of(pages, chosen), "full"))
-    whole = F.coalesce("text", F.lit(""))
-    written = by_path.join(text, DOC_KEYS, "left").withColumn("text", whole)
+    text = D.texts(D.document_pieces(P.pages_of(extracted_pages, by_path), "full"))
+    written = by_path.join(text, DOC_KEYS, "left").withColumn("text", F.coalesce("text", F.lit("")))
     files = written.select(
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
-    updates = by_key.join(text, DOC_KEYS, "left").select(
-        "file_id", N.output_name("name", "full").alias("Path"), T.char_count(whole).alias("CharsCount")
+    updates = by_key.join(D.text_sizes(extracted_pages, "full"), DOC_KEYS, "left").select(
+        "file_id", N.output_name("name", "full").alias("Path"),
+        F.coalesce("n_chars", F.lit(0).cast("bigint")).alias("CharsCount"),
     )
-    kept = by_path.select(*DOC_KEYS, F.lit(True).alias("_written"))
+    kept = by_path.select(*DOC_KEYS, sinks.fits_names("path").alias("_fits"))
     reason = (
         F.when(~N.is_supported("name"), "unsupported_type")
         .when(F.col("route") == "ocr", "ocr")
-        .otherwise("superseded")
+        .when(F.col("_fits").isNull(), "superseded")
+        .otherwise("name_too_long")
     )
-    rejects = docs.join(kept, DOC_KEYS, "left").where(F.col("_written").isNull()).select(
+    rejects = docs.join(kept, DOC_KEYS, "left").where(~F.coalesce("_fits", F.lit(False))).select(
         *DOC_KEYS, reason.alias("reason")
     )
     return FilesPlan(files, rejects, updates)
 
 
-def update_catalog_full(catalog: DataFrame, extracted_pages: DataFrame, pdf_info: DataFrame,
-                        run_date: _dt.date) -> DataFrame:
-    """The catalog after a full-profile run into text files."""
-    plan = plan_files(extracted_pages, pdf_info)
-    return C.apply_updates(catalog, plan.catalog_updates, run_date, set_chars=True)
-
-
 @dataclass
 class PreviewPlan:
     """DataFrames of one preview-profile run."""
 
-    documents: DataFrame        # bucket, name, route, dest_name, text, catalog_key
+    documents: DataFrame        # bucket, name, route, dest_name, text, catalog_key, written
+    rejects: DataFrame          # bucket, name, reason
     catalog_updates: DataFrame  # file_id, Path
 
 
-def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int = 10,
-                 materialize: bool = True) -> PreviewPlan:
-    """Preview profile: first pages, words kept, OCR by lower-case marker, base names."""
-    pages = prepared_pages(extracted_pages, materialize)
-    docs = R.with_creator(P.documents(pages), pdf_info).where(N.is_supported("name"))
+def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int = 10) -> PreviewPlan:
+    """Preview profile: first pages, words kept, OCR by lower-case marker, base names.
+
+    ``written`` marks, among documents that share an output name, the one
+    whose text becomes the file: the greatest ``(source_modified, name, bucket)``.
+    """
+    found = R.with_creator(P.documents(extracted_pages), pdf_info)
+    docs = found.where(N.is_supported("name"))
     ocr = R.needs_ocr("file_type", "creator", "preview")
     docs = docs.withColumns(
         {
@@ -227,28 +212,23 @@ def plan_preview(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int
             N.output_name("name", "preview", ".txt")
         ),
     )
-    text_docs = docs.where(F.col("route") == "text").select(*DOC_KEYS)
+    text_docs = docs.where(F.col("route") == "text")
     text = D.texts(
-        D.document_pieces(P.pages_of(pages, text_docs), "preview", max_pages)
+        D.document_pieces(P.pages_of(extracted_pages, text_docs), "preview", max_pages)
     )
-    out = docs.join(text, DOC_KEYS, "left").select(
+    winners = latest_per(text_docs, "dest_name", []).select(*DOC_KEYS, F.lit(True).alias("_wins"))
+    out = docs.join(text, DOC_KEYS, "left").join(winners, DOC_KEYS, "left").select(
         *DOC_KEYS,
         "route",
         "dest_name",
         F.when(F.col("route") == "text", F.coalesce("text", F.lit(""))).alias("text"),
         "catalog_key",
-        "source_modified",
+        F.col("_wins").isNotNull().alias("written"),
     )
-    latest = latest_per(out.withColumnRenamed("catalog_key", "file_id"), "file_id", ["dest_name"])
+    latest = latest_per(docs.withColumnRenamed("catalog_key", "file_id"), "file_id", ["dest_name"])
     updates = latest.select("file_id", F.col("dest_name").alias("Path"))
-    return PreviewPlan(out.drop("source_modified"), updates)
-
-
-def update_catalog_preview(catalog: DataFrame, extracted_pages: DataFrame, pdf_info: DataFrame,
-                           run_date: _dt.date) -> DataFrame:
-    """The catalog after a preview run: path and date on both routes."""
-    plan = plan_preview(extracted_pages, pdf_info)
-    return C.apply_updates(catalog, plan.catalog_updates, run_date, set_chars=False)
+    rejects = found.where(~N.is_supported("name")).select(*DOC_KEYS, F.lit("unsupported_type").alias("reason"))
+    return PreviewPlan(out, rejects, updates)
 
 
 @dataclass
@@ -274,8 +254,7 @@ def plan_basic(extracted_pages: DataFrame, pdf_info: DataFrame, max_pages: int =
     )
     chosen = routed.groupBy("route", "dest_name").agg(F.max(F.struct("source_modified", "name", "bucket")).alias("w")).select(
         "route", "dest_name", "w.bucket", "w.name")
-    pages = extracted_pages.join(chosen.where("route = 'text'").select(*DOC_KEYS), DOC_KEYS, "left_semi")
-    text = D.texts(D.document_pieces(P.distinct_pages(pages, ["page_text"]), "basic", max_pages))
+    text = D.texts(D.document_pieces(P.pages_of(extracted_pages, chosen.where("route = 'text'")), "basic", max_pages))
     outputs = chosen.join(text, DOC_KEYS, "left").select(
         "route", "dest_name", *DOC_KEYS, F.when(F.col("route") == "text", F.coalesce("text", F.lit(""))).alias("text"))
     rejects = docs.where(~named).select(*DOC_KEYS, F.lit("unsupported_type").alias("reason"))
@@ -288,10 +267,9 @@ def docx_text_files(extracted_pages: DataFrame) -> DataFrame:
     Several documents with one path: the greatest
     ``(source_modified, name, bucket)`` is written.
     """
-    pages = prepared_pages(extracted_pages).where(N.file_type("name") == "docx")
-    docs = P.documents(pages).withColumn("path", N.output_name("name", "full"))
-    chosen = latest_per(docs, "path", [])
-    text = D.texts(D.document_pieces(P.pages_of(pages, chosen), "full"))
+    docs = P.documents(extracted_pages.where(N.file_type("name") == "docx"))
+    chosen = latest_per(docs.withColumn("path", N.output_name("name", "full")), "path", [])
+    text = D.texts(D.document_pieces(P.pages_of(extracted_pages, chosen), "full"))
     return chosen.join(text, DOC_KEYS, "left").select(
         "path", F.coalesce("text", F.lit("")).alias("text")
     )

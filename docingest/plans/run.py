@@ -52,8 +52,7 @@ def run_parts(plan, stored: DataFrame, catalog: DataFrame, out_dir: str, run_dat
         rejects = plan.outcomes.where(~F.col("outcome").isin("parts", "file", "empty")).select(
             "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error")
     out["rejects"] = sinks.write_table(rejects, _table(out_dir, "rejects"))
-    updated = C.apply_updates(catalog, plan.catalog_updates, run_date, set_chars=True)
-    out["file_catalog"] = sinks.write_table(updated, _table(out_dir, "file_catalog"))
+    out["file_catalog"] = run_catalog(catalog, plan.catalog_updates, out_dir, run_date)
     return out
 
 
@@ -74,6 +73,24 @@ def run_files(plan, catalog: DataFrame | None, text_root: str, out_dir: str,
         sinks.write_files(handovers.select("path", "content"), ocr_root)
         out["ocr"] = ocr_root
     if catalog is not None:
-        updated = C.apply_updates(catalog, plan.catalog_updates, run_date, set_chars=set_chars)
-        out["file_catalog"] = sinks.write_table(updated, _table(out_dir, "file_catalog"))
+        out["file_catalog"] = run_catalog(catalog, plan.catalog_updates, out_dir, run_date, set_chars)
     return out
+
+
+def run_texts(texts: DataFrame, rejects: DataFrame, out_dir: str, path_col: str = "path", is_file: str = "true") -> dict[str, str]:
+    """Write a run over decoded text: its rows as a table, then from it the text files, then the rejects.
+
+    ``is_file`` is the condition under which a row's ``text`` becomes the file named by ``path_col``. Names that no
+    file system stores stay in the table alone.
+    """
+    out = {"texts": sinks.write_table(texts, _table(out_dir, "texts")), "text": _table(out_dir, "text")}
+    written = texts.sparkSession.read.parquet(out["texts"])
+    files = written.where(F.expr(is_file) & sinks.fits_names(path_col))
+    sinks.write_text_files(files.select(F.col(path_col).alias("path"), "text"), out["text"])
+    out["rejects"] = sinks.write_table(rejects, _table(out_dir, "rejects"))
+    return out
+
+
+def run_catalog(catalog: DataFrame, updates: DataFrame, out_dir: str, run_date: _dt.date, set_chars: bool = True) -> str:
+    """Write the catalog with a run's updates to a new location, after the run's outputs."""
+    return sinks.write_table(C.apply_updates(catalog, updates, run_date, set_chars=set_chars), _table(out_dir, "file_catalog"))

@@ -98,8 +98,8 @@ class ExtractedStream:
         self.source = source or table_path(tables_dir, self.SOURCE_TABLE)
         self.max_files_per_trigger = max_files_per_trigger
         self.key_buckets = key_buckets
-        # Checkpoint each batch's page set and counted documents once (see
-        # plans.ingest.prepared_pages); the parts and the catalog updates of a
+        # Checkpoint each batch's counted documents once (see
+        # plans.ingest.plan_parts); the parts and the catalog updates of a
         # batch then do not each recompute them.
         self.materialize = materialize
 

@@ -63,6 +63,39 @@ def test_basic_job_writes_text_files(spark):
     assert written == {r["dest_name"]: r["text"] for r in rows.where("route = 'text'").collect()}
 
 
+def _files(root):
+    return {os.path.relpath(os.path.join(folder, f), root) for folder, _, names in os.walk(root)
+            for f in names if not f.endswith(".crc")}
+
+
+def test_file_jobs_write_texts_rejects_and_catalog(spark):
+    tables = table_dirs()[0]
+    for job, path, files in [(jobs.ingest_extracted_to_files, "path", "true"),
+                             (jobs.ingest_extracted_preview, "dest_name", "route = 'text'")]:
+        rows = job(spark, tables)
+        root = rows.inputFiles()[0].rsplit("/", 2)[0].removeprefix("file://")
+        wanted = {r[0]: r[1] for r in rows.where(files).select(path, "text").collect()}
+        assert _files(f"{root}/text") == set(wanted)
+        for name in list(wanted)[:20]:
+            with open(f"{root}/text/{name}", "rb") as f:
+                assert f.read().decode() in {r["text"] for r in rows.where(F.col(path) == name).collect()}
+        assert spark.read.parquet(f"{root}/rejects").where("reason = 'unsupported_type'").count()
+        assert spark.read.parquet(f"{root}/file_catalog").where(F.col("POCCreateDate") == DAY).count()
+        # The catalog is the last table written.
+        assert os.path.getmtime(f"{root}/file_catalog/_SUCCESS") >= os.path.getmtime(f"{root}/rejects/_SUCCESS")
+
+
+def test_catalog_updates_and_reports_shuffle_no_text(spark):
+    tables = table_dirs()[0]
+    pages, info = read_table(spark, tables, "extracted_pages"), read_table(spark, tables, "pdf_info")
+    plans = [I.plan_files(pages, info), I.plan_preview(pages, info)]
+    for updates in [p.catalog_updates for p in plans] + [
+            I.run_report(I.plan_parts(pages, info, read_table(spark, tables, "file_catalog"), materialize=False))]:
+        plan = updates._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line or "Aggregate" in line]
+        assert joins and not [line for line in joins if "page_text" in line]
+
+
 def test_parts_run_replacing_documents_keeps_no_stale_parts(spark, tmp_path):
     tables = table_dirs()[0]
     plan = I.plan_parts(read_table(spark, tables, "extracted_pages"), read_table(spark, tables, "pdf_info"),
