@@ -34,3 +34,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(seen[3]) == set(seen[2]) - {105}
     out = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert set(out.doc_id) == set(seen[3]) and out.groupby("sequence_id").length.sum().max() <= 1024
+
+
+def test_texts_stay_when_no_language_can_be_learned(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    texts = {1: "some words", 2: "да", 3: "12 %%", 4: None, 5: "", 6: "a book " * 3000}
+    unlabelled = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in texts.items()], schema)
+    books = spark.createDataFrame([(i, "a book " * 3000, "en", "s", 21000) for i in range(3)], schema)
+    stage = corpus_pipeline.known_language
+    assert {r.doc_id: r.text for r in stage(spark, unlabelled, str(tmp_path)).collect()} == {i: texts[i] for i in (1, 2, 6)}
+    assert {r.doc_id for r in stage(spark, books, str(tmp_path)).collect()} == {0, 1, 2}
