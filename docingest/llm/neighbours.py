@@ -141,8 +141,10 @@ def _among_neighbours(batches):
                 best = np.argpartition(-sims, k - 1, axis=2)[:, :, :k]
                 a, b = np.broadcast_to(ids[rows][:, :, None], best.shape), ids[rows][np.arange(len(rows))[:, None, None], best]
                 sim = np.take_along_axis(sims, best, 2)
-                once = (a < b) | ~np.isin(a, b)
-                yield _edges(a[once], b[once], sim[once])
+                # A pair that both sides chose is written once, by its smaller id; one that a single side chose always.
+                chosen_back = (b[np.arange(len(rows))[:, None, None], best] == a[..., None]).any(axis=3)
+                once = (a < b) | ~chosen_back
+                yield _edges(np.minimum(a, b)[once], np.maximum(a, b)[once], sim[once])
 
 
 def _descend(graph: DataFrame, points: DataFrame, link: float) -> DataFrame:

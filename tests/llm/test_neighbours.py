@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from docingest.llm import neighbours
 
@@ -42,3 +43,14 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert [got[i].component_id for i in ids] == label.tolist()
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert neighbours.near_vectors(df.limit(0)).count() == 0
+
+
+def test_pairs_chosen_by_one_side_are_kept():
+    angles = {1: 0.0, 2: 0.01, 3: 0.02, 4: 0.03, 9: 0.3}  # 1 to 4 prefer each other to 9, which 8 chooses elsewhere
+    lists = [(100, i) for i in angles] + [(200, 8), (200, 9)]
+    vec = [[float(np.cos(angles.get(i, 0.31))), float(np.sin(angles.get(i, 0.31)))] for _, i in lists]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([a for a, _ in lists]), pa.array([b for _, b in lists]), pa.array(vec, pa.list_(pa.float32()))], names=["a", "b", "vec"])
+    pairs = [(r["a"], r["b"]) for out in neighbours._among_neighbours([batch]) for r in out.to_pylist()]
+    assert {(2, 9), (3, 9), (4, 9), (8, 9)} <= set(pairs)
+    assert len(pairs) == len(set(pairs)) and all(a < b for a, b in pairs)
