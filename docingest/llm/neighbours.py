@@ -154,26 +154,35 @@ def _descend(graph: DataFrame, points: DataFrame, link: float) -> DataFrame:
 
 
 def _audit(points: DataFrame, groups: DataFrame, link: float, sample: int) -> float:
-    """The share of the true links of ``sample`` vectors, found by comparing them with all, that ``groups`` connects."""
-    asked = [(r["id"], r["space"], r["vec"]) for r in points.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
+    """The share of its true links that ``groups`` connects, on average over the sampled vectors that have any.
+
+    ``sample`` vectors are compared with all. Each counts the same, so a large group does not outweigh many small ones.
+    """
+    asked = points.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
+    ids = np.array([r["id"] for r in asked], np.int64)
+    of = {r["id"]: r["component"] for r in groups.where(F.col("id").isin(ids.tolist())).collect()}
+    component, space = np.array([of.get(i, i) for i in ids.tolist()], np.int64), np.array([r["space"] for r in asked], np.int64)
+    vectors = {size: (own, np.array([asked[i]["vec"] for i in own], np.float32)) for size in {len(r["vec"]) for r in asked}
+               if (own := [i for i, r in enumerate(asked) if len(r["vec"]) == size])}
 
     def run(batches):
+        links, joined = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
-            ids, spaces, sizes = batch.column("id").to_numpy(), batch.column("space").to_numpy(), pc.list_value_length(batch.column("vec")).to_numpy()
-            for size in np.unique(sizes):
-                own = np.flatnonzero(sizes == size)
-                ours = [q for q in asked if len(q[2]) == size]
-                if ours:
-                    sims = _matrix(batch.column("vec").take(pa.array(own))) @ np.array([q[2] for q in ours], np.float32).T
-                    i, j = np.nonzero((sims >= link) & (spaces[own][:, None] == np.array([q[1] for q in ours])))
-                    yield _edges(np.array([q[0] for q in ours])[j], ids[own[i]], sims[i, j])
-
-    true = on_workers(points).mapInArrow(run, EDGE).where("a <> b")
-    group = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
-    found = true.join(group("a"), "a", "left").join(group("b"), "b", "left")
-    same = F.coalesce("of_a", "a") == F.coalesce("of_b", "b")
-    got = found.agg(F.count("*").alias("all"), F.count_if(same).alias("same")).first()
-    return got["same"] / got["all"] if got["all"] else 1.0
+            for rows in _by_size(batch.column("vec")):
+                part = batch.take(pa.array(rows))
+                x = _matrix(part.column("vec"))
+                if x.shape[1] in vectors:
+                    own, ours = vectors[x.shape[1]]
+                    other, place, at = (part.column(c).to_numpy()[:, None] for c in ("id", "space", "component"))
+                    near = (x @ ours.T >= link) & (place == space[own]) & (other != ids[own])
+                    links[own] += near.sum(axis=0)
+                    joined[own] += (near & (at == component[own])).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(joined)], names=["id", "links", "joined"])
+
+    placed = points.join(groups, "id", "left").select("id", "space", "vec", F.coalesce("component", "id").alias("component"))
+    counted = on_workers(placed).mapInArrow(run, "id bigint, links bigint, joined bigint").groupBy("id").agg(F.sum("links").alias("links"), F.sum("joined").alias("joined"))
+    share = counted.where("links > 0").agg(F.avg(F.col("joined") / F.col("links"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def _exact(threshold: float):
@@ -202,12 +211,13 @@ def _exact(threshold: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.995, rounds: int = 2, sample: int = 400, tries: int = 5) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.995, rounds: int = 2, sample: int = 400, tries: int = 50) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every vector of ``vec_id, embedding, label``.
 
     Vectors link if their labels are equal and their cosine is ``threshold`` or more. Null, zero and non-finite vectors, and those
     without a label, link with nothing. Equal vectors are compared once and counted in full. ``kept`` marks the smallest id
-    of each connected group. The search stops when an audit of ``sample`` vectors connects a share of ``recall`` of their links.
+    of each connected group. Projections are added until ``sample`` vectors have a share of ``recall`` of their links on average;
+    if ``tries`` sets of them do not suffice, an error is raised.
     """
     v = F.col("embedding")
     largest = F.array_max(F.transform(v, lambda x: F.abs(x.cast("double"))))
@@ -226,8 +236,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
         for _ in range(rounds):
             graph = _descend(graph, compared, link)
         groups = components(graph.where(F.col("sim") >= link).select("a", "b"))
-        if _audit(compared, groups, link, sample) >= recall:
+        reached = _audit(compared, groups, link, sample)
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"{tries} sets of projections connect {reached:.4f} of the links of a sampled vector, not {recall}")
     # Each connected group is compared in blocks; every pair of blocks meets once.
     members = groups.union(groups.select("component", "component").distinct())
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from docingest.llm import neighbours
 
@@ -54,3 +55,18 @@ def test_pairs_chosen_by_one_side_are_kept():
     pairs = [(r["a"], r["b"]) for out in neighbours._among_neighbours([batch]) for r in out.to_pylist()]
     assert {(2, 9), (3, 9), (4, 9), (8, 9)} <= set(pairs)
     assert len(pairs) == len(set(pairs)) and all(a < b for a, b in pairs)
+
+
+def test_audit_counts_every_vector_the_same(spark):
+    large = [(i, 1, [1.0, i * 1e-4, 0.0]) for i in range(60)]
+    pairs = [(100 + i, 2 + i // 2, [0.0, 0.0, 1.0]) for i in range(20)]
+    points = spark.createDataFrame(large + pairs, "id bigint, space bigint, vec array<float>")
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 60)], "id bigint, component bigint")
+    assert neighbours._audit(points, groups, 0.93, 400) == pytest.approx(60 / 80)
+
+
+def test_a_result_below_the_target_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_audit", lambda *_: 0.9)
+    df = spark.createDataFrame([(i, [1.0, float(i)], 1) for i in range(5)], "vec_id bigint, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="0.9000"):
+        neighbours.near_vectors(df, tries=1)
