@@ -1,8 +1,9 @@
 """Near-duplicate vectors by NN-descent: a graph of near neighbours, refined through neighbours of neighbours.
 
 The first graph comes from a few random projections: vectors with similar signs stand side by side. Each round then
-compares the neighbours of every vector with each other and keeps the nearest ones found. A list that is full of links
-is saturated and may grow. An audit compares a sample of vectors with all others and asks for more projections and rounds
+compares the neighbours of every vector with each other and keeps the nearest ones found. Every link found on the way
+connects its two vectors for good, whether or not a list has room for it; and links take no places from other neighbours,
+so that a vector in a dense group still sees what lies around the group. An audit compares a sample of vectors with all others and asks for more projections and rounds
 until the graph connects enough of their true links. What the graph connects is at last compared exactly, block by block,
 so that links are counted in full however long a list would have to be.
 """
@@ -19,8 +20,8 @@ from docingest.llm.common import checkpointed, on_workers
 from docingest.llm.components import components
 from docingest.llm.simhash import gray_rank, merge
 
-NEAR = 8  # neighbours kept per vector
-GROWN = 32  # kept while all of them are links
+NEAR = 8  # neighbours kept per vector that are no links
+GROWN = 32  # links kept per vector to search on from
 TABLES = 12
 BITS = 24
 WINDOW = 12
@@ -50,6 +51,16 @@ def _edges(a, b, sim) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sim.astype(np.float32))], names=["a", "b", "sim"])
 
 
+def _connections(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    """What the links between ``ids[i]`` and ``ids[j]`` connect: each member with its group's smallest id, without a similarity."""
+    members, place = np.unique(ids, return_inverse=True)
+    root = np.arange(len(members))
+    merge(root, place[i], place[j])
+    linked = root != np.arange(len(root))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(members[linked]), pa.array(members[root[linked]]), pa.nulls(int(linked.sum()), pa.float32())], names=["a", "b", "sim"])
+
+
 def _units(x: np.ndarray) -> np.ndarray:
     """Rows of length one; scaled first, so that no square overflows or vanishes."""
     x = x / np.abs(x).max(axis=1, keepdims=True)
@@ -81,76 +92,88 @@ def _codes(seed: int):
     return run
 
 
-def _side_by_side(batches):
-    """Neighbours in the order of their codes, the nearest few of each vector."""
-    table = _whole(batches)
-    if table is None:
-        return
-    for own in _by_size(table.column("vec")):
-        part = table.take(pa.array(own))
-        key, code = part.column("key").to_numpy(), gray_rank(part.column("code").to_numpy().astype(np.uint64))
-        order = np.lexsort((code, key))
-        x, ids, key = _matrix(part.column("vec"))[order], part.column("id").to_numpy()[order], key[order]
-        n = len(ids)
-        sims = np.full((n, 2 * WINDOW), -2, np.float32)
-        for step in range(1, min(WINDOW, n - 1) + 1):
-            sim = np.where(key[step:] == key[:-step], np.einsum("ij,ij->i", x[step:], x[:-step]), -2)
-            sims[step:, step - 1] = sim
-            sims[:-step, WINDOW + step - 1] = sim
-        best = np.argpartition(-sims, 2, axis=1)[:, :3]
-        row = np.repeat(np.arange(n), 3)
-        sim, shift = sims[row, best.ravel()], best.ravel()
-        other = row + np.where(shift < WINDOW, -(shift + 1), shift - WINDOW + 1)
-        keep = sim > -2
-        yield _edges(ids[row[keep]], ids[other[keep]], sim[keep])
-
-
-def _first_graph(points: DataFrame, seed: int, n: int) -> DataFrame:
+def _side_by_side(link: float):
+    def run(batches):
+        """Neighbours in the order of their codes, the nearest few of each vector, and what all links among them connect."""
+        table = _whole(batches)
+        if table is None:
+            return
+        for own in _by_size(table.column("vec")):
+            part = table.take(pa.array(own))
+            key, code = part.column("key").to_numpy(), gray_rank(part.column("code").to_numpy().astype(np.uint64))
+            order = np.lexsort((code, key))
+            yield from _beside(part.column("id").to_numpy()[order], key[order], _matrix(part.column("vec"))[order], link)
+    return run
+
+
+def _beside(ids: np.ndarray, key: np.ndarray, x: np.ndarray, link: float):
+    n = len(ids)
+    sims = np.full((n, 2 * WINDOW), -2, np.float32)
+    for step in range(1, min(WINDOW, n - 1) + 1):
+        sim = np.where(key[step:] == key[:-step], np.einsum("ij,ij->i", x[step:], x[:-step]), -2)
+        sims[step:, step - 1] = sim
+        sims[:-step, WINDOW + step - 1] = sim
+    i, step = np.nonzero(sims[:, :WINDOW] >= link)
+    yield _connections(ids, i, i - step - 1)
+    best = np.argpartition(-sims, 2, axis=1)[:, :3]
+    row = np.repeat(np.arange(n), 3)
+    sim, shift = sims[row, best.ravel()], best.ravel()
+    other = row + np.where(shift < WINDOW, -(shift + 1), shift - WINDOW + 1)
+    keep = sim > -2
+    yield _edges(ids[row[keep]], ids[other[keep]], sim[keep])
+
+
+def _first_graph(points: DataFrame, seed: int, n: int, link: float) -> DataFrame:
     prefix = min(max(int(np.log2(max(n, 1) / 500)), 0), BITS)
     coded = on_workers(points).mapInArrow(_codes(seed), "id bigint, space bigint, vec array<float>, codes array<bigint>")
     rows = coded.select("id", "space", "vec", F.posexplode("codes").alias("table", "code"))
     key = F.xxhash64("space", "table", F.shiftright("code", BITS - prefix))
-    return rows.select(key.alias("key"), "id", "code", "vec").repartition("key").mapInArrow(_side_by_side, EDGE)
+    return checkpointed(rows.select(key.alias("key"), "id", "code", "vec").repartition("key").mapInArrow(_side_by_side(link), EDGE))
 
 
 def _nearest(edges: DataFrame, link: float) -> DataFrame:
-    """The nearest neighbours of each vector; a list stays open beyond ``NEAR`` while it holds links only."""
+    """The nearest neighbours of each vector; links and others have places of their own."""
     both = F.explode(F.array(F.struct("a", "b", "sim"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "sim"))).alias("e")
-    unique = edges.select(both).select("e.*").where("a <> b").groupBy("a", "b").agg(F.max("sim").alias("sim"))
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("sim"), "b"))
-    return unique.withColumn("place", place).where((F.col("place") <= NEAR) | (F.col("place") <= GROWN) & (F.col("sim") >= link)).drop("place")
-
-
-def _among_neighbours(batches):
-    """Compare the neighbours of each vector with each other; the nearest three of each are news."""
-    table = _whole(batches)
-    if table is None:
-        return
-    for own in _by_size(table.column("vec")):
-        part = table.take(pa.array(own)).sort_by("a")
-        at, ids, x = part.column("a").to_numpy(), part.column("b").to_numpy(), _matrix(part.column("vec"))
-        start = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        size = np.diff(np.append(start, len(at)))
-        for width in np.unique(size[size > 1]):
-            some = start[size == width]
-            for begin in np.array_split(some, len(some) * width // 50_000 + 1):
-                rows = begin[:, None] + np.arange(width)
-                sims = np.einsum("cmd,cnd->cmn", x[rows], x[rows])
-                sims[:, np.arange(width), np.arange(width)] = -2
-                k = min(3, width - 1)
-                best = np.argpartition(-sims, k - 1, axis=2)[:, :, :k]
-                a, b = np.broadcast_to(ids[rows][:, :, None], best.shape), ids[rows][np.arange(len(rows))[:, None, None], best]
-                sim = np.take_along_axis(sims, best, 2)
-                # A pair that both sides chose is written once, by its smaller id; one that a single side chose always.
-                chosen_back = (b[np.arange(len(rows))[:, None, None], best] == a[..., None]).any(axis=3)
-                once = (a < b) | ~chosen_back
-                yield _edges(np.minimum(a, b)[once], np.maximum(a, b)[once], sim[once])
+    unique = edges.where("sim is not null").select(both).select("e.*").where("a <> b").groupBy("a", "b").agg(F.max("sim").alias("sim"))
+    linked = F.col("sim") >= link
+    place = F.row_number().over(Window.partitionBy("a", linked).orderBy(F.desc("sim"), "b"))
+    return checkpointed(unique.withColumn("place", place).where(F.col("place") <= F.when(linked, GROWN).otherwise(NEAR)).drop("place"))
+
+
+def _among_neighbours(link: float):
+    def run(batches):
+        """Compare the neighbours of each vector with each other; the nearest three of each are news, and so is what all links among them connect."""
+        table = _whole(batches)
+        if table is None:
+            return
+        for own in _by_size(table.column("vec")):
+            part = table.take(pa.array(own)).sort_by("a")
+            at, ids, x = part.column("a").to_numpy(), part.column("b").to_numpy(), _matrix(part.column("vec"))
+            start = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            size = np.diff(np.append(start, len(at)))
+            for width in np.unique(size[size > 1]):
+                some = start[size == width]
+                for begin in np.array_split(some, len(some) * width // 50_000 + 1):
+                    rows = begin[:, None] + np.arange(width)
+                    sims = np.einsum("cmd,cnd->cmn", x[rows], x[rows])
+                    sims[:, np.arange(width), np.arange(width)] = -2
+                    c, i, j = np.nonzero(np.triu(sims >= link))
+                    yield _connections(ids[rows].ravel(), c * width + i, c * width + j)
+                    k = min(3, width - 1)
+                    best = np.argpartition(-sims, k - 1, axis=2)[:, :, :k]
+                    a, b = np.broadcast_to(ids[rows][:, :, None], best.shape), ids[rows][np.arange(len(rows))[:, None, None], best]
+                    sim = np.take_along_axis(sims, best, 2)
+                    # A pair that both sides chose is written once, by its smaller id; one that a single side chose always.
+                    chosen_back = (b[np.arange(len(rows))[:, None, None], best] == a[..., None]).any(axis=3)
+                    once = (a < b) | ~chosen_back
+                    yield _edges(np.minimum(a, b)[once], np.maximum(a, b)[once], sim[once])
+    return run
 
 
 def _descend(graph: DataFrame, points: DataFrame, link: float) -> DataFrame:
     lists = graph.select("a", "b").union(graph.select("a", F.col("a").alias("b")).distinct())
-    news = lists.join(points.select(F.col("id").alias("b"), "vec"), "b").select("a", "b", "vec").repartition("a").mapInArrow(_among_neighbours, EDGE)
-    return checkpointed(_nearest(graph.unionByName(news), link))
+    listed = lists.join(points.select(F.col("id").alias("b"), "vec"), "b").select("a", "b", "vec").repartition("a")
+    return checkpointed(listed.mapInArrow(_among_neighbours(link), EDGE))
 
 
 def _audit(points: DataFrame, groups: DataFrame, link: float, sample: int) -> float:
@@ -229,13 +252,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
         classes.select("id", "n", F.xxhash64("label").alias("space")), "id").dropDuplicates(["id"])
     points = checkpointed(on_workers(own).mapInArrow(_scaled, "id bigint, space bigint, n bigint, embedding array<double>, vec array<float>"))
     compared, n, link = points.select("id", "space", "vec"), points.count(), threshold - 1e-3
-    graph = None
+    graph, groups = (vectors.sparkSession.createDataFrame([], kind) for kind in (EDGE, "id bigint, component bigint"))
     for attempt in range(tries):
-        first = _first_graph(compared, attempt, n)
-        graph = checkpointed(_nearest(first if graph is None else graph.unionByName(first), link))
+        found = [_first_graph(compared, attempt, n, link)]
         for _ in range(rounds):
-            graph = _descend(graph, compared, link)
-        groups = components(graph.where(F.col("sim") >= link).select("a", "b"))
+            graph = _nearest(graph.unionByName(found[-1]), link)
+            found.append(_descend(graph, compared, link))
+        graph = graph.unionByName(found[-1])
+        connected = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        for rows in found:
+            connected = connected.union(rows.where("sim is null").select("a", "b"))
+        groups = components(connected)
         reached = _audit(compared, groups, link, sample)
         if reached >= recall:
             break

@@ -52,7 +52,7 @@ def test_pairs_chosen_by_one_side_are_kept():
     vec = [[float(np.cos(angles.get(i, 0.31))), float(np.sin(angles.get(i, 0.31)))] for _, i in lists]
     batch = pa.RecordBatch.from_arrays(
         [pa.array([a for a, _ in lists]), pa.array([b for _, b in lists]), pa.array(vec, pa.list_(pa.float32()))], names=["a", "b", "vec"])
-    pairs = [(r["a"], r["b"]) for out in neighbours._among_neighbours([batch]) for r in out.to_pylist()]
+    pairs = [(r["a"], r["b"]) for out in neighbours._among_neighbours(0.93)([batch]) for r in out.to_pylist() if r["sim"] is not None]
     assert {(2, 9), (3, 9), (4, 9), (8, 9)} <= set(pairs)
     assert len(pairs) == len(set(pairs)) and all(a < b for a, b in pairs)
 
@@ -70,3 +70,12 @@ def test_a_result_below_the_target_is_an_error(spark, monkeypatch):
     df = spark.createDataFrame([(i, [1.0, float(i)], 1) for i in range(5)], "vec_id bigint, embedding array<float>, label int")
     with pytest.raises(RuntimeError, match="0.9000"):
         neighbours.near_vectors(df, tries=1)
+
+
+def test_dense_groups_with_links_across_are_one(spark):
+    rng = np.random.default_rng(5)
+    centre, aside = np.eye(64)[0], 0.95 * np.eye(64)[0] + np.sqrt(1 - 0.95 ** 2) * np.eye(64)[1]
+    x = np.concatenate([c + 1e-5 * rng.standard_normal((150, 64)) for c in (centre, aside)])
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id bigint, embedding array<double>, label int")
+    got = neighbours.near_vectors(df, tries=1).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(299, 0)}
