@@ -13,10 +13,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docingest.llm.common import checkpointed, on_workers
+from docingest.llm.common import checkpointed, on_workers, shuffle_partitions
 from docingest.llm.components import components
 from docingest.llm.simhash import gray_rank, merge
 
@@ -27,6 +28,7 @@ BITS = 24
 WINDOW = 12
 BLOCK = 2000
 EDGE = "a bigint, b bigint, sim float"
+ORDERED = EDGE + ", key bigint, code bigint, vec array<float>"
 
 
 def _matrix(column: pa.ChunkedArray, kind=np.float32) -> np.ndarray:
@@ -78,31 +80,55 @@ def _scaled(batches):
 
 
 def _codes(seed: int):
-    """Per vector, one sign code for each table of random projections, with its first bits as the place to meet."""
+    """Per vector, the Gray rank of its sign code in each table of random projections."""
     def run(batches):
         for batch in batches:
             for own in _by_size(batch.column("vec")):
                 x = _matrix(batch.column("vec").take(pa.array(own)))
                 planes = np.random.default_rng([seed, x.shape[1]]).standard_normal((x.shape[1], TABLES * BITS), np.float32)
                 signs = (x @ planes > 0).reshape(len(x), TABLES, BITS).astype(np.int64)
-                codes = (signs << np.arange(BITS - 1, -1, -1)).sum(axis=2)
+                codes = gray_rank((signs << np.arange(BITS - 1, -1, -1)).sum(axis=2).astype(np.uint64)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).take(pa.array(own)) for c in ("id", "space", "vec")] + [pa.array(codes.tolist(), pa.list_(pa.int64()))],
                     names=["id", "space", "vec", "codes"])
     return run
 
 
+def _chunks(batches, rows: int = 10_000):
+    """Batches put together to tables of ``rows`` rows or a few more, in order."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def _side_by_side(link: float):
     def run(batches):
-        """Neighbours in the order of their codes, the nearest few of each vector, and what all links among them connect."""
-        table = _whole(batches)
-        if table is None:
-            return
-        for own in _by_size(table.column("vec")):
-            part = table.take(pa.array(own))
-            key, code = part.column("key").to_numpy(), gray_rank(part.column("code").to_numpy().astype(np.uint64))
-            order = np.lexsort((code, key))
-            yield from _beside(part.column("id").to_numpy()[order], key[order], _matrix(part.column("vec"))[order], link)
+        """Neighbours in the order of their codes, the nearest few of each vector, and what all links among them connect.
+
+        Rows come in order and only a few are held at a time. The first and last ones are passed on with the number of the
+        border they stand at, to meet those on its other side.
+        """
+        task, first, last = TaskContext.get().partitionId(), None, None
+        names, vec = ["a", "b", "sim", "key", "code", "vec"], pa.list_(pa.float32())
+        for rows in _chunks(batches):
+            first = rows.slice(0, WINDOW) if first is None else first
+            rows = rows if last is None else pa.concat_tables([last, rows])
+            for own in _by_size(rows.column("vec")):
+                part = rows.take(pa.array(own))
+                for found in _beside(part.column("id").to_numpy(), part.column("key").to_numpy(), _matrix(part.column("vec")), link):
+                    none = [pa.nulls(found.num_rows, kind) for kind in (pa.int64(), pa.int64(), vec)]
+                    yield pa.RecordBatch.from_arrays([*found.columns, *none], names=names)
+            last = rows.slice(max(rows.num_rows - WINDOW, 0))
+        for border, rows in ((task - 1, first), (task, last)) if first is not None else ():
+            n = rows.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows.column("id").to_numpy()), pa.array(np.full(n, border)), pa.nulls(n, pa.float32()), pa.array(rows.column("key").to_numpy()),
+                 pa.array(rows.column("code").to_numpy()), pa.array(rows.column("vec").to_pylist(), vec)], names=names)
     return run
 
 
@@ -124,11 +150,15 @@ def _beside(ids: np.ndarray, key: np.ndarray, x: np.ndarray, link: float):
 
 
 def _first_graph(points: DataFrame, seed: int, n: int, link: float) -> DataFrame:
-    prefix = min(max(int(np.log2(max(n, 1) / 500)), 0), BITS)
+    """Near vectors by their codes. Tasks take ranges of the order, so that a large group is spread over many of them."""
     coded = on_workers(points).mapInArrow(_codes(seed), "id bigint, space bigint, vec array<float>, codes array<bigint>")
     rows = coded.select("id", "space", "vec", F.posexplode("codes").alias("table", "code"))
-    key = F.xxhash64("space", "table", F.shiftright("code", BITS - prefix))
-    return checkpointed(rows.select(key.alias("key"), "id", "code", "vec").repartition("key").mapInArrow(_side_by_side(link), EDGE))
+    rows = rows.select(F.xxhash64("space", "table", F.size("vec")).alias("key"), "code", "id", "vec")
+    tasks, order = min(shuffle_partitions(points.sparkSession), n * TABLES // 2000 + 1), ["key", "code", "id"]
+    found = checkpointed(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(_side_by_side(link), ORDERED))
+    borders = found.where("vec is not null").select(F.xxhash64("key", "b").alias("key"), "code", F.col("a").alias("id"), "vec")
+    across = checkpointed(borders.repartition("key").sortWithinPartitions(*order).mapInArrow(_side_by_side(link), ORDERED).where("vec is null"))
+    return found.where("vec is null").union(across).select("a", "b", "sim")
 
 
 def _nearest(edges: DataFrame, link: float) -> DataFrame:

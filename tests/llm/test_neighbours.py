@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from docingest.llm import neighbours
 
@@ -79,3 +80,15 @@ def test_dense_groups_with_links_across_are_one(spark):
     df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id bigint, embedding array<double>, label int")
     got = neighbours.near_vectors(df, tries=1).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(299, 0)}
+
+
+def test_a_large_group_is_spread_over_tasks(spark):
+    n, before = 4000, spark.conf.get("spark.sql.shuffle.partitions")
+    points = spark.range(n).select("id", F.lit(1).cast("bigint").alias("space"), F.array(F.lit(1.0), F.col("id") * 1e-7, F.lit(0.5)).cast("array<float>").alias("vec"))
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        found = neighbours._first_graph(points, 0, n, 0.93)
+        rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(rows) < 0.75 * sum(rows) / neighbours.TABLES  # less than one table of projections holds of the group
