@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docingest.llm import contamination, language, neighbours, packing, phrases, simhash, substrings, token_files, toxicity, url_reputation
+from docingest.llm import contamination, language, neighbours, packing, phrases, simhash, substrings, token_counts, token_files, toxicity, url_reputation
 from docingest.llm.common import read
 from docingest.llm.tokens import tokenizer_path
 
 END_ID = 2
 SEQUENCE = 1024
+TOKEN_LIMIT = 2048
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     model = language.train(docs, fold(4) != 2)
     return language.identify(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "n_changes")
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and whether it has more than 2,048."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"), tokenizer_path(name="word_bpe_49k.json"), TOKEN_LIMIT)
