@@ -38,8 +38,9 @@ def windows(items: DataFrame, length: int) -> DataFrame:
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    # Full lower case is only a key here: what it lets through besides is dropped in the comparison word by word.
-    return docs.select("doc_id", F.posexplode(words(F.lower("text"))).alias("pos", "term"))
+    # Full lower case is only a key here: what it lets through besides is dropped in the comparison word by word. Words are
+    # taken first, as the lower case of some letters (Greek sigma) depends on what stands beside them.
+    return docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "term")).withColumn("term", F.lower("term"))
 
 
 def _among(tokens: DataFrame, terms: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def test_matches_every_window_at_every_position(spark):
     vocabulary = ["the", "of", "a", *(f"w{i}" for i in range(40)), "Élan", "élan", "naïve"]
     draw = lambda n: " ".join(rng.choice(vocabulary, n))
     items = [(i, draw(int(rng.integers(14, 30)))) for i in range(10)]
-    items += [(100, "short item"), (101, None), (102, " .,; "), (103, "the of a"), (9, items[3][1]), (104, "absent words only here"), (105, "Élan w1 w1")]
-    texts = [None, "", "...", "Short, ITEM!", "short items", "the of a the of a", "élan w1 w1", "élan W1 w1 Élan w1 w1"]
+    items += [(100, "short item"), (101, None), (102, " .,; "), (103, "the of a"), (9, items[3][1]), (104, "absent words only here"), (105, "Élan w1 w1"), (106, "ΟΔΟΣ.ΑΒΓ ΣΑΣ'Σ İI alpha")]
+    texts = [None, "", "...", "Short, ITEM!", "short items", "the of a the of a", "élan w1 w1", "élan W1 w1 Élan w1 w1", "ΟΔΟΣ.ΑΒΓ ΣΑΣ'Σ İI alpha", "ΟΔΟΣ ΑΒΓ. ΣΑΣ, Σ İi ALPHA", "οδος αβγ σας σ i̇i alpha"]
     for k in range(60):
         item = items[k % 10][1].split()
         cut = item[int(rng.integers(0, 4)):]
