@@ -28,18 +28,14 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     lengths = sorted((length for length, n in counts.items() if n and length <= capacity), reverse=True)
     room, chosen = capacity - lengths[0], {lengths[0]: 1}
     mask, steps, reach = (1 << (room + 1)) - 1, [], 1
-    # Shortest first, so that walking back from the best total meets the longest lengths first.
-    for length in reversed(lengths):
+    # Longest first: walking back from the best total, a shorter length is only taken where longer ones can't do without it.
+    for length in lengths:
         left, size = min(counts[length] - (length == lengths[0]), room // length), 1
         while left > 0:  # powers of two cover every number of copies
             n = min(size, left)
             steps.append((length, n, reach))
             reach |= (reach << (length * n)) & mask
             left, size = left - n, size * 2
-            if reach >> room & 1:
-                break
-        if reach >> room & 1:
-            break
     total = reach.bit_length() - 1
     for length, n, before in reversed(steps):
         if not before >> total & 1:
