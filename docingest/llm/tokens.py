@@ -2,7 +2,8 @@
 
 Most of the time of a BPE tokenizer goes into words it has just seen. A space between two characters that are not
 white space always starts a new token, so a text can be cut there, each distinct piece encoded once, and the ids
-put together again: the result is the same as encoding the whole text.
+put together again: the result is the same as encoding the whole text. The string of a special token inside a text is that
+token, as the library has it by default.
 """
 
 from __future__ import annotations
@@ -44,13 +45,17 @@ def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 
 
 class Encoder:
-    """Encodes many texts with one tokenizer file; remembers up to ``max_words`` encoded words."""
+    """Encodes many texts with one tokenizer file; remembers up to ``max_words`` encoded words and as many parts of words."""
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = self.tokenizer.get_added_tokens_decoder()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in special.values()):
+            raise ValueError(f"{path}: special tokens must match as they are written")
+        self.special = {t.content: array("I", [i]).tobytes() for i, t in special.items()}
+        self.special_string = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -64,15 +69,19 @@ class Encoder:
 
     def _ids(self, piece: str) -> bytes:
         """The ids of any text as unsigned 32-bit integers."""
-        return b"".join(self._token(t) for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece))
+        split, ids, at = self.tokenizer.pre_tokenizer.pre_tokenize_str, [], 0
+        for special in self.special_string.finditer(piece):
+            ids += [*(self._token(t) for t, _ in split(piece[at:special.start()])), self.special[special[0]]]
+            at = special.end()
+        return b"".join([*ids, *(self._token(t) for t, _ in split(piece[at:]))])
 
     def _learn(self, words: list[str]) -> list[bytes]:
         """The ids of each of ``words`` with a space before it."""
         if not self.plain:
             return [self._ids(" " + w) for w in words]
         joined = " ".join(["", *words])
-        if not PLAIN_WORDS.fullmatch(joined):
-            plain = [PLAIN_WORDS.fullmatch(" " + w) is not None for w in words]
+        if not PLAIN_WORDS.fullmatch(joined) or self.special_string.search(joined):
+            plain = [PLAIN_WORDS.fullmatch(" " + w) is not None and not self.special_string.search(w) for w in words]
             known = iter(self._learn([w for w, p in zip(words, plain) if p]))
             return [next(known) if p else self._ids(" " + w) for w, p in zip(words, plain)]
         tokens = PLAIN_TOKEN.findall(joined)
@@ -131,7 +140,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 2 << 20):
     """Runs of consecutive rows of ``batch`` with about ``max_bytes`` of text each, at least one row."""
     size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = (np.cumsum(size) - size) // max_bytes

@@ -16,13 +16,12 @@ from docingest.llm.tokens import Encoder, tokenizer_path
 
 # Made up for the tests: odd white space, scripts, contractions and a special token's own string.
 ODD = ["", " ", "  ", "a", "a  b", " a", "a ", "a \n b", "x\n\n  y", " \n ", "hello's it's", "été  là", "日本語 テスト  x",
-       "<|endoftext|> hi", "\x1c a", "a \x85b", "tab\t x", " ​ x", "a\n", "     x   ", "I'll 'LL don't 12ab ½ ³", "w " * 3000]
+       "<|endoftext|> hi", "a <|endoftext|><|endoftext|>b c<|endoftext|> <|endoftext|", "\x1c a", "a \x85b", "tab\t x", " ​ x", "a\n", "     x   ", "I'll 'LL don't 12ab ½ ³", "w " * 3000, "<|endoftext|>" * 2000]
 
 
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -72,6 +71,12 @@ def test_fullest_combination_is_the_best():
         assert sum(k * n for k, n in chosen.items()) == max(totals)
 
 
+def test_short_pieces_are_kept_for_later_gaps():
+    counts = {624: 1000, 574: 1000, 400: 1000, 50: 9000}
+    places = packing.plan(counts, 1024)
+    assert 1 + max(first + (counts[length] - rank - 1) // n for length, rows in places.items() for rank, n, first, _ in rows[-1:]) == 2000
+
+
 def test_packing_keeps_every_id_once_and_gapless(spark, plain):
     texts = [*ODD, None, *["word " * k for k in range(60)], *["same text"] * 50]
     got = packing.pack(packing.pieces(frame(spark, texts), tokenizer_path(), 2, 64), 64).toPandas()
