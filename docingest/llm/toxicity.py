@@ -122,12 +122,13 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 4
     """Learn from up to ``per_class`` toxic and as many ordinary documents of at most ``max_chars`` characters.
 
     Only labelled rows for which ``usable`` (an expression over ``doc_id``) holds are read. The sample's size is fixed, so the
-    model does not grow with the corpus; it is chosen by a hash of ``doc_id``.
+    model does not grow with the corpus; it is chosen by a hash of ``doc_id``. If all labels are of one kind, there is nothing to
+    tell apart: every text then scores near that label, and 0 without any labels.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     shares = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(shares) < 2:
-        raise ValueError("labels of both kinds are needed")
+        return Model(TAIL, TAIL, np.zeros(TOP + 1), np.array([30.0 if shares.get(1) else -30.0, 0, 0, 0]))
     chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for t in (0, 1)]
     ids = chosen[0].union(chosen[1])
     rows = texts(docs).where(F.length("text") <= max_chars).join(F.broadcast(ids), "doc_id").select("doc_id", "text", "toxic").collect()
