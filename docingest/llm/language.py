@@ -3,7 +3,8 @@
 Each word has features: its beginnings and endings, its letter pairs and triples, and the learned lexicons that hold
 it. Their weights say how well it suits each language; learned transitions say how readily a text changes language
 between two words. Forward-backward then gives each word's probabilities in the light of the whole text, so that
-passages in another language are labelled as such. A document's language is the one with most words.
+passages in another language are labelled as such. A document's language is the one with most words. Longer runs of letters, as
+in scripts without spaces, are labelled in pieces.
 """
 
 from __future__ import annotations
@@ -15,20 +16,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docingest.llm.common import on_workers, texts
 from docingest.llm.tokens import slices
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]{1,24}")
 BUCKETS = 1 << 17
-MAX_LETTERS = 24  # features of longer words come from their first and last letters
 UNKNOWN = "und"
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
+    """Runs of letters, in lower case, in pieces of at most 24."""
     found = WORD.findall((text or "").lower())
     return found if (text or "").isascii() else [w for w in found if any(map(str.isalpha, w))]
 
@@ -36,35 +36,47 @@ def words(text: str | None) -> list[str]:
 def features(word: str, lexicon: dict[str, int], n_langs: int) -> list[int]:
     """Feature numbers of a word: lexicons first, then hashed affixes and letter n-grams."""
     known = lexicon.get(word, 0)
-    w = f"^{word}$" if len(word) <= MAX_LETTERS else f"^{word[:MAX_LETTERS // 2]}{word[-MAX_LETTERS // 2:]}$"
+    w = f"^{word}$"
     grams = {w[i:i + n] for n in (2, 3) for i in range(len(w) - n + 1)} | {w[:4], w[:5], w[-4:], w[-5:]}
     return [i for i in range(n_langs) if known >> i & 1] + [n_langs + crc32(g.encode()) % BUCKETS for g in grams]
 
 
-def marginals(emit: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """Forward-backward over many sequences at once: each position's probability of each label.
+def passes(emit: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and the backward states of all positions of many sequences at once, each scaled to a sum of 1.
 
     ``emit`` holds the positive label scores of all positions, sequence after sequence; ``change`` the transition scores.
     """
     order = np.argsort(-lengths, kind="stable")
     sizes, start = lengths[order], (np.cumsum(lengths) - lengths)[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
-    out = np.empty(emit.shape)
+    forward, backward = np.empty(emit.shape), np.empty(emit.shape)
     state = np.ones((len(sizes), emit.shape[1]))
     for t, k in enumerate(active.tolist()):
         at = start[:k] + t
         state = (state[:k] @ change if t else state[:k]) * emit[at]
         state /= state.sum(axis=1, keepdims=True)
-        out[at] = state
-    back = np.ones((len(sizes), emit.shape[1]))
+        forward[at] = state
+    state = np.ones((len(sizes), emit.shape[1]))
     for t in range(len(active) - 1, -1, -1):
         k = active[t]
         at = start[:k] + t
-        own = out[at] * back[:k]
-        out[at] = own / own.sum(axis=1, keepdims=True)
-        before = (emit[at] * back[:k]) @ change.T
-        back[:k] = before / before.sum(axis=1, keepdims=True)
-    return out
+        backward[at] = state[:k]
+        before = (emit[at] * state[:k]) @ change.T
+        state[:k] = before / before.sum(axis=1, keepdims=True)
+    return forward, backward
+
+
+def marginals(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """Each position's probability of each label."""
+    both = forward * backward
+    both /= both.sum(axis=1, keepdims=True)
+    return both
+
+
+def pair_marginals(emit: np.ndarray, forward: np.ndarray, backward: np.ndarray, change: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The probability of each pair of labels at the positions ``at`` and right after them."""
+    pair = forward[at][:, :, None] * change * (emit[at + 1] * backward[at + 1])[:, None, :]
+    return pair / pair.sum(axis=(1, 2), keepdims=True)
 
 
 @dataclass
@@ -106,7 +118,7 @@ class Tagger:
         self.known = np.concatenate([self.known, np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0))]) if new else self.known
         at = np.fromiter(map(self.place.__getitem__, flat), np.int64, len(flat))
         lengths = np.fromiter(map(len, documents), np.int64, len(documents))
-        return marginals(self.known[at], lengths, np.exp(self.model.change))
+        return marginals(*passes(self.known[at], lengths, np.exp(self.model.change)))
 
 
 def learn(rows: list[tuple[str, str]], rounds: int = 6, seed: int = 1) -> Model:
@@ -149,7 +161,8 @@ def learn(rows: list[tuple[str, str]], rounds: int = 6, seed: int = 1) -> Model:
             scores = np.add.reduceat(model.weights[flat], np.cumsum(sizes) - sizes, axis=0)
             emit = np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0))[where]
             change = np.exp(model.change)
-            p = marginals(emit, lengths, change)
+            states = passes(emit, lengths, change)
+            p = marginals(*states)
             truth = np.eye(len(langs))[label]
             slope = np.zeros((len(used), len(langs)))
             np.add.at(slope, where, truth - p)
@@ -161,37 +174,32 @@ def learn(rows: list[tuple[str, str]], rounds: int = 6, seed: int = 1) -> Model:
             inner = np.ones(len(at), bool)
             inner[np.cumsum(lengths) - 1] = False
             i = np.flatnonzero(inner)
-            # Expected changes from neighbouring marginals, normalized to the transition scores' own proportions.
-            pair = p[i][:, :, None] * change * p[i + 1][:, None, :]
-            pair /= pair.sum(axis=(1, 2), keepdims=True)
-            step = (truth[i][:, :, None] * truth[i + 1][:, None, :] - pair).sum(axis=0)
+            step = (truth[i][:, :, None] * truth[i + 1][:, None, :] - pair_marginals(emit, *states, change, i)).sum(axis=0)
             squares_change += step ** 2
             model.change += 0.1 * step / np.sqrt(squares_change)
     return model
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 400, max_languages: int = 200, max_chars: int = 20_000) -> Model:
-    """Learn from up to ``per_language`` documents of each language in ``lang``, chosen by a hash of ``doc_id``.
+def train(docs: DataFrame, usable: Column, per_language: int = 400, max_rows: int = 80_000, max_chars: int = 20_000) -> Model:
+    """Learn every language in ``lang`` from up to ``per_language`` of its documents, ``max_rows`` in all but one for each language.
 
-    Only rows for which ``usable`` (an expression over ``doc_id``) holds and texts of at most ``max_chars`` characters are
-    read; the sample's size is fixed, so the model does not grow with the corpus.
+    Only rows for which ``usable`` (an expression over ``doc_id``) holds are read. Documents are chosen by a hash of ``doc_id``, and
+    so is the passage of ``max_chars`` characters that stands for a longer text. The sample's size is fixed, so the
+    model does not grow with the corpus.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-    rank = F.xxhash64("doc_id")
-    langs = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    ids = [known.where(F.col("lang") == lang).select("doc_id", "lang").orderBy(rank, "doc_id").limit(per_language) for lang in langs]
-    if not ids:
-        return learn([])
-    chosen = ids[0]
-    for more in ids[1:]:
-        chosen = chosen.union(more)
-    keys = sorted({r["doc_id"] for r in chosen.collect()})
-    rows = known.where(F.col("doc_id").isin(keys)).select("doc_id", "text", "lang").collect()
+    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    share = max(1, min(per_language, max_rows // max(1, known.select("lang").distinct().count())))
+    # Ranks are limited before they are shuffled, so a language that most documents have is not gathered in one task.
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= share).select("doc_id", "lang").distinct()
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int") + 1
+    passage = F.substring("text", start, F.lit(max_chars)).alias("text")
+    rows = known.join(F.broadcast(ids), ["doc_id", "lang"]).select("doc_id", passage, "lang").collect()
     rows = sorted(rows, key=lambda r: (r["doc_id"] * 2654435761 % 2**32, r["text"]))
     return learn([(r["text"], r["lang"]) for r in rows])
 
 
-def _identify(model: Model):
+def _identify(model: Model, columns: list[str]):
     def run(batches):
         tagger = Tagger(model)
         for batch in batches:
@@ -212,16 +220,20 @@ def _identify(model: Model):
                         names.append(UNKNOWN)
                         scores.append(0.0)
                         changes.append(0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(changes, pa.int32())],
-                    names=["doc_id", "lang_pred", "score", "n_changes"])
+                found = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(changes, pa.int32())]
+                kept = [part.column(c) for c in columns]
+                yield pa.RecordBatch.from_arrays([*kept, *found], names=[*columns, "lang_pred", "score", "n_changes"])
     return run
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang_pred, score, n_changes`` for every whole text.
+def identify(docs: DataFrame, model: Model, *columns: str) -> DataFrame:
+    """``doc_id, lang_pred, score, n_changes`` for every whole text, with ``columns`` of ``docs`` in place of ``doc_id`` if named.
 
     ``score`` is the share of words in the predicted language, ``n_changes`` counts changes of language between words.
-    Texts that are null or have no letter get ``und`` and 0; so does every text if nothing could be learned.
+    Texts that are null or have no letter get ``und`` and 0; so does every text if nothing could be learned. Repeated rows are
+    judged each; an empty table gives no rows.
     """
-    return on_workers(texts(docs)).mapInArrow(_identify(model), "doc_id bigint, lang_pred string, score double, n_changes int")
+    rows = docs.select(*columns) if columns else texts(docs)
+    kept = list(columns) or ["doc_id"]
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return on_workers(rows).mapInArrow(_identify(model, kept), schema + ", lang_pred string, score double, n_changes int")

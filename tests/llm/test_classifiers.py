@@ -22,7 +22,7 @@ def test_marginals_match_all_sequences():
     rng = np.random.default_rng(2)
     lengths, change = np.array([3, 0, 1, 4]), rng.random((3, 3)) + 0.1
     emit = rng.random((8, 3)) + 0.1
-    got = language.marginals(emit, lengths, change)
+    got = language.marginals(*language.passes(emit, lengths, change))
     at = 0
     for n in lengths:
         want = np.zeros((n, 3))
@@ -34,6 +34,32 @@ def test_marginals_match_all_sequences():
         at += n
 
 
+def test_pair_probabilities_match_all_sequences():
+    rng = np.random.default_rng(4)
+    lengths, change = np.array([1, 4, 2]), rng.random((3, 3)) + 0.1
+    emit, at = rng.random((7, 3)) + 0.1, 1
+    got = language.pair_marginals(emit, *language.passes(emit, lengths, change), change, np.array([1, 2, 3, 5]))
+    want = np.zeros((4, 3, 3))
+    for first, at, n in ((0, 1, 4), (3, 5, 2)):
+        for path in itertools.product(range(3), repeat=n):
+            p = np.prod([emit[at + i, y] for i, y in enumerate(path)]) * np.prod([change[a, b] for a, b in zip(path, path[1:])])
+            for i, pair in enumerate(zip(path, path[1:])):
+                want[(first + i, *pair)] += p
+    assert np.allclose(got, want / want.sum(axis=(1, 2), keepdims=True))
+
+
+def test_every_language_is_learned_from_any_text(spark):
+    rng = np.random.default_rng(1)
+    unbroken = lambda lang, n: text(rng, lang, n).replace(" ", "")
+    rows = [(i, text(rng, "aa", 9000), "aa") for i in range(6)] + [(10 + i, unbroken("bb", 60), "bb") for i in range(30)] + [(50 + i, text(rng, "cc", 40), "cc") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.train(docs, F.lit(True), max_chars=5000)
+    assert model.langs == ["aa", "bb", "cc"]
+    # The middle of a long run of letters counts too.
+    odd = spark.createDataFrame([(1, text(rng, "aa", 60)), (2, unbroken("cc", 6) + unbroken("bb", 100) + unbroken("cc", 6))], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(odd, model).collect()} == {1: "aa", 2: "bb"}
+
+
 def test_languages_and_switches(spark):
     rng = np.random.default_rng(0)
     rows = [(i, text(rng, lang, 40), lang, "x") for i, lang in enumerate(["aa", "bb", "cc"] * 40)]
@@ -65,3 +91,10 @@ def test_toxic_documents_are_told_apart(spark):
     right = [(got[i] >= 0.5) == bool(toxic) for i, toxic in labels if i >= 300]
     assert np.mean(right) > 0.95
     assert got[1000] < 0.5 and got[1001] < 0.5
+
+
+def test_labels_of_one_kind_or_none(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    for labels, toxic in (([], False), ([(1, 0)], False), ([(1, 1), (2, 1)], True), ([(1, None)], False)):
+        model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), F.lit(True))
+        assert [0 <= r.score <= 1 and (r.score >= 0.5) == toxic for r in toxicity.score(docs, model).collect()] == [True, True]

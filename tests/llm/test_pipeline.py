@@ -15,7 +15,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     item, passage = draw("aa", 25), draw("bb", 40)
     rows = clean + [
         (100, None, "aa"), (101, "12 %%", "aa"),
-        (102, clean[4][1] + " more", "aa"),
+        (102, clean[4][1] + " more", "aa"), (106, draw("bb", 90), None), (107, draw("aa", 90), None),
         (103, draw("bb", 200) + " " + passage, "bb"), (104, draw("bb", 200) + " " + passage + " " + draw("bb", 100), "bb"),
         (105, draw("aa", 60) + " " + item.upper(), "aa")]
     docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t, lang in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -26,6 +26,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         kept = spark.createDataFrame(stage(spark, kept, str(tmp_path)).collect(), docs.schema)
         assert kept.columns == docs.columns
         seen.append({r.doc_id: r.text for r in kept.collect()})
+        assert {r.lang for r in kept.where("doc_id = 106").collect()} == {"bb"} and {r.lang for r in kept.where("doc_id = 107").collect()} == {"aa"}
     every = {r[0] for r in rows}
     assert set(seen[0]) == every - {100, 101}
     assert set(seen[1]) == every - {100, 101, 102}
