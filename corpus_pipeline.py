@@ -18,15 +18,15 @@ from docingest.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; those without a letter, and so without a language, go.
+    """Documents in a language, named in ``lang`` where it was null; those without a letter, and so without a language, go.
 
-    Without labelled texts to learn from, no language has a name, and every text with a letter stays.
+    Without labelled texts to learn from, no language has a name, and every text with a letter stays as it is.
     """
     model = language.train(docs, F.lit(True))
     if not model.langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = language.identify(docs, model, *docs.columns).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
