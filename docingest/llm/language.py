@@ -102,7 +102,7 @@ class Model:
 class Tagger:
     """Labels words with a model; remembers the scores of up to ``max_words`` words."""
 
-    def __init__(self, model: Model, max_words: int = 250_000):
+    def __init__(self, model: Model, max_words: int = 150_000):
         self.model, self.max_words = model, max_words
         self.place: dict[str, int] = {}
         self.known = np.empty((0, len(model.langs)), np.float32)
@@ -203,7 +203,7 @@ def _identify(model: Model, columns: list[str]):
     def run(batches):
         tagger = Tagger(model)
         for batch in batches:
-            for part in slices(batch, max_bytes=4 << 20):
+            for part in slices(batch, max_bytes=1 << 20):
                 documents = [words(t) for t in part.column("text").to_pylist()]
                 names, scores, changes = [], [], []
                 if model.langs:
