@@ -1,22 +1,21 @@
 """The flagship ingestion as a restartable Structured Streaming query.
 
-Decoded page rows arrive as files. Each micro-batch, in ``foreachBatch``:
-
-1. **lands** its page rows under ``landing/batch_id=N`` (partitioned by a hash
-   bucket of the document key, so later reads prune to the keys they need);
-2. **recomputes** the parts of every document key the batch touched, from
-   *all* landed pages of those keys: a document whose pages arrive over
-   several batches is always cut whole, never from a prefix, and the
-   per-key winner is chosen among every document seen so far;
-3. **upserts** the parts by writing them, with the keys they replace, under
-   ``parts_log/batch_id=N``;
-4. **updates the catalog last**, under ``catalog_log/batch_id=N``.
-
-Every write of batch ``N`` overwrites its own ``batch_id=N`` folder, so a
-batch replayed after a failure (foreachBatch is at-least-once) leaves the
-same state; the checkpoint makes a restart resume where it stopped. The
-current tables are read by merging the logs: per key, the latest batch that
-touched it wins (:meth:`ExtractedStream.current_parts`), and
+Decoded page rows arrive as files. A state store keeps the pages of every
+document (``bucket, name``) seen so far, so a micro-batch gets the whole
+documents that it touches from their own state and reads nothing else of
+what came before. Each batch, in ``foreachBatch``, then:
+
+1. **cuts** the touched documents whole, never from a prefix;
+2. **upserts** the parts by writing them under ``parts_log/batch_id=N``,
+   with the documents they belong to under ``touched_log/batch_id=N``;
+3. **updates the catalog last**, under ``catalog_log/batch_id=N``.
+
+State is versioned by batch and every write of batch ``N`` overwrites its own
+``batch_id=N`` folder, so a batch replayed after a failure (foreachBatch is
+at-least-once) leaves the same state; the checkpoint makes a restart resume
+where it stopped. The current tables are read by merging the logs: of the
+documents that share a key, the latest modified one counts, from the last
+batch that cut it (:meth:`ExtractedStream.current_parts`), and
 :meth:`ExtractedStream.compact` writes them out as plain tables.
 """
 
@@ -27,17 +26,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from docingest.functions import dates as DT
-from docingest.functions import names as N
 from docingest.functions import parts as PF
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.plans import ingest as I
+from docingest.session import checkpoint_dir, ship_package
 from docingest.sources.tables import PART_COLUMNS, SCHEMAS, folder_names, read_table, table_path
 
 KEY_BUCKETS = 64
+# Of the documents that share a key, the one with the greatest values counts.
+VERSION = ["source_modified", "name", "bucket"]
 
 
 def file_source(spark: SparkSession, path: str, schema: str,
@@ -72,6 +73,56 @@ def only_keys(table: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
     return table.join(keys, cols, "left_semi")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BODY = -1  # stands for the missing page number of a body row, as state keys are not null
+
+
+class WholeDocuments(StatefulProcessor):
+    """Keeps each document's pages and gives out all of them whenever some arrive.
+
+    A page that arrives again replaces itself. The modification time is the
+    latest of all rows seen, as in a batch run over them.
+    """
+
+    ROWS_AT_ONCE = 256
+
+    def init(self, handle) -> None:
+        self.pages = handle.getMapState("pages", "page_number int", "page_text string, extracted_at timestamp")
+        self.modified = handle.getValueState("modified", "source_modified timestamp")
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        latest = self.modified.get()[0] if self.modified.exists() else None
+        for frame in rows:
+            times = frame["extracted_at"].dt.to_pydatetime()
+            texts = frame["page_text"].astype(object).where(frame["page_text"].notna(), None)
+            for number, text, at in zip(frame["page_number"], texts, times):
+                self.pages.updateValue((BODY if pd.isna(number) else int(number),), (text, at))
+            newest = frame["source_modified"].max().to_pydatetime()
+            latest = newest if latest is None else max(latest, newest)
+        self.modified.update((latest,))
+        waiting = []
+        for (number,), (text, at) in self.pages.iterator():
+            waiting.append((*key, None if number == BODY else number, text, latest, at))
+            if len(waiting) == self.ROWS_AT_ONCE:
+                yield self._frame(waiting)
+                waiting = []
+        if waiting:
+            yield self._frame(waiting)
+
+    @staticmethod
+    def _frame(rows: list):
+        import pandas as pd
+
+        frame = pd.DataFrame(rows, columns=["bucket", "name", "page_number", "page_text", "source_modified", "extracted_at"])
+        return frame.astype({"page_number": "Int32"})
+
+    def close(self) -> None:
+        pass
+
+
 class ExtractedStream:
     """Streaming ingestion of decoded page rows into parts and catalog updates.
 
@@ -112,45 +163,27 @@ class ExtractedStream:
         return f"{self.work}/{name}"
 
     # ------------------------------------------------------------------ batch
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """What the batches consist of: all pages of every document that new rows belong to."""
+        ship_package(self.spark)
+        schema = SCHEMAS[self.SOURCE_TABLE]
+        return rows.groupBy("bucket", "name").transformWithStateInPandas(WholeDocuments(), schema, "Update", "None")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land, recompute, upsert parts, then update the catalog, for one batch."""
+        """Cut the touched documents, upsert their parts, then update the catalog, for one batch."""
         spark = batch.sparkSession
-        landed = batch.select(*[c.split()[0] for c in SCHEMAS["extracted_pages"].split(", ")])
-        landed = landed.withColumn("file_id", N.file_id("name")).withColumn(
-            "key_bucket", F.pmod(F.xxhash64("file_id"), F.lit(self.key_buckets)).cast("int")
-        )
-        landing_dir = f"{self._log('landing')}/batch_id={batch_id}"
-        # One file per key bucket and batch, rather than one per task and bucket.
-        landed.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
-            landing_dir
-        )
-
-        written = spark.read.parquet(landing_dir)
-        touched = written.select("file_id").distinct()
-        buckets = [r[0] for r in written.select("key_bucket").distinct().collect()]
-        if not buckets:
-            return
-        pages = (
-            spark.read.parquet(self._log("landing"))
-            .where(F.col("key_bucket").isin(buckets))
-            .join(touched, "file_id", "left_semi")
-            .drop("file_id", "key_bucket", "batch_id")
-        )
-        # Only the touched keys' catalog rows and Info entries matter to this batch.
+        # The plan reads the pages several times; the state store should be asked once.
+        pages = batch.checkpoint(eager=True)
+        docs = pages.select("bucket", "name").distinct()
+        # Only the touched documents' catalog rows and Info entries matter to this batch.
         catalog = only_keys(read_table(spark, self.tables_dir, "file_catalog"),
-                            touched.withColumnRenamed("file_id", "FileID"), ["FileID"])
-        info = only_keys(read_table(spark, self.tables_dir, "pdf_info"),
-                         pages.select("bucket", "name").distinct(), ["bucket", "name"])
-        plan = I.plan_parts(
-            pages,
-            info,
-            catalog,
-            self.max_bytes,
-            self.boundary,
-            materialize=self.materialize,
-        )
+                            C.with_file_id(docs).select(F.col("file_id").alias("FileID")).distinct(), ["FileID"])
+        info = only_keys(read_table(spark, self.tables_dir, "pdf_info"), docs, ["bucket", "name"])
+        plan = I.plan_parts(pages, info, catalog, self.max_bytes, self.boundary, materialize=self.materialize)
         day = DT.resolve_run_date(spark, self.run_date)
-        touched.write.mode("overwrite").parquet(f"{self._log('touched_log')}/batch_id={batch_id}")
+        plan.counted.select("file_id", *VERSION).write.mode("overwrite").parquet(
+            f"{self._log('touched_log')}/batch_id={batch_id}"
+        )
         plan.parts.withColumn("file_id", F.col("DocumentID")).write.mode("overwrite").parquet(
             f"{self._log('parts_log')}/batch_id={batch_id}"
         )
@@ -161,30 +194,38 @@ class ExtractedStream:
     # ------------------------------------------------------------------ query
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the streaming query with its checkpoint."""
-        from docingest.session import checkpoint_dir
-
         checkpoint_dir(self.spark)
         src = file_source(self.spark, self.source, SCHEMAS[self.SOURCE_TABLE],
                           self.max_files_per_trigger)
-        writer = src.writeStream.foreachBatch(self.process_batch).option(
+        writer = self.prepared(src).writeStream.outputMode("update").foreachBatch(self.process_batch).option(
             "checkpointLocation", self.checkpoint
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
+        # The query keeps the settings it starts with; the session gets its own back.
+        before = self.spark.conf.get(STATE_STORE)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(STATE_STORE, before)
 
     def run_available(self) -> None:
         """Process everything available now, then stop."""
         self.start(available_now=True).awaitTermination()
 
     # ------------------------------------------------------------------ state
+    def valid_batches(self, touched: DataFrame) -> DataFrame:
+        """``file_id, batch_id``: the last batch that cut the document which counts for the key."""
+        latest = touched.groupBy("file_id").agg(F.max(F.struct(*VERSION, "batch_id")).alias("v"))
+        return latest.select("file_id", "v.batch_id")
+
     def _latest(self, log: str) -> DataFrame:
-        """Rows of a log from the latest batch that touched their key."""
-        touched = self.spark.read.parquet(self._log("touched_log"))
-        latest = touched.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
-        return self.spark.read.parquet(self._log(log)).join(latest, ["file_id", "batch_id"])
+        """Rows of a log from the batch that is valid for their key."""
+        valid = self.valid_batches(self.spark.read.parquet(self._log("touched_log")))
+        return self.spark.read.parquet(self._log(log)).join(valid, ["file_id", "batch_id"])
 
     def current_parts(self) -> DataFrame:
         """Parts produced by the stream so far, per key from its latest batch."""

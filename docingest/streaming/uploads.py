@@ -62,6 +62,14 @@ class UploadStream(ExtractedStream):
     def _key_bucket(self, file_id) -> "F.Column":
         return F.pmod(F.xxhash64(file_id), F.lit(self.key_buckets)).cast("int")
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Notifications are processed as they come."""
+        return rows
+
+    def valid_batches(self, touched: DataFrame) -> DataFrame:
+        """``file_id, batch_id``: the last batch that touched the key."""
+        return touched.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch_id={batch_id}"

@@ -6,6 +6,7 @@ import datetime
 import os
 import random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import compare
@@ -51,9 +52,17 @@ def test_stream_equals_batch_after_restart_and_replay(spark, tmp_path):
     batches = sorted(os.listdir(str(tmp_path / "state" / "parts_log")))
     assert batches == [f"batch_id={i}" for i in range(4)]
 
+    # A batch reads only the documents it touches, however much came before: one late page costs its document alone.
+    pq.write_table(t.slice(0, 1), f"{src}/part-4.parquet")
+    query = run.start()
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] <= 2 < state["numRowsTotal"]
+    assert not compare.diff([r.asDict() for r in run.current_parts().collect()], want, COLS)
+
     # Replaying the last batch (its commit lost) leaves the same state.
     commits = tmp_path / "state" / "checkpoint" / "commits"
-    for name in ("3", ".3.crc"):
+    for name in ("4", ".4.crc"):
         if (commits / name).exists():
             os.remove(commits / name)
     run.run_available()
