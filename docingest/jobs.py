@@ -31,6 +31,7 @@ from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.plans import ingest as I
 from docingest.plans import run as RUN
+from docingest.sources import sinks
 from docingest.sources.tables import read_table
 
 DOC_KEYS = P.DOC_KEYS
@@ -171,8 +172,6 @@ def part_records(spark: SparkSession, tables_dir: str, max_bytes: int = CHECK_MA
 
 def refresh_part_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New part table with the catalog's present case and document type on every part."""
-    from docingest.sources import sinks
-
     table = SP.refresh_metadata(read_table(spark, tables_dir, "stored_parts"), read_table(spark, tables_dir, "file_catalog"))
     return spark.read.parquet(sinks.write_table(table, S.run_dir(spark, "stored-parts")))
 
@@ -299,6 +298,35 @@ def ingest_extracted_to_parts(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(_run_parts(spark, tables_dir, max_bytes)["parts"])
 
 
+def ingest_changed_documents(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Every document that counts, and whether it is new, changed or current; the first two are ingested.
+
+    The run writes their parts into the part table and then stamps their catalog rows. Run with the tables it wrote, it
+    finds only current documents, as long as none is modified on the day of the run or later.
+    """
+    plan = I.plan_parts(
+        read_table(spark, tables_dir, "extracted_pages"), read_table(spark, tables_dir, "pdf_info"),
+        read_table(spark, tables_dir, "file_catalog"), changed_only=True)
+    root = S.run_dir(spark, "changes")
+    RUN.run_parts(plan, read_table(spark, tables_dir, "stored_parts"), read_table(spark, tables_dir, "file_catalog"),
+                  root, DT.resolve_run_date(spark, run_date))
+    sizes = plan.counted.select("file_id", "n_chars", F.col("parts").cast("int").alias("parts"))
+    report = plan.candidates.join(sizes, "file_id", "left").select(
+        "file_id", "bucket", "name", "last_ingested", "action", "n_chars", "parts")
+    return spark.read.parquet(sinks.write_table(report, f"{root}/documents"))
+
+
+def withdraw_deleted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose uploaded files were all deleted, with what was removed of them.
+
+    The run writes the part table without them and the catalog without their stamps.
+    """
+    out = RUN.run_withdrawal(
+        read_table(spark, tables_dir, "upload_events"), read_table(spark, tables_dir, "stored_parts"),
+        read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "withdrawal"))
+    return spark.read.parquet(out["withdrawn"])
+
+
 def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of a full-profile run counted by outcome."""
     return I.run_report(_parts_plan(spark, tables_dir))
@@ -342,8 +370,6 @@ def pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the DOCX documents' texts as files and read them back."""
-    from docingest.sources import sinks
-
     root = S.run_dir(spark, "text-files")
     files = I.docx_text_files(read_table(spark, tables_dir, "extracted_pages"))
     sinks.write_text_files(files, root)
@@ -559,8 +585,6 @@ def _handover_outputs(plan) -> DataFrame:
 
 def write_binary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand the preview run's OCR-bound PDFs over, bytes unchanged, and read them back."""
-    from docingest.sources import sinks
-
     plan = _objects_plan(spark, tables_dir, "preview")
     root = S.run_dir(spark, "ocr-handover")
     # A name too long for any file system is not written and comes back with the reason.

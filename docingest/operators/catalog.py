@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from docingest.functions import names as N
 
 CATALOG_COLUMNS = ["FileID", "CaseID", "DocumentTypeID", "Path", "POCCreateDate", "CharsCount"]
+STAMPS = ["Path", "POCCreateDate", "CharsCount"]
 
 
 def distinct_metadata(catalog: DataFrame) -> DataFrame:
@@ -35,6 +36,18 @@ def distinct_metadata(catalog: DataFrame) -> DataFrame:
     )
 
 
+def last_ingested(catalog: DataFrame) -> DataFrame:
+    """The latest run date of each key's rows: ``file_id, last_ingested``, null if no run has stamped any."""
+    return catalog.groupBy(F.col("FileID").alias("file_id")).agg(F.max("POCCreateDate").alias("last_ingested"))
+
+
+def clear_stamps(catalog: DataFrame, keys: DataFrame) -> DataFrame:
+    """The catalog with what ingestions have stamped removed from all rows of ``keys`` (``file_id``)."""
+    gone = keys.select(F.col("file_id").alias("_gone")).distinct()
+    joined = catalog.join(gone, F.col("FileID") == F.col("_gone"), "left")
+    return joined.withColumns({c: F.when(F.col("_gone").isNull(), F.col(c)) for c in STAMPS}).select(*CATALOG_COLUMNS)
+
+
 def catalog_conflicts(catalog: DataFrame) -> DataFrame:
     """Keys whose rows repeat or disagree on ``CaseID`` or ``DocumentTypeID``."""
     stats = catalog.groupBy("FileID").agg(

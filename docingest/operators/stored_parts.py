@@ -172,9 +172,12 @@ def replace_documents(stored: DataFrame, new_parts: DataFrame, documents: DataFr
     ``documents`` lists, as ``DocumentID``, every document of the run, also
     those whose new text is empty and so has no parts.
     """
-    docs = _small_side(documents.select("DocumentID").distinct())
-    kept = stored.join(docs, "DocumentID", "left_anti")
-    return upsert_parts(kept, new_parts)
+    return upsert_parts(without_documents(stored, documents), new_parts)
+
+
+def without_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored rows of all documents but ``documents`` (``DocumentID``)."""
+    return stored.join(_small_side(documents.select("DocumentID").distinct()), "DocumentID", "left_anti").select(*PART_COLUMNS)
 
 
 def refresh_metadata(stored: DataFrame, catalog: DataFrame) -> DataFrame:

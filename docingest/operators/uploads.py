@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docingest.functions import names as N
+
 FINALIZE = "OBJECT_FINALIZE"
 DELETE = "OBJECT_DELETE"
 
@@ -59,3 +61,18 @@ def live_versions(flags: DataFrame) -> DataFrame:
 def pending_uploads(events: DataFrame) -> DataFrame:
     """Live latest version of each name: ``bucket, name, generation, size, uploaded_at``."""
     return live_versions(version_flags(events))
+
+
+def deleted_documents(events: DataFrame) -> DataFrame:
+    """Documents whose uploaded files were all deleted: ``file_id, n_files, deleted_at``.
+
+    Only supported files count. A file is deleted when its last uploaded generation was, so an upload after a deletion
+    keeps its document. ``deleted_at`` is the time of the last of these deletions.
+    """
+    kind = F.col("event_type")
+    versions = events.where(N.is_supported("name")).groupBy(*VERSION_KEYS).agg(
+        F.max(kind == FINALIZE).alias("uploaded"), F.max(F.when(kind == DELETE, F.col("event_time"))).alias("deleted_at"))
+    files = versions.where("uploaded").groupBy(*NAME_KEYS).agg(F.max(F.struct("generation", "deleted_at")).alias("v"))
+    return files.groupBy(N.file_id("name").alias("file_id")).agg(
+        F.count("*").alias("n_files"), F.count("v.deleted_at").alias("n_deleted"), F.max("v.deleted_at").alias("deleted_at"),
+    ).where("n_files = n_deleted").drop("n_deleted")

@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docingest.functions import names as N
@@ -41,7 +41,7 @@ from docingest.sources import sinks
 DOC_KEYS = P.DOC_KEYS
 
 # Outcomes of a document in a full-profile run, in the order they are tested.
-OUTCOMES = ("unsupported_type", "ocr", "missing_metadata", "superseded", "empty", "parts")
+OUTCOMES = ("unsupported_type", "ocr", "missing_metadata", "superseded", "current", "empty", "parts")
 
 
 def latest_per(docs: DataFrame, key: str, carry: list[str]) -> DataFrame:
@@ -55,6 +55,12 @@ def latest_per(docs: DataFrame, key: str, carry: list[str]) -> DataFrame:
     return best.select(key, *[F.col("_w." + c).alias(c) for c in order + extra])
 
 
+def change_action(last_ingested: str, source_modified: str) -> Column:
+    """``new`` if never ingested, ``changed`` if modified on the UTC day of the last ingestion or later, else ``current``."""
+    modified = F.date_from_unix_date(F.floor(F.unix_seconds(source_modified) / 86400).cast("int"))
+    return F.when(F.col(last_ingested).isNull(), "new").when(modified >= F.col(last_ingested), "changed").otherwise("current")
+
+
 def classified_documents(extracted_pages: DataFrame, pdf_info: DataFrame, profile: str = "full") -> DataFrame:
     """Every document with ``file_type``, ``creator``, ``route``, ``file_id`` and ``stem``."""
     d = R.with_creator(P.documents(extracted_pages), pdf_info)
@@ -73,6 +79,7 @@ class PartsPlan:
 
     documents: DataFrame   # every document with its outcome
     counted: DataFrame     # documents that are split: keys, catalog values, sizes
+    candidates: DataFrame  # documents that count for their key: keys, last_ingested, action
     parts: DataFrame       # part records, with part_number
     rejects: DataFrame     # bucket, name, reason
     catalog_updates: DataFrame  # file_id, Path, CharsCount
@@ -82,9 +89,13 @@ class PartsPlan:
 
 def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFrame,
                max_bytes: int = PF.DEFAULT_MAX_BYTES, boundary: str = "drop",
-               materialize: bool = True) -> PartsPlan:
+               materialize: bool = True, changed_only: bool = False) -> PartsPlan:
     """Full profile into parts: the flagship ingestion of decoded text.
 
+    With ``changed_only``, documents that the catalog shows as ingested after
+    their last change are left as they are: their text is neither measured nor
+    cut, and the catalog gets no update for them.
+
     With ``materialize`` the counted documents (one small row each), which the
     cut and every report read, are checkpointed once in the shared folder.
     """
@@ -95,7 +106,16 @@ def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFra
         F.col("FileID").alias("file_id"), "CaseID", "DocumentTypeID"
     )
     heads = winners.join(meta, "file_id")
-    sizes = D.text_sizes(extracted_pages, "full").withColumn("parts", OP.part_count("n_bytes", max_bytes, boundary))
+    dated = heads.join(C.last_ingested(catalog), "file_id", "left")
+    candidates = dated.withColumn("action", change_action("last_ingested", "source_modified"))
+    measured = extracted_pages
+    if changed_only:
+        if materialize:
+            checkpoint_dir(candidates.sparkSession)
+            candidates = candidates.checkpoint(eager=True)
+        heads = candidates.where("action <> 'current'")
+        measured = extracted_pages.join(heads.select(*DOC_KEYS), DOC_KEYS, "left_semi")
+    sizes = D.text_sizes(measured, "full").withColumn("parts", OP.part_count("n_bytes", max_bytes, boundary))
     counted = heads.join(sizes, DOC_KEYS, "left").select(
         *DOC_KEYS, "file_id", "stem", "source_modified", "CaseID", "DocumentTypeID",
         F.coalesce("n_chars", F.lit(0).cast("bigint")).alias("n_chars"),
@@ -109,12 +129,16 @@ def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFra
     parts = OP.part_records(OP.cut_parts(pieces, DOC_KEYS, max_bytes, boundary), counted)
 
     catalogued = C.catalog_keys(catalog).withColumn("_catalogued", F.lit(True))
-    flags = counted.select(*DOC_KEYS, F.lit(True).alias("_counted"), "n_bytes")
+    flags = counted.select(*DOC_KEYS, F.lit("ingested").alias("_counted"), "n_bytes")
+    if changed_only:
+        flags = flags.unionByName(candidates.where("action = 'current'").select(
+            *DOC_KEYS, F.lit("current").alias("_counted")), allowMissingColumns=True)
     outcome = (
         F.when(~N.is_supported("name"), "unsupported_type")
         .when(F.col("route") == "ocr", "ocr")
         .when(F.col("_catalogued").isNull(), "missing_metadata")
         .when(F.col("_counted").isNull(), "superseded")
+        .when(F.col("_counted") == "current", "current")
         .when(F.col("n_bytes") == 0, "empty")
         .otherwise("parts")
     )
@@ -131,7 +155,7 @@ def plan_parts(extracted_pages: DataFrame, pdf_info: DataFrame, catalog: DataFra
         N.output_name("name", "full").alias("Path"),
         F.col("n_chars").alias("CharsCount"),
     )
-    return PartsPlan(documents, counted, parts, rejects, updates, max_bytes, boundary)
+    return PartsPlan(documents, counted, candidates, parts, rejects, updates, max_bytes, boundary)
 
 
 def run_report(plan: PartsPlan) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
+from docingest.operators import uploads as U
+from docingest.sources import part_versions as PV
 from docingest.sources import sinks
 
 
@@ -27,7 +29,7 @@ def _table(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
-def run_parts(plan, stored: DataFrame, catalog: DataFrame, out_dir: str, run_date: _dt.date,
+def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, run_date: _dt.date,
               replace_document: bool = False) -> dict[str, str]:
     """Write a parts run: the new parts, the part table with them, the rejects, then the catalog.
 
@@ -35,17 +37,22 @@ def run_parts(plan, stored: DataFrame, catalog: DataFrame, out_dir: str, run_dat
     stored files. Parts are upserted by key into ``stored``; with
     ``replace_document`` every older part of a re-ingested document is
     dropped too (a document whose new text is empty then keeps no parts).
+
+    ``stored`` is the part table, or a version of it (:mod:`docingest.sources.part_versions`); then
+    only the key buckets of the run's documents are read and written, and
+    ``stored_parts`` names the next version.
     """
     out = {"parts": sinks.write_table(plan.parts, _table(out_dir, "parts"))}
     # Reading the written parts spares cutting the texts again for the keys to replace.
-    written = stored.sparkSession.read.schema(plan.parts.schema).parquet(out["parts"])
-    new_parts = written.drop("part_number")
-    if replace_document:
-        docs = plan.counted.select(F.col("file_id").alias("DocumentID"))
-        table = SP.replace_documents(stored, new_parts, docs)
+    spark = catalog.sparkSession
+    new_parts = spark.read.schema(plan.parts.schema).parquet(out["parts"]).drop("part_number")
+    docs = plan.counted.select(F.col("file_id").alias("DocumentID")) if replace_document else None
+    root = _table(out_dir, "stored_parts")
+    if isinstance(stored, str):
+        out["stored_parts"] = PV.update(spark, stored, root, new_parts, docs)
     else:
-        table = SP.upsert_parts(stored, new_parts)
-    out["stored_parts"] = sinks.write_table(table, _table(out_dir, "stored_parts"))
+        table = SP.upsert_parts(stored, new_parts) if docs is None else SP.replace_documents(stored, new_parts, docs)
+        out["stored_parts"] = sinks.write_table(table, root)
     if hasattr(plan, "rejects"):
         rejects = plan.rejects
     else:
@@ -56,6 +63,24 @@ def run_parts(plan, stored: DataFrame, catalog: DataFrame, out_dir: str, run_dat
     return out
 
 
+def run_withdrawal(events: DataFrame, stored: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, str]:
+    """Withdraw the documents whose uploaded files were all deleted: from the part table, then from the catalog.
+
+    The report, written first, has a row for each of them: ``file_id, n_files, deleted_at``, the removed parts (``n_parts``) and
+    the catalog rows that had been stamped (``n_catalog_rows``).
+    """
+    n_parts = stored.groupBy(F.col("DocumentID").alias("file_id")).agg(F.count("*").alias("n_parts"))
+    stamped = F.coalesce(*[F.col(c).cast("string") for c in C.STAMPS]).isNotNull()
+    n_rows = catalog.where(stamped).groupBy(F.col("FileID").alias("file_id")).agg(F.count("*").alias("n_catalog_rows"))
+    report = U.deleted_documents(events).join(n_parts, "file_id", "left").join(n_rows, "file_id", "left").fillna(0, ["n_parts", "n_catalog_rows"])
+    out = {"withdrawn": sinks.write_table(report, _table(out_dir, "withdrawn"))}
+    gone = stored.sparkSession.read.schema(report.schema).parquet(out["withdrawn"]).select("file_id")
+    kept = SP.without_documents(stored, gone.select(F.col("file_id").alias("DocumentID")))
+    out["stored_parts"] = sinks.write_table(kept, _table(out_dir, "stored_parts"))
+    out["file_catalog"] = sinks.write_table(C.clear_stamps(catalog, gone), _table(out_dir, "file_catalog"))
+    return out
+
+
 def run_files(plan, catalog: DataFrame | None, text_root: str, out_dir: str,
               run_date: _dt.date, set_chars: bool = True) -> dict[str, str]:
     """Write a text-file run: the files, any OCR hand-overs, then the catalog.

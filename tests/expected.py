@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from brute import (
-    M_CHECK, RUN_DATE, base, catalog, creators, cut_drop, cut_keep, doc_pages, docs, fid, flagship,
+    M_CHECK, M_FULL, RUN_DATE, base, catalog, creators, cut_drop, cut_keep, doc_pages, docs, fid, flagship,
     ftype, full_text, is_rtl_first_letter, load, meta, order_key, pages, part_n, raw_text,
     ready_full, rev, stem, stored, with_suffix,
 )
@@ -520,3 +520,34 @@ def ingest_extracted_basic(t):
             text = m.get(None) or ""
         out.append(dict(route=route, dest_name=dest, bucket=d[0], name=d[1], text=text))
     return out
+
+
+def ingest_changed_documents(t):
+    last, modified = {}, docs(t)
+    for r in catalog(t):
+        if r["POCCreateDate"] is not None:
+            last[r["FileID"]] = max(r["POCCreateDate"], last.get(r["FileID"], r["POCCreateDate"]))
+    out = []
+    for k, (d, text) in flagship(t)[1].items():
+        day = modified[d].date()
+        action = "new" if k not in last else "changed" if day >= last[k] else "current"
+        done = action == "current"
+        out.append(dict(file_id=k, bucket=d[0], name=d[1], last_ingested=last.get(k), action=action,
+                        n_chars=None if done else len(text), parts=None if done else len(cut_drop(text, M_FULL))))
+    return out
+
+
+def withdraw_deleted_documents(t):
+    uploaded, deleted = {}, {}
+    for r in load(t, "upload_events"):
+        key, generation = (r["bucket"], r["name"]), r["generation"]
+        if r["event_type"] == "OBJECT_FINALIZE" and ftype(r["name"]) in ("pdf", "docx"):
+            uploaded[key] = max(generation, uploaded.get(key, generation))
+        elif r["event_type"] == "OBJECT_DELETE":
+            deleted[key, generation] = max(r["event_time"], deleted.get((key, generation), r["event_time"]))
+    files = {}
+    for key, generation in uploaded.items():
+        files.setdefault(fid(key[1]), []).append(deleted.get((key, generation)))
+    return [dict(file_id=k, n_files=len(times), deleted_at=max(times), n_parts=sum(r["DocumentID"] == k for r in stored(t)),
+                 n_catalog_rows=sum(r["FileID"] == k and any(r[c] is not None for c in ("Path", "POCCreateDate", "CharsCount")) for r in catalog(t)))
+            for k, times in files.items() if None not in times]

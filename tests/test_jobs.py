@@ -22,6 +22,7 @@ JOBS = [
     "ingest_extracted_to_parts", "ingest_run_report", "reingest_replace_document",
     "ingest_extracted_to_files", "ingest_extracted_preview", "pending_uploads",
     "write_text_files", "refresh_part_metadata", "case_readiness", "ingest_extracted_basic",
+    "ingest_changed_documents", "withdraw_deleted_documents",
 ]
 
 COLUMNS = {
