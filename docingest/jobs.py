@@ -373,7 +373,9 @@ def write_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = S.run_dir(spark, "text-files")
     files = I.docx_text_files(read_table(spark, tables_dir, "extracted_pages"))
     sinks.write_text_files(files, root)
-    return sinks.read_files(spark, root, files.select("path"))
+    read = sinks.read_files(spark, root, files.select("path"))
+    missing = F.col("error").isNotNull()
+    return read.select("path", F.when(missing, F.raise_error("error").cast("binary")).otherwise(F.col("content")).alias("content"), "n_bytes")
 
 
 def ingest_extracted_stream(spark: SparkSession, tables_dir: str,
@@ -543,15 +545,25 @@ def ingest_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_objects"))
 
 
+def _run_stored_files(spark, tables_dir, max_bytes=PF.DEFAULT_MAX_BYTES) -> dict[str, str]:
+    """Write a full-profile run over the stored files below a new folder; the locations of its outputs."""
+    return RUN.run_stored_files(
+        _objects_plan(spark, tables_dir, "full", max_bytes), read_table(spark, tables_dir, "stored_parts"),
+        read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "stored-files"), RUN_DATE)
+
+
 def ingest_to_parts(spark: SparkSession, tables_dir: str,
                     max_bytes: int = PF.DEFAULT_MAX_BYTES) -> DataFrame:
-    """Parts of every current stored file sent to the datastore, full profile."""
-    return _objects_plan(spark, tables_dir, "full", max_bytes).parts
+    """Parts of every current stored file sent to the datastore, full profile.
+
+    The run also writes the text files of those sent to storage, the part table, the rejects and, last, the catalog.
+    """
+    return spark.read.parquet(_run_stored_files(spark, tables_dir, max_bytes)["parts"])
 
 
 def ingest_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text files of every current stored file sent to storage, full profile."""
-    return _objects_plan(spark, tables_dir, "full").files
+    """Text files of every current stored file sent to storage; the run writes all that :func:`ingest_to_parts` does."""
+    return spark.read.parquet(_run_stored_files(spark, tables_dir)["texts"])
 
 
 def update_catalog_from_files(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -564,13 +576,16 @@ def update_catalog_from_files(spark: SparkSession, tables_dir: str, run_date=RUN
 
 
 def ingest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview profile over the stored files: every written text file and OCR hand-over."""
-    return _handover_outputs(_objects_plan(spark, tables_dir, "preview"))
+    """Preview profile over the stored files: every text file and every PDF copied for OCR; the catalog is stamped last."""
+    plan = _objects_plan(spark, tables_dir, "preview")
+    out = RUN.run_outputs(plan, _handover_outputs(plan), read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "preview"), RUN_DATE)
+    return spark.read.parquet(out["outputs"])
 
 
 def convert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Basic profile over the stored files: every written text file and OCR hand-over."""
-    return _handover_outputs(_objects_plan(spark, tables_dir, "basic"))
+    """Basic profile over the stored files: every text file and every PDF copied for OCR, all written."""
+    plan = _objects_plan(spark, tables_dir, "basic")
+    return spark.read.parquet(RUN.run_outputs(plan, _handover_outputs(plan), None, S.run_dir(spark, "basic"), RUN_DATE)["outputs"])
 
 
 def _handover_outputs(plan) -> DataFrame:

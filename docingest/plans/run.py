@@ -29,6 +29,34 @@ def _table(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def file_rejects(plan) -> DataFrame:
+    """The stored files that a run sets aside, with the reason."""
+    return plan.outcomes.where(~F.col("outcome").isin("parts", "file", "empty")).select(
+        "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error")
+
+
+def run_stored_files(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, run_date: _dt.date) -> dict[str, str]:
+    """Write a whole full-profile run over stored files: text files, parts, part table, rejects, then the catalog."""
+    return run_texts(plan.files, None, out_dir) | run_parts(plan, stored, catalog, out_dir, run_date)
+
+
+def run_outputs(plan, outputs: DataFrame, catalog: DataFrame | None, out_dir: str, run_date: _dt.date) -> dict[str, str]:
+    """Write a preview or basic run over stored files: text files and PDFs for OCR, the rejects, then the catalog if given.
+
+    ``outputs`` (``path, kind, content``) is written as a table first and then as files in a folder for each kind, bytes
+    unchanged. Names that no file system stores stay in the table alone.
+    """
+    out = {"outputs": sinks.write_table(outputs, _table(out_dir, "outputs"))}
+    written = outputs.sparkSession.read.schema(outputs.schema).parquet(out["outputs"]).where(sinks.fits_names("path"))
+    for kind in ("text", "ocr"):
+        out[kind] = _table(out_dir, kind)
+        sinks.write_files(written.where(F.col("kind") == kind), out[kind])
+    out["rejects"] = sinks.write_table(file_rejects(plan), _table(out_dir, "rejects"))
+    if catalog is not None:
+        out["file_catalog"] = run_catalog(catalog, plan.catalog_updates, out_dir, run_date, set_chars=False)
+    return out
+
+
 def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, run_date: _dt.date,
               replace_document: bool = False) -> dict[str, str]:
     """Write a parts run: the new parts, the part table with them, the rejects, then the catalog.
@@ -53,12 +81,7 @@ def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, r
     else:
         table = SP.upsert_parts(stored, new_parts) if docs is None else SP.replace_documents(stored, new_parts, docs)
         out["stored_parts"] = sinks.write_table(table, root)
-    if hasattr(plan, "rejects"):
-        rejects = plan.rejects
-    else:
-        rejects = plan.outcomes.where(~F.col("outcome").isin("parts", "file", "empty")).select(
-            "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error")
-    out["rejects"] = sinks.write_table(rejects, _table(out_dir, "rejects"))
+    out["rejects"] = sinks.write_table(plan.rejects if hasattr(plan, "rejects") else file_rejects(plan), _table(out_dir, "rejects"))
     out["file_catalog"] = run_catalog(catalog, plan.catalog_updates, out_dir, run_date)
     return out
 
@@ -102,8 +125,8 @@ def run_files(plan, catalog: DataFrame | None, text_root: str, out_dir: str,
     return out
 
 
-def run_texts(texts: DataFrame, rejects: DataFrame, out_dir: str, path_col: str = "path", is_file: str = "true") -> dict[str, str]:
-    """Write a run over decoded text: its rows as a table, then from it the text files, then the rejects.
+def run_texts(texts: DataFrame, rejects: DataFrame | None, out_dir: str, path_col: str = "path", is_file: str = "true") -> dict[str, str]:
+    """Write the texts of a run: its rows as a table, then from it the text files, then the rejects if given.
 
     ``is_file`` is the condition under which a row's ``text`` becomes the file named by ``path_col``. Names that no
     file system stores stay in the table alone.
@@ -112,7 +135,8 @@ def run_texts(texts: DataFrame, rejects: DataFrame, out_dir: str, path_col: str
     written = texts.sparkSession.read.parquet(out["texts"])
     files = written.where(F.expr(is_file) & sinks.fits_names(path_col))
     sinks.write_text_files(files.select(F.col(path_col).alias("path"), "text"), out["text"])
-    out["rejects"] = sinks.write_table(rejects, _table(out_dir, "rejects"))
+    if rejects is not None:
+        out["rejects"] = sinks.write_table(rejects, _table(out_dir, "rejects"))
     return out
 
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatch
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docingest.session import local_path, ship_package
-from docingest.sources.tables import folder_names, shared_path
+from docingest.session import checkpoint_dir, local_path, ship_package
+from docingest.sources.tables import shared_path
 
 FETCH_SCHEMA = "bucket string, name string, content binary, error string"
 
@@ -78,42 +79,76 @@ def fetch_documents(manifest: DataFrame, base: str, max_bytes: int | None = None
     return m.mapInArrow(_fetch_batches(shared_path(manifest.sparkSession, base), max_bytes), FETCH_SCHEMA)
 
 
-def _scan(base: str, glob: str | None):
+LISTING = "name string, is_folder boolean, size bigint, modification_time timestamp"
+SCANNED = "name string, content binary, size bigint, modification_time timestamp"
+BYTES_PER_TASK = 128 << 20
+
+
+def _list(base: str, glob: str | None):
+    """List what lies right below each folder, in batches of rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
         filesystem, root = _open_root(base)
         for batch in batches:
-            for entry in batch.column("entry").to_pylist():
-                path = object_path(root, "", entry)
-                found = filesystem.get_file_info(path)
-                inside = filesystem.get_file_info(fs.FileSelector(path, recursive=True)) if found.type == fs.FileType.Directory else [found]
-                for info in inside:
-                    if info.type == fs.FileType.File and (glob is None or fnmatch(info.base_name, glob)):
-                        with filesystem.open_input_stream(info.path) as f:
-                            content = f.read()
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([info.path[len(root.rstrip("/")) + 1:]]), pa.array([content], pa.binary()),
-                             pa.array([len(content)], pa.int64()), pa.array([info.mtime], pa.timestamp("us", "UTC"))],
-                            names=["name", "content", "size", "modification_time"])
+            for folder in batch.column("name").to_pylist():
+                path = object_path(root, "", folder) if folder else root
+                if filesystem.get_file_info(path).type != fs.FileType.Directory:
+                    continue
+                found = [i for i in filesystem.get_file_info(fs.FileSelector(path))
+                         if i.type == fs.FileType.Directory or glob is None or fnmatch(i.base_name, glob)]
+                for at in range(0, len(found), 10_000):
+                    part = found[at:at + 10_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i.path[len(root.rstrip("/")) + 1:] for i in part], pa.string()),
+                         pa.array([i.type == fs.FileType.Directory for i in part], pa.bool_()),
+                         pa.array([i.size for i in part], pa.int64()), pa.array([i.mtime for i in part], pa.timestamp("us", "UTC"))],
+                        names=["name", "is_folder", "size", "modification_time"])
+    return run
+
+
+def list_documents(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``root``: ``name`` (path below the root), ``size`` and ``modification_time``.
+
+    Folders are listed level by level on the executors, each folder by one task, and the names stay in the
+    cluster's checkpoint folder; the driver only learns whether there is a further level.
+    """
+    ship_package(spark)
+    checkpoint_dir(spark)
+    root, files = shared_path(spark, root), []
+    folders = spark.createDataFrame([("",)], "name string")
+    while not folders.isEmpty():
+        listed = folders.mapInArrow(_list(root, glob), LISTING).checkpoint(eager=True)
+        files.append(listed.where("not is_folder").drop("is_folder"))
+        folders = listed.where("is_folder").select("name").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.unionByName, files)
+
+
+def _scan(base: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _open_root(base)
+        for batch in batches:
+            for i, name in enumerate(batch.column("name").to_pylist()):
+                with filesystem.open_input_stream(object_path(root, "", name)) as f:
+                    content = f.read()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("name")[i:i + 1], pa.array([content], pa.binary()), pa.array([len(content)], pa.int64()),
+                     batch.column("modification_time")[i:i + 1]],
+                    names=["name", "content", "size", "modification_time"])
     return run
 
 
 def scan_documents(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every file below ``root``: ``name`` (path below the root), ``content``, size and time.
 
-    Empty files and names that start with ``_`` or ``.`` are included. The driver lists the first two levels of folders only;
-    executors list and read what is below.
+    Empty files and names that start with ``_`` or ``.`` are included. Files are found by :func:`list_documents` and dealt out
+    by their number and size, so neither a flat folder nor a deep one falls to one task.
     """
-    ship_package(spark)
-    root = shared_path(spark, root)
-    entries = []
-    for name in folder_names(spark, root) or ():
-        below = folder_names(spark, f"{root}/{name}")
-        entries += [name] if below is None else [f"{name}/{b}" for b in below]
-    rows = spark.createDataFrame([(e,) for e in entries], "entry string")
-    spread = rows.repartition(max(min(len(entries), 4 * spark.sparkContext.defaultParallelism), 1))
-    return spread.mapInArrow(_scan(root, glob), "name string, content binary, size bigint, modification_time timestamp")
+    files = list_documents(spark, root, glob)
+    n_files, n_bytes = files.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = max(min(n_files, 4 * spark.sparkContext.defaultParallelism), n_bytes // BYTES_PER_TASK, 1)
+    dealt = files.select("name", "modification_time").repartition(tasks)
+    return dealt.mapInArrow(_scan(shared_path(spark, root)), SCANNED)
 
 
 def read_files(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:

@@ -12,10 +12,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from table_folders import table_dirs
 from docingest import jobs
+from docingest.sources import files as FS
+from docingest.sources import sinks
+from docingest.sources.tables import read_table
 from docingest.sources import decode as DEC
 
 M = 850_000
@@ -115,3 +119,47 @@ def test_full_run_over_stored_files(spark, tables):
     got_parts = [r.asDict() for r in jobs.ingest_to_parts(spark, tables).collect()]
     msg = compare.diff(got_parts, parts, list(parts[0]) if parts else ["part_key"])
     assert not msg, msg
+
+
+def run_of(df):
+    return df.inputFiles()[0].rsplit("/", 2)[0]
+
+
+def test_stored_file_runs_write_everything_they_name(spark):
+    tables = table_dirs()[0]
+    stamped = "POCCreateDate = date'2024-01-01'"
+    run = run_of(jobs.ingest_to_parts(spark, tables))
+    texts = spark.read.parquet(f"{run}/texts")
+    written = {r["path"]: bytes(r["content"]) for r in sinks.read_files(spark, f"{run}/text", texts.where(sinks.fits_names("path")).select("path")).collect()}
+    assert written and written == {r["path"]: r["text"].encode() for r in texts.where(sinks.fits_names("path")).collect()}
+    keys = {r[0] for r in spark.read.parquet(f"{run}/stored_parts").select("part_key").collect()}
+    assert {r[0] for r in spark.read.parquet(f"{run}/parts").select("part_key").collect()} <= keys
+    assert spark.read.parquet(f"{run}/rejects").count() and spark.read.parquet(f"{run}/file_catalog").where(stamped).count()
+
+    stored = {bytes(r["content"]) for r in read_table(spark, tables, "bucket_objects").select("content").collect()}
+    for job, catalogued in ((jobs.ingest_preview, True), (jobs.convert_documents, False)):
+        outputs = job(spark, tables)
+        run = run_of(outputs)
+        for kind in ("text", "ocr"):
+            rows = outputs.where((F.col("kind") == kind) & sinks.fits_names("path")).collect()
+            files = {r["path"]: r["content"] for r in sinks.read_files(spark, f"{run}/{kind}", spark.createDataFrame([(r["path"],) for r in rows], "path string")).collect()}
+            assert rows and files == {r["path"]: r["content"] for r in rows}
+            assert kind == "text" or {bytes(c) for c in files.values()} <= stored
+        assert spark.read.parquet(f"{run}/rejects").count()
+        assert not catalogued or spark.read.parquet(f"{run}/file_catalog").where(stamped).count()
+
+
+def test_scan_finds_files_at_every_level(spark, tmp_path):
+    want = {}
+    for i in range(2500):
+        want[f"flat/_{i}.txt"] = str(i).encode()
+    for name in ("top.pdf", "a/b/c/d/deep.pdf", "a/.hidden", "a/empty", "a b/é.pdf"):
+        want[name] = b"" if name == "a/empty" else name.encode()
+    (tmp_path / "nothing/below").mkdir(parents=True)
+    for name, content in want.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = FS.scan_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(want) and {r["name"]: bytes(r["content"]) for r in found} == want and all(r["size"] == len(r["content"]) for r in found)
+    assert {r["name"] for r in FS.list_documents(spark, str(tmp_path), "*.pdf").collect()} == {n for n in want if n.endswith(".pdf")}
+    assert FS.scan_documents(spark, str(tmp_path / "absent")).count() == 0
