@@ -6,7 +6,7 @@ Examples::
     python -m docingest --tables /data/tables --out /data/runs/p1 --source pages files
     python -m docingest --tables /data/tables --out /data/runs/p2 preview
 
-``--source objects`` (the default) decodes the stored files of
+``--source stored`` (the default) decodes the stored files of
 ``bucket_objects``: ``full`` sends each file to its requested destination
 (parts or a text file), ``preview`` and ``basic`` write text files and OCR
 hand-overs. ``--source pages`` starts from already decoded text
@@ -26,7 +26,7 @@ import json
 from docingest.functions import dates as DT
 from docingest.functions import parts as PF
 from docingest.plans import ingest as I
-from docingest.plans import objects as O
+from docingest.plans import stored_files as O
 from docingest.plans import run as RUN
 from docingest.session import build_session
 from docingest.sources.tables import read_table
@@ -38,8 +38,8 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
                         help="profile to run; files only with --source pages")
     parser.add_argument("--tables", required=True, help="folder holding {table}.parquet")
     parser.add_argument("--out", required=True, help="new folder for this run's outputs")
-    parser.add_argument("--source", choices=["objects", "pages"], default="objects",
-                        help="objects: stored files (bucket_objects); pages: decoded text")
+    parser.add_argument("--source", choices=["stored", "pages"], default="stored",
+                        help="stored: stored files (bucket_objects); pages: decoded text")
     parser.add_argument("--run-date", default=None, help="YYYY-MM-DD; default: today")
     parser.add_argument("--max-bytes", type=int, default=PF.DEFAULT_MAX_BYTES,
                         help="largest part in UTF-8 bytes")
@@ -48,8 +48,8 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     parser.add_argument("--master", default=None,
                         help="Spark master when not run by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
-    if (args.source, args.mode) not in {("objects", "full"), ("objects", "preview"),
-                                        ("objects", "basic"), ("pages", "full"), ("pages", "files")}:
+    if (args.source, args.mode) not in {("stored", "full"), ("stored", "preview"),
+                                        ("stored", "basic"), ("pages", "full"), ("pages", "files")}:
         parser.error(f"--source {args.source} does not support {args.mode}")
 
     spark = build_session(args.master)
@@ -58,9 +58,9 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     catalog = read_table(spark, args.tables, "file_catalog")
     written: dict[str, str] = {}
 
-    if args.source == "objects":
-        objects = read_table(spark, args.tables, "bucket_objects")
-        plan = O.plan_objects(objects, catalog, O.decode_objects(objects, args.mode), args.mode,
+    if args.source == "stored":
+        uploaded = read_table(spark, args.tables, "bucket_objects")
+        plan = O.plan_stored_files(uploaded, catalog, O.decode_files(uploaded, args.mode), args.mode,
                               args.max_bytes)
         if args.mode == "full":
             # Text files first; the parts run writes the catalog last, for both destinations.

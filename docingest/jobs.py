@@ -391,31 +391,31 @@ def ingest_extracted_stream(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- stored files
 
-def _objects(spark, tables_dir) -> DataFrame:
+def _uploaded(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "bucket_objects")
 
 
 def _decoded(spark, tables_dir, profile: str = "full") -> DataFrame:
-    from docingest.plans import objects as O
+    from docingest.plans import stored_files as O
 
-    return O.decode_objects(_objects(spark, tables_dir), profile)
+    return O.decode_files(_uploaded(spark, tables_dir), profile)
 
 
-def _objects_plan(spark, tables_dir, profile: str = "full", max_bytes: int = PF.DEFAULT_MAX_BYTES):
-    from docingest.plans import objects as O
+def _stored_files_plan(spark, tables_dir, profile: str = "full", max_bytes: int = PF.DEFAULT_MAX_BYTES):
+    from docingest.plans import stored_files as O
 
-    objects = _objects(spark, tables_dir)
-    decoded = O.decode_objects(objects, profile)
+    uploaded = _uploaded(spark, tables_dir)
+    decoded = O.decode_files(uploaded, profile)
     catalog = read_table(spark, tables_dir, "file_catalog")
-    return O.plan_objects(objects, catalog, decoded, profile, max_bytes)
+    return O.plan_stored_files(uploaded, catalog, decoded, profile, max_bytes)
 
 
 def file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored name under the naming rules: type, keys and output names."""
     from docingest.functions import names as N
 
-    objects = _objects(spark, tables_dir).select("object_id", "bucket", "name")
-    return objects.select(
+    uploaded = _uploaded(spark, tables_dir).select("object_id", "bucket", "name")
+    return uploaded.select(
         "object_id", "bucket", "name",
         N.file_type("name").alias("file_type"),
         N.is_supported("name").alias("supported"),
@@ -435,7 +435,7 @@ def sanitize_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored root name reduced to ASCII letters, digits and ``-``."""
     from docingest.functions import names as N
 
-    buckets = _objects(spark, tables_dir).select("bucket").distinct()
+    buckets = _uploaded(spark, tables_dir).select("bucket").distinct()
     return buckets.select("bucket", N.sanitize_bucket("bucket").alias("output_bucket"))
 
 
@@ -443,8 +443,8 @@ def filter_supported(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored object versions whose type is exactly ``pdf`` or ``docx``."""
     from docingest.functions import names as N
 
-    objects = _objects(spark, tables_dir).select("object_id", "bucket", "name", "generation", "size")
-    return objects.where(N.is_supported("name")).withColumn("file_type", N.file_type("name"))
+    uploaded = _uploaded(spark, tables_dir).select("object_id", "bucket", "name", "generation", "size")
+    return uploaded.where(N.is_supported("name")).withColumn("file_type", N.file_type("name"))
 
 
 def pdf_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,7 +452,7 @@ def pdf_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     from docingest.functions import names as N
     from docingest.sources import decode as DEC
 
-    pdfs = _objects(spark, tables_dir).where(N.file_type("name") == "pdf").select(
+    pdfs = _uploaded(spark, tables_dir).where(N.file_type("name") == "pdf").select(
         "object_id", "bucket", "name", "generation", "content"
     )
     decoded = DEC.decode_documents(pdfs, skip_pages=DEC.never_read_pages, hand_over=False)
@@ -467,7 +467,7 @@ def pdf_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from docingest.functions import names as N
     from docingest.sources import decode as DEC
 
-    pdfs = _objects(spark, tables_dir).where(N.file_type("name") == "pdf").select(
+    pdfs = _uploaded(spark, tables_dir).where(N.file_type("name") == "pdf").select(
         "object_id", "bucket", "name", "generation", "content"
     )
     decoded = DEC.decode_documents(pdfs)
@@ -482,7 +482,7 @@ def docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     from docingest.functions import names as N
     from docingest.sources import decode as DEC
 
-    docs = _objects(spark, tables_dir).where(N.file_type("name") == "docx").select(
+    docs = _uploaded(spark, tables_dir).where(N.file_type("name") == "docx").select(
         "object_id", "bucket", "name", "generation", "content"
     )
     return DEC.decode_documents(docs).select(
@@ -494,11 +494,11 @@ def docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-profile route, final text and output name of every current stored file."""
     from docingest.functions import names as N
-    from docingest.plans import objects as O
+    from docingest.plans import stored_files as O
 
-    objects = _objects(spark, tables_dir)
-    decoded = O.decode_objects(objects, "full")
-    base = O._base(objects, decoded, "full").where(F.col("is_current"))
+    uploaded = _uploaded(spark, tables_dir)
+    decoded = O.decode_files(uploaded, "full")
+    base = O._base(uploaded, decoded, "full").where(F.col("is_current"))
     ready = decoded.join(base.where(F.col("route") == "extract").select("object_id"),
                          "object_id", "left_semi")
     text = D.texts(O._texts(ready, "full"))
@@ -515,14 +515,14 @@ def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_files_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every stored object version in a full-profile run."""
-    return _objects_plan(spark, tables_dir).outcomes
+    return _stored_files_plan(spark, tables_dir).outcomes
 
 
 def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object versions a full-profile run sets aside, with the reason."""
-    from docingest.plans import objects as O
+    from docingest.plans import stored_files as O
 
-    outcomes = _objects_plan(spark, tables_dir).outcomes
+    outcomes = _stored_files_plan(spark, tables_dir).outcomes
     return outcomes.where(F.col("outcome").isin(*O.REJECT_REASONS)).select(
         "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error"
     )
@@ -530,9 +530,9 @@ def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each extracted current file's text goes: parts, a text file, or a bad request."""
-    from docingest.plans import objects as O
+    from docingest.plans import stored_files as O
 
-    outcomes = _objects_plan(spark, tables_dir).outcomes.where(F.col("route") == "extract")
+    outcomes = _stored_files_plan(spark, tables_dir).outcomes.where(F.col("route") == "extract")
     return outcomes.select(
         "object_id", "bucket", "name", "generation", "destination",
         O.destination_target("destination").alias("target"),
@@ -541,14 +541,14 @@ def route_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored object versions of a full-profile run counted by outcome."""
-    outcomes = _objects_plan(spark, tables_dir).outcomes
-    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_objects"))
+    outcomes = _stored_files_plan(spark, tables_dir).outcomes
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_files"))
 
 
 def _run_stored_files(spark, tables_dir, max_bytes=PF.DEFAULT_MAX_BYTES) -> dict[str, str]:
     """Write a full-profile run over the stored files below a new folder; the locations of its outputs."""
     return RUN.run_stored_files(
-        _objects_plan(spark, tables_dir, "full", max_bytes), read_table(spark, tables_dir, "stored_parts"),
+        _stored_files_plan(spark, tables_dir, "full", max_bytes), read_table(spark, tables_dir, "stored_parts"),
         read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "stored-files"), RUN_DATE)
 
 
@@ -568,23 +568,23 @@ def ingest_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_catalog_from_files(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """The catalog after a full-profile run over the stored files."""
-    from docingest.plans import objects as O
+    from docingest.plans import stored_files as O
 
-    plan = _objects_plan(spark, tables_dir, "full")
+    plan = _stored_files_plan(spark, tables_dir, "full")
     catalog = read_table(spark, tables_dir, "file_catalog")
     return O.apply_catalog(catalog, plan, DT.resolve_run_date(spark, run_date))
 
 
 def ingest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview profile over the stored files: every text file and every PDF copied for OCR; the catalog is stamped last."""
-    plan = _objects_plan(spark, tables_dir, "preview")
+    plan = _stored_files_plan(spark, tables_dir, "preview")
     out = RUN.run_outputs(plan, _handover_outputs(plan), read_table(spark, tables_dir, "file_catalog"), S.run_dir(spark, "preview"), RUN_DATE)
     return spark.read.parquet(out["outputs"])
 
 
 def convert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic profile over the stored files: every text file and every PDF copied for OCR, all written."""
-    plan = _objects_plan(spark, tables_dir, "basic")
+    plan = _stored_files_plan(spark, tables_dir, "basic")
     return spark.read.parquet(RUN.run_outputs(plan, _handover_outputs(plan), None, S.run_dir(spark, "basic"), RUN_DATE)["outputs"])
 
 
@@ -600,7 +600,7 @@ def _handover_outputs(plan) -> DataFrame:
 
 def write_binary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand the preview run's OCR-bound PDFs over, bytes unchanged, and read them back."""
-    plan = _objects_plan(spark, tables_dir, "preview")
+    plan = _stored_files_plan(spark, tables_dir, "preview")
     root = S.run_dir(spark, "ocr-handover")
     # A name too long for any file system is not written and comes back with the reason.
     sinks.write_files(plan.handovers.where(sinks.fits_names("path")).select("path", "content"), root)

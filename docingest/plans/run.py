@@ -1,6 +1,6 @@
 """Writing a run's outputs, in the order that keeps them consistent.
 
-A plan (:mod:`docingest.plans.ingest` or :mod:`docingest.plans.objects`) is
+A plan (:mod:`docingest.plans.ingest` or :mod:`docingest.plans.stored_files`) is
 a set of lazy DataFrames. The functions here write them: text outputs first
 (the new parts by themselves, or text files), then the part table, then the reject report, and the catalog **last**, so
 the catalog never names an output that was not written. Every table is

@@ -6,7 +6,7 @@ content, modification_time`` and, for the ``full`` profile, the requested
 
 Plan shape:
 
-1. **decode** (:func:`decode_objects`): supported files are decoded where
+1. **decode** (:func:`decode_files`): supported files are decoded where
    they are read, one Arrow batch at a time; content never crosses a
    shuffle. The result is materialized once (a reliable checkpoint in the
    session's shared checkpoint folder), since every output below reads it
@@ -78,7 +78,7 @@ def _check_profile(profile: str) -> None:
         raise ValueError(f"unknown profile: {profile!r}")
 
 
-def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool = True,
+def decode_files(uploaded: DataFrame, profile: str = "full", materialize: bool = True,
                    pdf_reader=None, docx_reader=None) -> DataFrame:
     """Decoded supported object versions, one row each.
 
@@ -90,8 +90,8 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
     per-file readers (see :func:`docingest.sources.decode.decode_documents`).
     """
     _check_profile(profile)
-    cols = [c for c in OBJECT_COLUMNS if c in objects.columns]
-    files = _spread_small(objects.where(N.is_supported("name")).select(*cols, "content"))
+    cols = [c for c in OBJECT_COLUMNS if c in uploaded.columns]
+    files = _spread_small(uploaded.where(N.is_supported("name")).select(*cols, "content"))
     decoded = DEC.decode_documents(
         files,
         max_pages=PROFILE_PAGES[profile],
@@ -101,7 +101,7 @@ def decode_objects(objects: DataFrame, profile: str = "full", materialize: bool
         hand_over=profile != "full",  # the full profile leaves PDFs without OCR where they are
     )
     if materialize:
-        checkpoint_dir(objects.sparkSession)
+        checkpoint_dir(uploaded.sparkSession)
         decoded = decoded.checkpoint(eager=True)
     return decoded
 
@@ -135,7 +135,7 @@ def _spread_small(files: DataFrame) -> DataFrame:
     return files
 
 
-def current_versions(objects: DataFrame) -> DataFrame:
+def current_versions(uploaded: DataFrame) -> DataFrame:
     """``object_id`` and ``is_current`` of every object version.
 
     Per ``(bucket, name)`` exactly one version is current: the greatest
@@ -143,7 +143,7 @@ def current_versions(objects: DataFrame) -> DataFrame:
     content, and the ``max`` combines partially before the shuffle, so a
     name with very many versions costs one row per task.
     """
-    versions = objects.select(*VERSION)
+    versions = uploaded.select(*VERSION)
     latest = versions.groupBy(*DOC_KEYS).agg(
         F.max(F.struct("generation", "object_id")).alias("_w")
     )
@@ -177,7 +177,7 @@ def _texts(decoded: DataFrame, profile: str) -> DataFrame:
 
 
 @dataclass
-class ObjectsPlan:
+class StoredFilesPlan:
     """DataFrames of one run over stored files."""
 
     outcomes: DataFrame         # per object version: bucket, name, generation, route, outcome, error
@@ -189,15 +189,15 @@ class ObjectsPlan:
     counted: DataFrame | None = None  # documents cut into parts (full profile): file_id, ...
 
 
-def _base(objects: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
+def _base(uploaded: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
     """Every object version with its decode result and route, no content."""
-    cols = [c for c in OBJECT_COLUMNS if c in objects.columns]
+    cols = [c for c in OBJECT_COLUMNS if c in uploaded.columns]
     info = decoded.select(
         "object_id", "error", F.try_element_at("metadata", F.lit(R.CREATOR_KEY)).alias("creator")
     )
     base = (
-        objects.select(*cols)
-        .join(current_versions(objects), "object_id")
+        uploaded.select(*cols)
+        .join(current_versions(uploaded), "object_id")
         .join(info, "object_id", "left")
     )
     ftype = N.file_type("name")
@@ -210,12 +210,12 @@ def _base(objects: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
     })
 
 
-def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFrame,
+def plan_stored_files(uploaded: DataFrame, catalog: DataFrame | None, decoded: DataFrame,
                  profile: str = "full", max_bytes: int = PF.DEFAULT_MAX_BYTES,
-                 boundary: str = "drop", materialize: bool = True) -> ObjectsPlan:
+                 boundary: str = "drop", materialize: bool = True) -> StoredFilesPlan:
     """The outputs of one run over stored files under a profile.
 
-    ``decoded`` is :func:`decode_objects` of the same objects and profile.
+    ``decoded`` is :func:`decode_files` of the same files and profile.
     With ``materialize``, the per-version facts every output starts from
     (one small row per object version, no text) are checkpointed once, so
     the outputs do not each repeat the version and route joins.
@@ -232,7 +232,7 @@ def plan_objects(objects: DataFrame, catalog: DataFrame | None, decoded: DataFra
     * ``basic``: as ``preview``, named from the whole name, no catalog.
     """
     _check_profile(profile)
-    base = _base(objects, decoded, profile)
+    base = _base(uploaded, decoded, profile)
     if materialize:
         checkpoint_dir(base.sparkSession)
         base = base.checkpoint(eager=True)
@@ -275,7 +275,7 @@ def _outcome_rows(base: DataFrame, later: DataFrame, later_outcome) -> DataFrame
     return j.select(*VERSION, *extra, "route", outcome.alias("outcome"), "error")
 
 
-def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan:
+def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> StoredFilesPlan:
     dest = F.col("destination")
     good_dest = dest.isin(*DESTINATIONS)
     ready = ready.withColumns({"file_id": N.file_id("name", "full"), "stem": N.stem("name")})
@@ -336,10 +336,10 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> ObjectsPlan
     ]).withColumn("outcome", F.coalesce("outcome", F.lit("file")))
     spark = base.sparkSession
     handovers = spark.createDataFrame([], HANDOVER_SCHEMA)
-    return ObjectsPlan(outcomes, parts, files, handovers, updates, "full", counted)
+    return StoredFilesPlan(outcomes, parts, files, handovers, updates, "full", counted)
 
 
-def _plan_handover(base, ready, pieces, decoded, profile) -> ObjectsPlan:
+def _plan_handover(base, ready, pieces, decoded, profile) -> StoredFilesPlan:
     naming = profile
     ready = ready.withColumn("path", N.output_name("name", naming, ".txt"))
     # One document per output name, chosen before any text is assembled.
@@ -382,10 +382,10 @@ def _plan_handover(base, ready, pieces, decoded, profile) -> ObjectsPlan:
         (F.lit(True), "file"),
     ])
     parts = base.sparkSession.createDataFrame([], PART_SCHEMA)
-    return ObjectsPlan(outcomes, parts, files, handovers, updates, profile)
+    return StoredFilesPlan(outcomes, parts, files, handovers, updates, profile)
 
 
-def apply_catalog(catalog: DataFrame, plan: ObjectsPlan, run_date: _dt.date) -> DataFrame:
+def apply_catalog(catalog: DataFrame, plan: StoredFilesPlan, run_date: _dt.date) -> DataFrame:
     """The catalog after the run: path and date, and in ``full`` the character count."""
     return C.apply_updates(catalog, plan.catalog_updates, run_date,
                            set_chars=plan.profile == "full")

@@ -49,7 +49,7 @@ class DecodeError(Exception):
 _TOO_BIG = "_too_big"
 
 
-# ----------------------------------------------------------------- PDF objects
+# ----------------------------------------------------------------- PDF entries
 
 class Name(str):
     """A PDF name, kept with its leading slash (``/Creator``)."""
@@ -206,7 +206,7 @@ def _parse(lex: _Lexer, tok=None):
 
 
 class _Pdf:
-    """Objects of one PDF, reached through its classic cross-reference table."""
+    """Entries of one PDF, reached through its classic cross-reference table."""
 
     def __init__(self, data: bytes):
         if not data.startswith(b"%PDF-"):

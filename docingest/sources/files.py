@@ -160,7 +160,7 @@ def read_files(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
     )
 
 
-def as_objects(files: DataFrame, bucket: str, destination: str | None = None) -> DataFrame:
+def as_stored_files(files: DataFrame, bucket: str, destination: str | None = None) -> DataFrame:
     """Files read from a folder, shaped as the stored-object table the plans take.
 
     ``files`` is :func:`scan_documents` (or :func:`fetch_documents` with a

@@ -36,7 +36,7 @@ from docingest.functions import dates as DT
 from docingest.functions import names as N
 from docingest.functions import parts as PF
 from docingest.operators import uploads as U
-from docingest.plans import objects as O
+from docingest.plans import stored_files as O
 from docingest.sources.tables import read_table
 from docingest.streaming.ingest import ExtractedStream, _has_data, only_keys
 
@@ -104,9 +104,9 @@ class UploadStream(ExtractedStream):
         # logged by key bucket, so later batches read only their keys' buckets
         touched = state.select("file_id", "key_bucket").distinct()
         buckets = [r[0] for r in touched.select("key_bucket").distinct().collect()]
-        objects = read_table(spark, self.tables_dir, "bucket_objects")
+        uploaded = read_table(spark, self.tables_dir, "bucket_objects")
         new = state.where(F.col("generation").isNotNull()).select(*VERSION_KEYS)
-        decoded_schema = O.decode_objects(objects.limit(0), "full", materialize=False).withColumn(
+        decoded_schema = O.decode_files(uploaded.limit(0), "full", materialize=False).withColumn(
             "key_bucket", F.lit(0)
         ).withColumn("batch_id", F.lit(0)).schema
         if _has_data(spark, self._log("decoded_log")):
@@ -117,8 +117,8 @@ class UploadStream(ExtractedStream):
             new = new.join(done.select(*VERSION_KEYS), VERSION_KEYS, "left_anti")
         n_new = new.count()
         keys = F.broadcast(new) if n_new <= BROADCAST_VERSIONS else new
-        files = objects.join(keys, VERSION_KEYS, "left_semi")
-        decoded = O.decode_objects(files, "full", materialize=False).withColumn(
+        files = uploaded.join(keys, VERSION_KEYS, "left_semi")
+        decoded = O.decode_files(files, "full", materialize=False).withColumn(
             "key_bucket", self._key_bucket(N.file_id("name"))
         )
         decoded.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(
@@ -136,7 +136,7 @@ class UploadStream(ExtractedStream):
         ).select(*NAME_KEYS, F.col("_v.generation").alias("generation"))
         current = latest.where(F.col("generation").isNotNull())
         # The plan reads the key's documents several times: write them once.
-        objects.drop("content").join(current, VERSION_KEYS).write.mode("overwrite").parquet(
+        uploaded.drop("content").join(current, VERSION_KEYS).write.mode("overwrite").parquet(
             f"{self._log('docs_log')}/{tag}"
         )
         docs = spark.read.parquet(f"{self._log('docs_log')}/{tag}")
@@ -145,7 +145,7 @@ class UploadStream(ExtractedStream):
         ).drop("batch_id", "key_bucket").join(docs.select("object_id"), "object_id", "left_semi")
         catalog = only_keys(read_table(spark, self.tables_dir, "file_catalog"),
                             touched.select(F.col("file_id").alias("FileID")), ["FileID"])
-        plan = O.plan_objects(docs, catalog, all_decoded, "full", self.max_bytes, self.boundary)
+        plan = O.plan_stored_files(docs, catalog, all_decoded, "full", self.max_bytes, self.boundary)
         day = DT.resolve_run_date(spark, self.run_date)
         touched.select("file_id").write.mode("overwrite").parquet(f"{self._log('touched_log')}/{tag}")
         plan.parts.withColumn("file_id", F.col("DocumentID")).write.mode("overwrite").parquet(
@@ -156,16 +156,16 @@ class UploadStream(ExtractedStream):
         ).parquet(f"{self._log('catalog_log')}/{tag}")
 
 
-def batch_equivalent(spark, tables_dir: str, max_bytes: int = PF.DEFAULT_MAX_BYTES) -> O.ObjectsPlan:
+def batch_equivalent(spark, tables_dir: str, max_bytes: int = PF.DEFAULT_MAX_BYTES) -> O.StoredFilesPlan:
     """The full-profile batch plan over the live version of every uploaded name.
 
     This is what the stream's state equals once it has read every
     notification: the manifest of live versions replaces "the greatest
     generation stored".
     """
-    objects = read_table(spark, tables_dir, "bucket_objects")
+    uploaded = read_table(spark, tables_dir, "bucket_objects")
     manifest = U.pending_uploads(read_table(spark, tables_dir, "upload_events"))
-    live = objects.join(manifest.select(*VERSION_KEYS), VERSION_KEYS, "left_semi")
-    decoded = O.decode_objects(live, "full")
-    return O.plan_objects(live, read_table(spark, tables_dir, "file_catalog"), decoded, "full",
+    live = uploaded.join(manifest.select(*VERSION_KEYS), VERSION_KEYS, "left_semi")
+    decoded = O.decode_files(live, "full")
+    return O.plan_stored_files(live, read_table(spark, tables_dir, "file_catalog"), decoded, "full",
                           max_bytes)

@@ -208,9 +208,9 @@ def test_decode_job_reads_every_stored_file(spark):
     from table_folders import table_dirs
     from docingest.sources.tables import read_table
 
-    objects = read_table(spark, table_dirs()[0], "bucket_objects")
-    decoded = DEC.decode_documents(objects.select("object_id", "name", "content"))
-    assert decoded.count() == objects.count()
+    uploaded = read_table(spark, table_dirs()[0], "bucket_objects")
+    decoded = DEC.decode_documents(uploaded.select("object_id", "name", "content"))
+    assert decoded.count() == uploaded.count()
     pdf_ok = decoded.where("name like '%.pdf' and error is null")
     assert pdf_ok.where("page_texts is null").count() == 0
 

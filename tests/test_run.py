@@ -13,11 +13,11 @@ from docingest import jobs
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.plans import ingest as I
-from docingest.plans import objects as O
+from docingest.plans import stored_files as O
 from docingest.plans import run as RUN
 from docingest.sources import sinks
 from docingest.sources.tables import CATALOG_COLUMNS, PART_COLUMNS, read_table
-from test_objects import OBJECTS, T0
+from test_stored_files import UPLOADED, T0
 
 DAY = dt.date(2024, 1, 1)
 
@@ -111,20 +111,20 @@ def test_parts_run_replacing_documents_keeps_no_stale_parts(spark, tmp_path):
 
 
 def test_preview_run_writes_text_and_handovers(spark, tmp_path):
-    rows = [(i, b, n, g, c, T0 + dt.timedelta(minutes=m), d) for i, b, n, g, c, m, d in OBJECTS]
-    objects = spark.createDataFrame(
+    rows = [(i, b, n, g, c, T0 + dt.timedelta(minutes=m), d) for i, b, n, g, c, m, d in UPLOADED]
+    uploaded = spark.createDataFrame(
         rows, "object_id bigint, bucket string, name string, generation bigint, content binary, "
               "modification_time timestamp, destination string")
     catalog = spark.createDataFrame([("100_en", 1, 1, None, None, None)],
                                     "FileID string, CaseID bigint, DocumentTypeID bigint, Path string, "
                                     "POCCreateDate date, CharsCount bigint")
-    plan = O.plan_objects(objects, catalog, O.decode_objects(objects, "preview"), "preview")
+    plan = O.plan_stored_files(uploaded, catalog, O.decode_files(uploaded, "preview"), "preview")
     out = RUN.run_files(plan, catalog, str(tmp_path / "text"), str(tmp_path / "run"), DAY,
                         set_chars=False)
     with open(os.path.join(out["text"], "400_fr.txt"), "rb") as f:
         assert f.read() == b"a b\n"
     with open(os.path.join(out["ocr"], "100_en.pdf"), "rb") as f:
-        assert f.read() == OBJECTS[1][4]
+        assert f.read() == UPLOADED[1][4]
     cat = spark.read.parquet(out["file_catalog"]).collect()
     assert [(r["Path"], r["POCCreateDate"]) for r in cat] == [("100_en.pdf", DAY)]
 

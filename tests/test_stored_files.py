@@ -1,6 +1,6 @@
-"""Ingestion straight from stored files, on a small made-up set of objects.
+"""Ingestion straight from stored files, on a small made-up set of files.
 
-The objects below are invented for the test; each one exercises one rule:
+The files below are invented for the test; each one exercises one rule:
 versions of one name, every destination, OCR markers, damaged and empty
 files, unsupported types, keys shared by two files, and a missing catalog
 row. Expected outcomes are written out by hand.
@@ -13,14 +13,14 @@ import datetime as dt
 import pytest
 
 from test_decode import lines_stream, make_docx, make_pdf, para, run
-from docingest.plans import objects as O
+from docingest.plans import stored_files as O
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
 OCR_OK = b"<< /Creator (OCRmyPDF 15) >>"
 LOWER_OK = b"<< /Creator (ocrmypdf 15) >>"
 
-OBJECTS = [
+UPLOADED = [
     # object_id, bucket, name, generation, content, minutes, destination
     (1, "b1", "100_en.pdf", 1, make_pdf([lines_stream(b"old text")], info=OCR_OK), 0, "datastore"),
     (2, "b1", "100_en.pdf", 2, make_pdf([lines_stream(b"hello  world", b"foo bar"), b"",
@@ -43,8 +43,8 @@ CATALOG = [("100", 7, 1), ("100", 3, None), ("900", 1, 1), ("700", 1, 1), ("in/2
 
 
 @pytest.fixture(scope="module")
-def objects(spark):
-    rows = [(i, b, n, g, c, T0 + dt.timedelta(minutes=m), d) for i, b, n, g, c, m, d in OBJECTS]
+def uploaded(spark):
+    rows = [(i, b, n, g, c, T0 + dt.timedelta(minutes=m), d) for i, b, n, g, c, m, d in UPLOADED]
     return spark.createDataFrame(
         rows,
         "object_id bigint, bucket string, name string, generation bigint, content binary, "
@@ -61,9 +61,9 @@ def outcomes(plan):
     return {r["object_id"]: r["outcome"] for r in plan.outcomes.collect()}
 
 
-def test_full_profile_outcomes(objects, catalog):
-    decoded = O.decode_objects(objects, "full", materialize=False)
-    plan = O.plan_objects(objects, catalog, decoded, "full", max_bytes=8)
+def test_full_profile_outcomes(uploaded, catalog):
+    decoded = O.decode_files(uploaded, "full", materialize=False)
+    plan = O.plan_stored_files(uploaded, catalog, decoded, "full", max_bytes=8)
     assert outcomes(plan) == {
         1: "superseded", 2: "parts", 3: "superseded", 4: "ocr", 5: "bad_destination",
         6: "missing_metadata", 7: "unsupported_type", 8: "decode_failed", 9: "read_failed",
@@ -71,9 +71,9 @@ def test_full_profile_outcomes(objects, catalog):
     }
 
 
-def test_full_profile_parts_cut_from_reversed_lines(objects, catalog):
-    decoded = O.decode_objects(objects, "full")
-    plan = O.plan_objects(objects, catalog, decoded, "full", max_bytes=8)
+def test_full_profile_parts_cut_from_reversed_lines(uploaded, catalog):
+    decoded = O.decode_files(uploaded, "full")
+    plan = O.plan_stored_files(uploaded, catalog, decoded, "full", max_bytes=8)
     text = "world hello\nbar foo\nlast\n"
     raw = text.encode()
     want = [raw[i:i + 8].decode() for i in range(0, len(raw), 8)]
@@ -86,9 +86,9 @@ def test_full_profile_parts_cut_from_reversed_lines(objects, catalog):
     assert got[0]["Path"] == "100_en_part_1.txt" and got[0]["FileID"] == "100_en_part_1"
 
 
-def test_full_profile_files_and_catalog(objects, catalog, spark):
-    decoded = O.decode_objects(objects, "full")
-    plan = O.plan_objects(objects, catalog, decoded, "full", max_bytes=8)
+def test_full_profile_files_and_catalog(uploaded, catalog, spark):
+    decoded = O.decode_files(uploaded, "full")
+    plan = O.plan_stored_files(uploaded, catalog, decoded, "full", max_bytes=8)
     files = {r["path"]: r["text"] for r in plan.files.collect()}
     assert files == {"in/200.txt": "wins pdf\n"}  # full profile reverses PDF words
     updates = {r["file_id"]: (r["Path"], r["CharsCount"]) for r in plan.catalog_updates.collect()}
@@ -109,9 +109,9 @@ def test_full_profile_files_and_catalog(objects, catalog, spark):
                        ("900", "900_e.txt", 0), ("in/200.pdf", "in/200.txt", 9)]
 
 
-def test_preview_profile_pages_marker_and_handover(objects, catalog):
-    decoded = O.decode_objects(objects, "preview")
-    plan = O.plan_objects(objects, catalog, decoded, "preview")
+def test_preview_profile_pages_marker_and_handover(uploaded, catalog):
+    decoded = O.decode_files(uploaded, "preview")
+    plan = O.plan_stored_files(uploaded, catalog, decoded, "preview")
     got = outcomes(plan)
     # Upper-case markers do not count in preview: the current 100_en.pdf goes to OCR.
     assert got[2] == "ocr" and got[5] == "file" and got[6] == "file" and got[4] == "ocr"
@@ -122,14 +122,14 @@ def test_preview_profile_pages_marker_and_handover(objects, catalog):
     assert files["200.txt"] == "pdf wins\n"
     hand = {r["path"]: r["content"] for r in plan.handovers.collect()}
     assert set(hand) == {"100_en.pdf", "300_de.pdf"}
-    assert hand["100_en.pdf"] == OBJECTS[1][4]
+    assert hand["100_en.pdf"] == UPLOADED[1][4]
     keys = {r["file_id"]: r["Path"] for r in plan.catalog_updates.collect()}
     assert keys["100_en"] == "100_en.pdf" and keys["200"] == "200.txt"
 
 
-def test_basic_profile_names_keep_folders(objects, catalog):
-    decoded = O.decode_objects(objects, "basic")
-    plan = O.plan_objects(objects, None, decoded, "basic")
+def test_basic_profile_names_keep_folders(uploaded, catalog):
+    decoded = O.decode_files(uploaded, "basic")
+    plan = O.plan_stored_files(uploaded, None, decoded, "basic")
     files = {r["path"] for r in plan.files.collect()}
     assert "in/200.txt" in files and "400_fr.txt" in files
     assert plan.catalog_updates.count() == 0
@@ -141,7 +141,7 @@ def test_first_ten_pages_only_in_preview(spark):
     objs = spark.createDataFrame(
         rows, "object_id bigint, bucket string, name string, generation bigint, content binary, "
               "modification_time timestamp, destination string")
-    plan = O.plan_objects(objs, None, O.decode_objects(objs, "preview"), "preview")
+    plan = O.plan_stored_files(objs, None, O.decode_files(objs, "preview"), "preview")
     assert plan.files.collect()[0]["text"] == "".join(f"p{i}\n" for i in range(10))
 
 
@@ -150,11 +150,11 @@ def test_folder_of_files_runs_through_the_same_plan(spark, tmp_path, catalog):
 
     root = tmp_path / "inbox"
     (root / "in").mkdir(parents=True)
-    (root / "100_en.pdf").write_bytes(OBJECTS[1][4])
-    (root / "in" / "200.docx").write_bytes(OBJECTS[2][4])
-    (root / "300_de.pdf").write_bytes(OBJECTS[3][4])
-    objects = FS.as_objects(FS.scan_documents(spark, str(root)), "inbox", "datastore")
-    plan = O.plan_objects(objects, catalog, O.decode_objects(objects, "full"), "full", max_bytes=8)
+    (root / "100_en.pdf").write_bytes(UPLOADED[1][4])
+    (root / "in" / "200.docx").write_bytes(UPLOADED[2][4])
+    (root / "300_de.pdf").write_bytes(UPLOADED[3][4])
+    uploaded = FS.as_stored_files(FS.scan_documents(spark, str(root)), "inbox", "datastore")
+    plan = O.plan_stored_files(uploaded, catalog, O.decode_files(uploaded, "full"), "full", max_bytes=8)
     got = {r["name"]: r["outcome"] for r in plan.outcomes.collect()}
     assert got == {"100_en.pdf": "parts", "in/200.docx": "missing_metadata", "300_de.pdf": "ocr"}
     assert {r["DocumentID"] for r in plan.parts.collect()} == {"100"}

@@ -44,7 +44,7 @@ def cut(text):
 
 
 def expected_run(tables):
-    objects = pq.read_table(os.path.join(tables, "bucket_objects.parquet")).to_pylist()
+    uploaded = pq.read_table(os.path.join(tables, "bucket_objects.parquet")).to_pylist()
     catalog = pq.read_table(os.path.join(tables, "file_catalog.parquet")).to_pylist()
     keys = {r["FileID"] for r in catalog}
     meta = {}
@@ -54,13 +54,13 @@ def expected_run(tables):
             if r[col] is not None and (m[i] is None or r[col] < m[i]):
                 m[i] = r[col]
     latest = {}
-    for o in objects:
+    for o in uploaded:
         k = (o["bucket"], o["name"])
         if k not in latest or (o["generation"], o["object_id"]) > latest[k]:
             latest[k] = (o["generation"], o["object_id"])
     lacks = DEC.creator_lacks_marker("ocrmypdf", ignore_case=True)
     outcome, ready = {}, []
-    for o in objects:
+    for o in uploaded:
         name = o["name"]
         ftype = name.rsplit(".", 1)[-1]
         if ftype not in ("pdf", "docx"):
