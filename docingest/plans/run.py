@@ -8,6 +8,10 @@ written whole to a new folder under ``out_dir`` (never over an input), and
 files are written atomically under their exact names, so a failed or
 repeated run can simply be run again.
 
+Every ``catalog`` is the catalog table or a version of it
+(:mod:`docingest.sources.catalog_versions`); with a version, a run writes only
+its own updates, and ``file_catalog`` names the next version.
+
 Each function returns the locations it wrote.
 """
 
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
+from docingest.sources import catalog_versions as CV
 from docingest.sources import part_versions as PV
 from docingest.sources import sinks
 
@@ -35,12 +40,12 @@ def file_rejects(plan) -> DataFrame:
         "object_id", "bucket", "name", "generation", F.col("outcome").alias("reason"), "error")
 
 
-def run_stored_files(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, run_date: _dt.date) -> dict[str, str]:
+def run_stored_files(plan, stored: DataFrame | str, catalog: DataFrame | str, out_dir: str, run_date: _dt.date) -> dict[str, str]:
     """Write a whole full-profile run over stored files: text files, parts, part table, rejects, then the catalog."""
     return run_texts(plan.files, None, out_dir) | run_parts(plan, stored, catalog, out_dir, run_date)
 
 
-def run_outputs(plan, outputs: DataFrame, catalog: DataFrame | None, out_dir: str, run_date: _dt.date) -> dict[str, str]:
+def run_outputs(plan, outputs: DataFrame, catalog: DataFrame | str | None, out_dir: str, run_date: _dt.date) -> dict[str, str]:
     """Write a preview or basic run over stored files: text files and PDFs for OCR, the rejects, then the catalog if given.
 
     ``outputs`` (``path, kind, content``) is written as a table first and then as files in a folder for each kind, bytes
@@ -57,7 +62,7 @@ def run_outputs(plan, outputs: DataFrame, catalog: DataFrame | None, out_dir: st
     return out
 
 
-def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, run_date: _dt.date,
+def run_parts(plan, stored: DataFrame | str, catalog: DataFrame | str, out_dir: str, run_date: _dt.date,
               replace_document: bool = False) -> dict[str, str]:
     """Write a parts run: the new parts, the part table with them, the rejects, then the catalog.
 
@@ -72,7 +77,7 @@ def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, r
     """
     out = {"parts": sinks.write_table(plan.parts, _table(out_dir, "parts"))}
     # Reading the written parts spares cutting the texts again for the keys to replace.
-    spark = catalog.sparkSession
+    spark = plan.parts.sparkSession
     new_parts = spark.read.schema(plan.parts.schema).parquet(out["parts"]).drop("part_number")
     docs = plan.counted.select(F.col("file_id").alias("DocumentID")) if replace_document else None
     root = _table(out_dir, "stored_parts")
@@ -86,7 +91,7 @@ def run_parts(plan, stored: DataFrame | str, catalog: DataFrame, out_dir: str, r
     return out
 
 
-def run_withdrawal(events: DataFrame, stored: DataFrame, catalog: DataFrame, out_dir: str) -> dict[str, str]:
+def run_withdrawal(events: DataFrame, stored: DataFrame, catalog: DataFrame | str, out_dir: str) -> dict[str, str]:
     """Withdraw the documents whose uploaded files were all deleted: from the part table, then from the catalog.
 
     The report, written first, has a row for each of them: ``file_id, n_files, deleted_at``, the removed parts (``n_parts``) and
@@ -94,17 +99,20 @@ def run_withdrawal(events: DataFrame, stored: DataFrame, catalog: DataFrame, out
     """
     n_parts = stored.groupBy(F.col("DocumentID").alias("file_id")).agg(F.count("*").alias("n_parts"))
     stamped = F.coalesce(*[F.col(c).cast("string") for c in C.STAMPS]).isNotNull()
-    n_rows = catalog.where(stamped).groupBy(F.col("FileID").alias("file_id")).agg(F.count("*").alias("n_catalog_rows"))
+    rows = CV.read(stored.sparkSession, catalog) if isinstance(catalog, str) else catalog
+    n_rows = rows.where(stamped).groupBy(F.col("FileID").alias("file_id")).agg(F.count("*").alias("n_catalog_rows"))
     report = U.deleted_documents(events).join(n_parts, "file_id", "left").join(n_rows, "file_id", "left").fillna(0, ["n_parts", "n_catalog_rows"])
     out = {"withdrawn": sinks.write_table(report, _table(out_dir, "withdrawn"))}
     gone = stored.sparkSession.read.schema(report.schema).parquet(out["withdrawn"]).select("file_id")
     kept = SP.without_documents(stored, gone.select(F.col("file_id").alias("DocumentID")))
     out["stored_parts"] = sinks.write_table(kept, _table(out_dir, "stored_parts"))
-    out["file_catalog"] = sinks.write_table(C.clear_stamps(catalog, gone), _table(out_dir, "file_catalog"))
+    root = _table(out_dir, "file_catalog")
+    out["file_catalog"] = (CV.withdraw(stored.sparkSession, catalog, root, gone) if isinstance(catalog, str)
+                           else sinks.write_table(C.clear_stamps(catalog, gone), root))
     return out
 
 
-def run_files(plan, catalog: DataFrame | None, text_root: str, out_dir: str,
+def run_files(plan, catalog: DataFrame | str | None, text_root: str, out_dir: str,
               run_date: _dt.date, set_chars: bool = True) -> dict[str, str]:
     """Write a text-file run: the files, any OCR hand-overs, then the catalog.
 
@@ -140,6 +148,9 @@ def run_texts(texts: DataFrame, rejects: DataFrame | None, out_dir: str, path_co
     return out
 
 
-def run_catalog(catalog: DataFrame, updates: DataFrame, out_dir: str, run_date: _dt.date, set_chars: bool = True) -> str:
+def run_catalog(catalog: DataFrame | str, updates: DataFrame, out_dir: str, run_date: _dt.date, set_chars: bool = True) -> str:
     """Write the catalog with a run's updates to a new location, after the run's outputs."""
-    return sinks.write_table(C.apply_updates(catalog, updates, run_date, set_chars=set_chars), _table(out_dir, "file_catalog"))
+    root = _table(out_dir, "file_catalog")
+    if isinstance(catalog, str):
+        return CV.update(updates.sparkSession, catalog, root, updates, run_date, set_chars)
+    return sinks.write_table(C.apply_updates(catalog, updates, run_date, set_chars=set_chars), root)
