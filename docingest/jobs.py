@@ -27,6 +27,7 @@ from docingest.operators import pages as P
 from docingest.operators import parts as OP
 from docingest.operators import readiness as READY
 from docingest.operators import routing as R
+from docingest.operators import search as SEARCH
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.plans import ingest as I
@@ -245,6 +246,18 @@ def case_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
         _docs(spark, tables_dir), read_table(spark, tables_dir, "pdf_info"))
 
 
+def export_case_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One text file per case with all its stored documents, and the documents still missing."""
+    out = RUN.run_case_export(
+        read_table(spark, tables_dir, "file_catalog"), read_table(spark, tables_dir, "stored_parts"), S.run_dir(spark, "cases"))
+    return spark.read.parquet(out["cases"])
+
+
+def match_uncatalogued_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with no catalog row under their key, and the catalog entry that shares their document number."""
+    return C.match_uncatalogued(_docs(spark, tables_dir), read_table(spark, tables_dir, "file_catalog"))
+
+
 def update_where(spark: SparkSession, tables_dir: str,
                  condition: str = "CharsCount IS NULL AND DocumentTypeID = 7",
                  updates: dict | None = None) -> DataFrame:
@@ -368,6 +381,18 @@ def pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.pending_uploads(read_table(spark, tables_dir, "upload_events"))
 
 
+def storage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes that each bucket held at the end of every day."""
+    return U.storage_history(read_table(spark, tables_dir, "upload_events"))
+
+
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-text index of every extracted document, stored in the order of its words."""
+    ready = route_documents(spark, tables_dir).where(F.col("route") == "extract")
+    index = SEARCH.search_index(read_table(spark, tables_dir, "extracted_pages"), ready)
+    return spark.read.parquet(sinks.write_table(SEARCH.sorted_by_word(index), S.run_dir(spark, "search-index")))
+
+
 def write_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the DOCX documents' texts as files and read them back."""
     root = S.run_dir(spark, "text-files")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docingest.functions import names as N
@@ -103,6 +103,37 @@ def missing_metadata(docs: DataFrame, catalog: DataFrame, rule: str = "full") ->
     )
 
 
+def document_numbers(text: str) -> Column:
+    """The distinct document numbers in a text, sorted: runs of exactly 7 or 8 digits, compared as strings."""
+    runs = F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
+    return F.array_sort(F.array_distinct(F.filter(runs, lambda run: F.length(run).between(7, 8))))
+
+
+def match_uncatalogued(docs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog entries of the documents of :func:`missing_metadata`, found by document number instead of the exact key.
+
+    A candidate is a catalog key that shares a document number with the document's whole name. ``n_candidates`` counts
+    them; if there is exactly one, ``catalog_id``, ``CaseID`` and ``DocumentTypeID`` are its values, else null.
+
+    Names and keys with the same numbers have the same candidates, so both sides are reduced to their distinct sets of
+    numbers before they are joined: a number in very many names and keys is compared once.
+    """
+    missing = missing_metadata(docs, catalog).withColumn("numbers", document_numbers("name"))
+    meta = distinct_metadata(catalog)
+    keys = meta.groupBy(document_numbers("FileID").alias("key_numbers")).agg(
+        F.count("*").alias("n"), F.min("FileID").alias("catalog_id"))
+    wanted = missing.select("numbers").distinct()
+    shared = wanted.withColumn("number", F.explode("numbers")).join(
+        keys.withColumn("number", F.explode("key_numbers")), "number").drop("number").distinct()
+    found = shared.groupBy("numbers").agg(F.sum("n").alias("n_candidates"), F.min("catalog_id").alias("catalog_id"))
+    one = F.when(F.col("n_candidates") == 1, F.col("catalog_id"))
+    matched = missing.join(found, "numbers", "left").withColumn("catalog_id", one)
+    values = meta.select(F.col("FileID").alias("catalog_id"), "CaseID", "DocumentTypeID")
+    return matched.join(values, "catalog_id", "left").select(
+        "bucket", "name", "file_id", F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates"),
+        "catalog_id", "CaseID", "DocumentTypeID")
+
+
 def scan_catalog(catalog: DataFrame, keys: DataFrame,
                  columns: tuple[str, ...] = ("FileID", "CaseID", "DocumentTypeID")) -> DataFrame:
     """Chosen catalog columns of the rows whose ``FileID`` is one of ``keys.file_id``.

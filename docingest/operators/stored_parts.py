@@ -49,6 +49,15 @@ def current_part_counts(stored: DataFrame) -> DataFrame:
     )
 
 
+def complete_documents(stored: DataFrame) -> DataFrame:
+    """Documents with a row for every part up to their part count: ``DocumentID, parts``; reads no text."""
+    counts = current_part_counts(stored)
+    present = numbered(stored).select("DocumentID", "n").join(counts, "DocumentID").where("n BETWEEN 1 AND current_parts")
+    present = present.groupBy("DocumentID").agg(F.count_distinct("n").alias("present"))
+    return counts.join(present, "DocumentID", "left").where(F.coalesce("present", F.lit(0)) == F.col("current_parts")).select(
+        "DocumentID", F.col("current_parts").alias("parts"))
+
+
 def stale_parts(stored: DataFrame) -> DataFrame:
     """Parts numbered beyond the part count of the document's part 1.
 

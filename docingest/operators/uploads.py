@@ -15,7 +15,7 @@ same first step again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docingest.functions import names as N
@@ -76,3 +76,40 @@ def deleted_documents(events: DataFrame) -> DataFrame:
     return files.groupBy(N.file_id("name").alias("file_id")).agg(
         F.count("*").alias("n_files"), F.count("v.deleted_at").alias("n_deleted"), F.max("v.deleted_at").alias("deleted_at"),
     ).where("n_files = n_deleted").drop("n_deleted")
+
+
+def _utc_day(time: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / F.lit(86_400)).cast("int"))
+
+
+def storage_history(events: DataFrame) -> DataFrame:
+    """Files and bytes each bucket held at the end of every day: ``bucket, day, n_files, n_bytes``.
+
+    A version is held from the day of its upload until it is deleted or a greater generation of the same name arrives.
+    Days run from the first event of the table to the last, for every bucket, also where it holds nothing.
+
+    Versions are first reduced to the greatest one per name and day. The windows then run over days, not events, so a
+    name or a bucket with a large share of the events is no larger a group than any other.
+    """
+    kind = F.col("event_type")
+    day = _utc_day("event_time")
+    versions = events.groupBy(*VERSION_KEYS).agg(
+        F.min(F.when(kind == FINALIZE, day)).alias("day"), F.min(F.when(kind == DELETE, day)).alias("deleted"),
+        F.max(F.when(kind == FINALIZE, F.col("size"))).alias("size"))
+    daily = versions.where(F.col("day").isNotNull()).groupBy(*NAME_KEYS, "day").agg(
+        F.max(F.struct("generation", "deleted", "size")).alias("v"))
+    by_day = Window.partitionBy(*NAME_KEYS).orderBy("day")
+    earlier = F.max("v.generation").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    # An older generation that arrives late never becomes the current one.
+    current = daily.withColumn("earlier", earlier).where("earlier IS NULL OR v.generation > earlier")
+    held = current.withColumn("until", F.least("v.deleted", F.lead("day").over(by_day))).where("until IS NULL OR until > day")
+    changes = held.select("bucket", F.explode(F.array(
+        F.struct("day", F.lit(1).alias("files"), F.col("v.size").alias("bytes")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("files"), (-F.col("v.size")).alias("bytes")),
+    )).alias("c")).where("c.day IS NOT NULL").groupBy("bucket", "c.day").agg(F.sum("c.files").alias("files"), F.sum("c.bytes").alias("bytes"))
+    span = events.select(F.sequence(F.min(day), F.max(day))).scalar()
+    calendar = events.select("bucket").distinct().select("bucket", F.explode(span).alias("day"))
+    so_far = Window.partitionBy("bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(changes, ["bucket", "day"], "left").select(
+        "bucket", "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in ("files", "bytes")])

@@ -22,6 +22,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docingest.operators import cases as CASES
 from docingest.operators import catalog as C
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
@@ -112,6 +113,23 @@ def run_withdrawal(events: DataFrame, stored: DataFrame, catalog: DataFrame | st
     return out
 
 
+def run_case_export(catalog: DataFrame, stored: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write one text file per case with all its stored documents, then the report of the cases.
+
+    The report has ``CaseID, path, n_documents, n_bytes, sha256`` and the keys of the ``missing`` documents.
+    """
+    spark = stored.sparkSession
+    out = {"documents": sinks.write_table(CASES.case_documents(catalog, stored), _table(out_dir, "documents")),
+           "text": _table(out_dir, "text")}
+    documents = spark.read.parquet(out["documents"])
+    out["written"] = sinks.write_pieces(
+        CASES.case_pieces(documents, stored), out["text"], CASES.PIECE_ORDER, _table(out_dir, "written"))
+    cases = CASES.case_summary(documents).join(spark.read.parquet(out["written"]), "path")
+    out["cases"] = sinks.write_table(
+        cases.select("CaseID", "path", "n_documents", "n_bytes", "sha256", "missing"), _table(out_dir, "cases"))
+    return out
+
+
 def run_files(plan, catalog: DataFrame | str | None, text_root: str, out_dir: str,
               run_date: _dt.date, set_chars: bool = True) -> dict[str, str]:
     """Write a text-file run: the files, any OCR hand-overs, then the catalog.

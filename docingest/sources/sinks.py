@@ -11,6 +11,7 @@ Tasks can be retried and executors lost, so every sink is idempotent:
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -23,8 +24,10 @@ from docingest.session import ship_package
 from docingest.sources.files import _open_root, read_files
 from docingest.sources.tables import shared_path
 
-__all__ = ["check_paths", "fits_names", "read_files", "safe_relative_path", "write_files", "write_table",
-           "write_text_files"]
+__all__ = ["check_paths", "fits_names", "read_files", "safe_relative_path", "write_files", "write_pieces",
+           "write_table", "write_text_files"]
+
+_WRITTEN = pa.schema([("path", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string())])
 
 
 def safe_relative_path(path) -> Column:
@@ -114,6 +117,60 @@ def write_text_files(files: DataFrame, root: str, path_col: str = "path", text_c
     write_files(encoded, root, path_col, "content")
 
 
+def _write_pieces(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _open_root(root)
+        path = tmp = out = None
+        size, digest = 0, None
+
+        def close():
+            out.close()
+            filesystem.move(tmp, posixpath.join(base, path))
+            return {"path": path, "n_bytes": size, "sha256": digest.hexdigest()}
+
+        try:
+            for batch in batches:
+                written = []
+                for rel, piece in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    if rel != path:
+                        if out is not None:
+                            written.append(close())
+                        path, size, digest = rel, 0, hashlib.sha256()
+                        folder = posixpath.dirname(posixpath.join(base, rel))
+                        filesystem.create_dir(folder, recursive=True)
+                        tmp = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
+                        out = filesystem.open_output_stream(tmp)
+                    if piece.is_valid:
+                        data = piece.as_buffer()
+                        out.write(data)
+                        digest.update(data)
+                        size += data.size
+                yield pa.RecordBatch.from_pylist(written, schema=_WRITTEN)
+            if out is not None:
+                yield pa.RecordBatch.from_pylist([close()], schema=_WRITTEN)
+        except BaseException:
+            if out is not None and not out.closed:
+                out.close()
+                filesystem.delete_file(tmp)
+            raise
+    return run
+
+
+def write_pieces(pieces: DataFrame, root: str, order: list[str], report: str) -> str:
+    """Write text files given in pieces (``path, piece``) under ``root``, each file's pieces in the order of ``order``.
+
+    The pieces of a file are sorted by Spark and streamed into it, so a task holds one batch of pieces however large the
+    file is. The table ``report`` gets a row for each file: ``path, n_bytes, sha256``; its location is returned. An
+    unsafe path fails the job.
+    """
+    ship_package(pieces.sparkSession)
+    path = F.when(safe_relative_path("path"), F.col("path")).otherwise(
+        F.raise_error(F.concat(F.lit("refusing an output name outside the root: "), F.coalesce("path", F.lit("null")))))
+    ordered = pieces.repartition("path").sortWithinPartitions("path", *order).select(path.alias("path"), "piece")
+    written = ordered.mapInArrow(_write_pieces(shared_path(pieces.sparkSession, root)), "path string, n_bytes bigint, sha256 string")
+    return write_table(written, report)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a whole table version to a new location and return it.
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import math
+import re
+
+import regex
 
 from brute import (
     M_CHECK, M_FULL, RUN_DATE, base, catalog, creators, cut_drop, cut_keep, doc_pages, docs, fid, flagship,
@@ -551,3 +556,64 @@ def withdraw_deleted_documents(t):
     return [dict(file_id=k, n_files=len(times), deleted_at=max(times), n_parts=sum(r["DocumentID"] == k for r in stored(t)),
                  n_catalog_rows=sum(r["FileID"] == k and any(r[c] is not None for c in ("Path", "POCCreateDate", "CharsCount")) for r in catalog(t)))
             for k, times in files.items() if None not in times]
+
+
+def export_case_texts(t):
+    whole = {r["DocumentID"]: r["text"] for r in reassemble_documents(t) if r["complete"]}
+    cases = {}
+    for r in distinct_metadata(t):
+        if r["CaseID"] is not None:
+            cases.setdefault(r["CaseID"], []).append(r["FileID"])
+    out = []
+    for case, keys in cases.items():
+        held = sorted(k for k in keys if k in whole)
+        data = "".join(f"{k}\n{whole[k]}\n" for k in held).encode("utf-8")
+        if held:
+            out.append(dict(CaseID=case, path=f"{case}.txt", n_documents=len(held), n_bytes=len(data),
+                            sha256=hashlib.sha256(data).hexdigest(), missing=sorted(set(keys) - set(held))))
+    return out
+
+
+def match_uncatalogued_documents(t):
+    def numbers(s):
+        return set(re.findall(r"(?<![0-9])[0-9]{7,8}(?![0-9])", s))
+    values = {r["FileID"]: r for r in distinct_metadata(t)}
+    out = []
+    for r in missing_metadata(t):
+        found = [k for k in values if numbers(k) & numbers(r["name"])]
+        one = found[0] if len(found) == 1 else None
+        v = values.get(one, {})
+        out.append(dict(bucket=r["bucket"], name=r["name"], file_id=r["file_id"], n_candidates=len(found), catalog_id=one,
+                        CaseID=v.get("CaseID"), DocumentTypeID=v.get("DocumentTypeID")))
+    return out
+
+
+def search_index(t):
+    ready = {(r["bucket"], r["name"]) for r in route_documents(t) if r["route"] == "extract"}
+    found = {}
+    for (b, n, p), r in pages(t).items():
+        if (b, n) in ready and (p is None) == (ftype(n) == "docx"):
+            for word in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", r["page_text"] or ""):
+                if regex.search(r"[\p{L}\p{Nd}]", word):
+                    found.setdefault((word.lower(), b, n), []).append(p)
+    return [dict(word=w, bucket=b, name=n, n_occurrences=len(ps), pages=sorted(set(ps) - {None}))
+            for (w, b, n), ps in found.items()]
+
+
+def storage_history(t):
+    events = load(t, "upload_events")
+    days = [r["event_time"].date() for r in events]
+    out = []
+    for i in range((max(days) - min(days)).days + 1 if days else 0):
+        day = min(days) + dt.timedelta(days=i)
+        newest, deleted = {}, set()
+        for r, d in zip(events, days):
+            key = (r["bucket"], r["name"])
+            if d <= day and r["event_type"] == "OBJECT_FINALIZE":
+                newest[key] = max(newest.get(key, (0, 0)), (r["generation"], r["size"]))
+            elif d <= day and r["event_type"] == "OBJECT_DELETE":
+                deleted.add((*key, r["generation"]))
+        for bucket in {r["bucket"] for r in events}:
+            sizes = [s for (b, n), (g, s) in newest.items() if b == bucket and (b, n, g) not in deleted]
+            out.append(dict(bucket=bucket, day=day, n_files=len(sizes), n_bytes=sum(sizes)))
+    return out

@@ -23,6 +23,7 @@ JOBS = [
     "ingest_extracted_to_files", "ingest_extracted_preview", "pending_uploads",
     "write_text_files", "refresh_part_metadata", "case_readiness", "ingest_extracted_basic",
     "ingest_changed_documents", "withdraw_deleted_documents",
+    "export_case_texts", "match_uncatalogued_documents", "search_index", "storage_history",
 ]
 
 COLUMNS = {
