@@ -81,10 +81,13 @@ def cut_parts(
         order_type = pieces.schema[order_col].dataType
         lead = (F.col(order_col).getField(order_type.fields[0].name)
                 if hasattr(order_type, "fields") else F.col(order_col))
-        placed = ORD.blocked_offsets(
-            sized, keys, order_col, "_len", "_off",
+        # Offsets come from the lengths alone; the text meets them by its own key, which spreads a large group.
+        lengths = pieces.select(*keys, order_col, T.utf8_length(text_col).alias("_len"))
+        offsets = ORD.blocked_offsets(
+            lengths, keys, order_col, "_len", "_off",
             block_of=F.floor(lead / F.lit(ORD.DEFAULT_BLOCK)).cast("bigint"),
         )
+        placed = sized.join(offsets.drop("_len"), [*keys, order_col])
     else:
         before = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
             Window.unboundedPreceding, -1

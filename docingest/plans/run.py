@@ -132,20 +132,19 @@ def run_case_export(catalog: DataFrame, stored: DataFrame, out_dir: str) -> dict
 
 def run_files(plan, catalog: DataFrame | str | None, text_root: str, out_dir: str,
               run_date: _dt.date, set_chars: bool = True) -> dict[str, str]:
-    """Write a text-file run: the files, any OCR hand-overs, then the catalog.
+    """Write a text-file run over stored files: the files, any OCR hand-overs, then the catalog.
 
-    ``plan.files`` holds ``path, text``; a plan with ``handovers`` (preview
-    and basic profiles over stored files) also copies those PDFs, bytes
-    unchanged, under ``{out_dir}/ocr``. ``set_chars`` stamps the character
-    count too (full profile). Without a catalog nothing is stamped.
+    Texts are streamed into their files page by page (``plan.pieces``), and the table ``written`` lists the files with
+    their sizes and digests. PDFs for OCR (preview and basic profiles) are copied, bytes unchanged, under ``{out_dir}/ocr``.
+    Names that no file system stores are left out and listed in the table ``unwritten``. ``set_chars`` stamps the
+    character count too (full profile). Without a catalog nothing is stamped.
     """
-    out = {"text": text_root}
-    sinks.write_text_files(plan.files.select("path", "text"), text_root)
-    handovers = getattr(plan, "handovers", None)
-    if handovers is not None:
-        ocr_root = _table(out_dir, "ocr")
-        sinks.write_files(handovers.select("path", "content"), ocr_root)
-        out["ocr"] = ocr_root
+    fits = sinks.fits_names("path")
+    out = {"text": text_root, "ocr": _table(out_dir, "ocr")}
+    out["written"] = sinks.write_pieces(plan.pieces.where(fits), text_root, ["seq"], _table(out_dir, "written"))
+    sinks.write_files(plan.handovers.where(fits).select("path", "content"), out["ocr"])
+    names = plan.pieces.select("path").unionByName(plan.handovers.select("path"))
+    out["unwritten"] = sinks.write_table(names.where(~fits).distinct(), _table(out_dir, "unwritten"))
     if catalog is not None:
         out["file_catalog"] = run_catalog(catalog, plan.catalog_updates, out_dir, run_date, set_chars)
     return out

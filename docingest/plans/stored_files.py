@@ -176,6 +176,11 @@ def _texts(decoded: DataFrame, profile: str) -> DataFrame:
     return D.document_pieces(decoded_pages(decoded), "full" if profile == "full" else "preview")
 
 
+def _file_pieces(chosen: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The pieces of every file of ``chosen`` (``path`` and its document)."""
+    return chosen.select("path", *DOC_KEYS).join(pieces, DOC_KEYS, "left").select("path", "seq", "piece")
+
+
 @dataclass
 class StoredFilesPlan:
     """DataFrames of one run over stored files."""
@@ -186,6 +191,7 @@ class StoredFilesPlan:
     handovers: DataFrame        # PDFs for OCR: bucket, name, generation, path, content
     catalog_updates: DataFrame  # file_id, Path[, CharsCount]
     profile: str
+    pieces: DataFrame           # the same files in pieces: path, seq, piece; one with a null piece if empty
     counted: DataFrame | None = None  # documents cut into parts (full profile): file_id, ...
 
 
@@ -308,13 +314,14 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> StoredFiles
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
 
-    # catalog: per key, the latest document written either way
+    # catalog: per key, the latest document written either way; it needs lengths alone
+    file_sizes = OP.document_sizes(pieces, DOC_KEYS, max_bytes, boundary)
     done = counted.select(*DOC_KEYS, "file_id", "source_modified",
                           N.output_name("name", "full").alias("Path"),
                           F.col("n_chars").alias("CharsCount")).unionByName(
-        written.select(*DOC_KEYS, "file_id", "source_modified",
-                       N.output_name("name", "full").alias("Path"),
-                       T.char_count("text").alias("CharsCount")))
+        chosen.join(file_sizes, DOC_KEYS, "left").select(
+            *DOC_KEYS, "file_id", "source_modified", F.col("path").alias("Path"),
+            F.coalesce("n_chars", F.lit(0).cast("bigint")).alias("CharsCount")))
     updates = latest_per(done, "file_id", ["Path", "CharsCount"]).select("file_id", "Path", "CharsCount")
 
     known = C.catalog_keys(catalog).withColumn("_catalogued", F.lit(True))
@@ -323,7 +330,7 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> StoredFiles
     ).join(
         counted.select("object_id", F.lit(True).alias("_counted"), "n_bytes"), "object_id", "left"
     ).join(
-        written.select("object_id", F.lit(True).alias("_written")), "object_id", "left"
+        chosen.select("object_id", F.lit(True).alias("_written")), "object_id", "left"
     )
     is_store = F.col("destination") == "datastore"
     outcomes = _outcome_rows(base, flags, [
@@ -336,7 +343,7 @@ def _plan_full(base, ready, pieces, catalog, max_bytes, boundary) -> StoredFiles
     ]).withColumn("outcome", F.coalesce("outcome", F.lit("file")))
     spark = base.sparkSession
     handovers = spark.createDataFrame([], HANDOVER_SCHEMA)
-    return StoredFilesPlan(outcomes, parts, files, handovers, updates, "full", counted)
+    return StoredFilesPlan(outcomes, parts, files, handovers, updates, "full", _file_pieces(chosen, pieces), counted)
 
 
 def _plan_handover(base, ready, pieces, decoded, profile) -> StoredFilesPlan:
@@ -349,6 +356,7 @@ def _plan_handover(base, ready, pieces, decoded, profile) -> StoredFilesPlan:
     files = written.select(
         "path", "text", T.char_count("text").alias("n_chars"), T.utf8_length("text").alias("n_bytes")
     )
+    in_pieces = _file_pieces(chosen, pieces)
 
     ocr = base.where(F.col("is_current") & (F.col("route") == "ocr")).withColumn(
         "path", N.output_name("name", naming, ".pdf")
@@ -382,7 +390,7 @@ def _plan_handover(base, ready, pieces, decoded, profile) -> StoredFilesPlan:
         (F.lit(True), "file"),
     ])
     parts = base.sparkSession.createDataFrame([], PART_SCHEMA)
-    return StoredFilesPlan(outcomes, parts, files, handovers, updates, profile)
+    return StoredFilesPlan(outcomes, parts, files, handovers, updates, profile, in_pieces)
 
 
 def apply_catalog(catalog: DataFrame, plan: StoredFilesPlan, run_date: _dt.date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from docingest.operators import catalog as C
 from docingest.operators import search
+from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.plans import run as RUN
 from docingest.sources import sinks
@@ -97,3 +98,18 @@ def test_daily_state_with_replaced_deleted_and_late_versions(spark):
     want = {1: (1, 10), 2: (1, 10), 3: (1, 20), 4: (1, 20), 5: (0, 0)}
     assert got == {("in", d): v for d, v in want.items()} | {("idle", d): (0, 0) for d in want}
     assert U.storage_history(events.limit(0)).collect() == []
+
+
+def test_cutting_stored_parts_again_keeps_text_out_of_the_offsets(spark):
+    stored = spark.createDataFrame([], "part_key string, Path string, CaseID bigint, DocumentID string, CharsCount bigint, "
+                                       "DocumentTypeID bigint, FileID string, Parts int, text string")
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    plan = SP.rebuild_from_parts(stored, 1000)._jdf.queryExecution().analyzed()
+    windows = [node.output() for node in nodes(plan) if node.nodeName() == "Window"]
+    columns = {out.apply(i).name() for out in windows for i in range(out.size())}
+    assert "_len" in columns and not columns & {"_data", "piece", "text"}

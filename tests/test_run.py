@@ -17,6 +17,7 @@ from docingest.plans import stored_files as O
 from docingest.plans import run as RUN
 from docingest.sources import sinks
 from docingest.sources.tables import CATALOG_COLUMNS, PART_COLUMNS, read_table
+from test_sinks import listing
 from test_stored_files import UPLOADED, T0
 
 DAY = dt.date(2024, 1, 1)
@@ -110,6 +111,21 @@ def test_parts_run_replacing_documents_keeps_no_stale_parts(spark, tmp_path):
             assert r["part_key"] in new_keys
 
 
+def test_files_written_in_pieces_equal_the_whole_texts(spark, tmp_path):
+    tables = table_dirs()[0]
+    uploaded, catalog = read_table(spark, tables, "bucket_objects"), read_table(spark, tables, "file_catalog")
+    extra = uploaded.where("name LIKE '%.docx' AND destination = 'storage'").orderBy("object_id").limit(1).withColumns(
+        {"name": F.lit("x" * 253 + ".docx"), "object_id": F.lit(-1).cast("bigint")})
+    uploaded = uploaded.unionByName(extra)
+    plan = O.plan_stored_files(uploaded, catalog, O.decode_files(uploaded, "full"), "full")
+    out = RUN.run_files(plan, None, str(tmp_path / "text"), str(tmp_path / "run"), DAY)
+    texts = {r["path"]: r["text"].encode() for r in plan.files.collect()}
+    long = {p for p in texts if any(len(name.encode()) > 255 for name in p.split("/"))}
+    assert "x" * 253 + ".txt" in long
+    assert listing(out["text"]) == {p: t for p, t in texts.items() if p not in long}
+    assert {r["path"] for r in spark.read.parquet(out["unwritten"]).collect()} == long
+
+
 def test_preview_run_writes_text_and_handovers(spark, tmp_path):
     rows = [(i, b, n, g, c, T0 + dt.timedelta(minutes=m), d) for i, b, n, g, c, m, d in UPLOADED]
     uploaded = spark.createDataFrame(
@@ -134,7 +150,7 @@ def test_command_line_runs_each_mode(spark, tmp_path):
 
     tables = table_dirs()[0]
     full = main(["--tables", tables, "--out", str(tmp_path / "full"), "--run-date", "2024-01-01", "full"])
-    assert set(full) == {"text", "ocr", "parts", "stored_parts", "rejects", "file_catalog"}
+    assert set(full) == {"text", "ocr", "written", "unwritten", "parts", "stored_parts", "rejects", "file_catalog"}
     assert spark.read.parquet(full["file_catalog"]).count() == read_table(
         spark, tables, "file_catalog").count()
     pages = main(["--tables", tables, "--out", str(tmp_path / "pages"), "--source", "pages",
