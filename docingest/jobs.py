@@ -27,7 +27,6 @@ from docingest.operators import pages as P
 from docingest.operators import parts as OP
 from docingest.operators import readiness as READY
 from docingest.operators import routing as R
-from docingest.operators import search as SEARCH
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.plans import ingest as I
@@ -389,8 +388,8 @@ def storage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-text index of every extracted document, stored in the order of its words."""
     ready = route_documents(spark, tables_dir).where(F.col("route") == "extract")
-    index = SEARCH.search_index(read_table(spark, tables_dir, "extracted_pages"), ready)
-    return spark.read.parquet(sinks.write_table(SEARCH.sorted_by_word(index), S.run_dir(spark, "search-index")))
+    return spark.read.parquet(RUN.run_search_index(
+        read_table(spark, tables_dir, "extracted_pages"), ready, S.run_dir(spark, "search-index"))["by_word"])
 
 
 def write_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:

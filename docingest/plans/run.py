@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from docingest.operators import cases as CASES
 from docingest.operators import catalog as C
+from docingest.operators import search as SEARCH
 from docingest.operators import stored_parts as SP
 from docingest.operators import uploads as U
 from docingest.sources import catalog_versions as CV
@@ -130,6 +131,19 @@ def run_case_export(catalog: DataFrame, stored: DataFrame, out_dir: str) -> dict
     return out
 
 
+def run_search_index(extracted_pages: DataFrame, docs: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the search index of ``docs`` as it is built, by document, and then in word order.
+
+    Sorting reads its input twice, to find the ranges and to deal the rows out; from the first table, that costs no
+    second look at the texts.
+    """
+    index = SEARCH.search_index(extracted_pages, docs)
+    out = {"by_document": sinks.write_table(index, _table(out_dir, "by_document"))}
+    built = index.sparkSession.read.schema(index.schema).parquet(out["by_document"])
+    out["by_word"] = sinks.write_table(SEARCH.sorted_by_word(built), _table(out_dir, "by_word"))
+    return out
+
+
 def run_files(plan, catalog: DataFrame | str | None, text_root: str, out_dir: str,
               run_date: _dt.date, set_chars: bool = True) -> dict[str, str]:
     """Write a text-file run over stored files: the files, any OCR hand-overs, then the catalog.
