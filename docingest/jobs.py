@@ -393,13 +393,17 @@ def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the DOCX documents' texts as files and read them back."""
-    root = S.run_dir(spark, "text-files")
-    files = I.docx_text_files(read_table(spark, tables_dir, "extracted_pages"))
-    sinks.write_text_files(files, root)
-    read = sinks.read_files(spark, root, files.select("path"))
+    """Write the DOCX documents' texts as files and read them back.
+
+    Texts whose names no file system stores are kept in the run's table of texts and come from there.
+    """
+    out = RUN.run_texts(I.docx_text_files(read_table(spark, tables_dir, "extracted_pages")), None, S.run_dir(spark, "text-files"))
+    texts, fits = spark.read.parquet(out["texts"]), sinks.fits_names("path")
+    read = sinks.read_files(spark, out["text"], texts.where(fits).select("path"))
     missing = F.col("error").isNotNull()
-    return read.select("path", F.when(missing, F.raise_error("error").cast("binary")).otherwise(F.col("content")).alias("content"), "n_bytes")
+    stored = read.select("path", F.when(missing, F.raise_error("error").cast("binary")).otherwise(F.col("content")).alias("content"), "n_bytes")
+    return stored.unionByName(texts.where(~fits).select(
+        "path", T.utf8_bytes("text").alias("content"), T.utf8_length("text").cast("bigint").alias("n_bytes")))
 
 
 def ingest_extracted_stream(spark: SparkSession, tables_dir: str,

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from docingest.session import checkpoint_dir, local_path, ship_package
 from docingest.sources.tables import shared_path
 
+# A worker passes on the files it has read or decoded once they hold this many bytes.
+BYTES_AT_ONCE = 4 << 20
 FETCH_SCHEMA = "bucket string, name string, content binary, error string"
 
 
@@ -47,8 +49,8 @@ def _fetch_batches(base: str, max_bytes: int | None):
         for batch in batches:
             buckets = batch.column("bucket").to_pylist()
             names = batch.column("name").to_pylist()
-            contents, errors = [], []
-            for b, n in zip(buckets, names):
+            contents, errors, begin, held = [], [], 0, 0
+            for end, (b, n) in enumerate(zip(buckets, names), 1):
                 try:
                     path = object_path(root, b or "", n)
                     info = filesystem.get_file_info(path)
@@ -60,11 +62,16 @@ def _fetch_batches(base: str, max_bytes: int | None):
                 except Exception as exc:  # a bad file becomes a reject row, not a failed job
                     contents.append(None)
                     errors.append(f"read_failed: {type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("bucket"), batch.column("name"),
-                 pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
-                names=["bucket", "name", "content", "error"],
-            )
+                held += len(contents[-1] or b"")
+                if held < BYTES_AT_ONCE and end < len(names):
+                    continue
+                rows = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("bucket"), rows.column("name"),
+                     pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
+                    names=["bucket", "name", "content", "error"],
+                )
+                contents, errors, begin, held = [], [], end, 0
     return run
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
+from docingest import jobs
 from docingest.plans import ingest as I
 from docingest.sources import sinks
-from docingest.sources.files import fetch_documents
-from docingest.sources.tables import read_table
+from docingest.sources.files import BYTES_AT_ONCE, _fetch_batches, fetch_documents
+from docingest.sources.tables import SCHEMAS, read_table
 from table_folders import table_dirs
 
 
@@ -70,3 +72,21 @@ def test_table_versions_go_to_new_locations(spark, tmp_path):
     path = sinks.write_table(stored, str(tmp_path / "v1"))
     again = sinks.write_table(spark.read.parquet(path), str(tmp_path / "v2"))
     assert spark.read.parquet(again).count() == stored.count()
+
+
+def test_texts_with_names_too_long_for_a_file_come_back_whole(spark, tmp_path):
+    # Made-up names; the second is longer than file systems allow.
+    rows = [("in", "a.docx", None, "é", None, None), ("in", "b" * 300 + ".docx", None, "long", None, None), ("in", "c.docx", None, None, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["extracted_pages"]).write.parquet(str(tmp_path / "extracted_pages.parquet"))
+    got = {r.path: (bytes(r.content), r.n_bytes) for r in jobs.write_text_files(spark, str(tmp_path)).collect()}
+    assert got == {"a.txt": ("é".encode(), 2), "b" * 300 + ".txt": (b"long", 4), "c.txt": (b"", 0)}
+
+
+def test_files_read_are_passed_on_before_they_fill_the_worker(tmp_path):
+    names = [f"{i}.bin" for i in range(5)]
+    for name in names:
+        (tmp_path / name).write_bytes(name.encode() * (BYTES_AT_ONCE // 10 + 1))
+    batch = pa.record_batch({"bucket": [""] * 6, "name": [*names, "missing"]})
+    read = list(_fetch_batches(str(tmp_path), None)(iter([batch])))
+    assert [b.num_rows for b in read] == [2, 2, 2]
+    assert [r["name"] for b in read for r in b.to_pylist() if r["content"] == r["name"].encode() * (BYTES_AT_ONCE // 10 + 1)] == names
