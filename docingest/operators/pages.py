@@ -21,7 +21,7 @@ DOC_KEYS = ["bucket", "name"]
 PAGE_KEYS = ["bucket", "name", "page_number"]
 
 
-def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Page rows with repeated deliveries removed, partitioned by document.
 
     Rows are hash-partitioned by document first and repeated deliveries,
@@ -31,13 +31,13 @@ def distinct_pages(extracted_pages: DataFrame, columns: list[str] | None = None)
 
     ``columns`` selects what to keep besides the page key (all by default);
     selecting early lets the Parquet scan skip the page text when it is not
-    needed.
+    needed. ``partitions`` fixes their number, which Spark chooses otherwise.
     """
     cols = columns if columns is not None else [
         c for c in extracted_pages.columns if c not in PAGE_KEYS
     ]
     rows = extracted_pages.select(*PAGE_KEYS, *cols)
-    return rows.repartition(*DOC_KEYS).distinct()
+    return rows.repartition(*([partitions] if partitions else []), *DOC_KEYS).distinct()
 
 
 def documents(extracted_pages: DataFrame) -> DataFrame:

@@ -13,16 +13,27 @@ _RUN = r"[\p{L}\p{M}\p{Nd}]+"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
 
-def search_index(extracted_pages: DataFrame, docs: DataFrame) -> DataFrame:
+# Text whose words one task counts or sorts. They take many times the room of the text.
+TEXT_PER_TASK = 8 << 20
+
+
+def n_tasks(extracted_pages: DataFrame) -> int:
+    """The number of tasks that leaves each about ``TEXT_PER_TASK`` bytes of text, however much there is."""
+    n_bytes = extracted_pages.agg(F.sum(F.octet_length("page_text"))).first()[0] or 0
+    return max(extracted_pages.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // TEXT_PER_TASK))
+
+
+def search_index(extracted_pages: DataFrame, docs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every word of ``docs`` (``bucket, name``): ``word, bucket, name, n_occurrences, pages``.
 
     Words are lower-cased and never cross a page. ``pages`` lists the page numbers that hold the word, ascending, and is
     empty for a DOCX. Repeated deliveries of a page count once.
 
-    The text is shuffled once, by document; words are counted per page and per document in that partitioning.
+    The text is shuffled once, by document, to as many ``tasks`` as given; words are counted per page and per document in
+    that partitioning.
     """
     kind = F.when(F.col("page_number").isNull(), "docx").otherwise("pdf")
-    pages = P.distinct_pages(extracted_pages.where(N.file_type("name") == kind), ["page_text"])
+    pages = P.distinct_pages(extracted_pages.where(N.file_type("name") == kind), ["page_text"], tasks)
     runs = F.regexp_extract_all("page_text", F.lit(_RUN), F.lit(0))
     words = pages.join(docs.select(*P.DOC_KEYS), P.DOC_KEYS, "left_semi").select(*P.PAGE_KEYS, F.explode(runs).alias("run"))
     per_page = words.where(F.regexp_like("run", F.lit(_LETTER_OR_DIGIT))).groupBy(
@@ -31,13 +42,13 @@ def search_index(extracted_pages: DataFrame, docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n_occurrences"), F.array_sort(F.collect_list("page_number")).alias("pages"))
 
 
-def sorted_by_word(index: DataFrame) -> DataFrame:
+def sorted_by_word(index: DataFrame, tasks: int | None = None) -> DataFrame:
     """The index in the order in which it is stored, so that looking up a word reads few files.
 
     Ranges cover the document too, so that the entries of a very common word spread over several files.
     """
     order = ["word", *P.DOC_KEYS]
-    return index.repartitionByRange(*order).sortWithinPartitions(*order)
+    return index.repartitionByRange(*([tasks] if tasks else []), *order).sortWithinPartitions(*order)
 
 
 def find_documents(index: DataFrame, words: list[str]) -> DataFrame:

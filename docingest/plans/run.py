@@ -137,10 +137,11 @@ def run_search_index(extracted_pages: DataFrame, docs: DataFrame, out_dir: str)
     Sorting reads its input twice, to find the ranges and to deal the rows out; from the first table, that costs no
     second look at the texts.
     """
-    index = SEARCH.search_index(extracted_pages, docs)
+    tasks = SEARCH.n_tasks(extracted_pages)
+    index = SEARCH.search_index(extracted_pages, docs, tasks)
     out = {"by_document": sinks.write_table(index, _table(out_dir, "by_document"))}
     built = index.sparkSession.read.schema(index.schema).parquet(out["by_document"])
-    out["by_word"] = sinks.write_table(SEARCH.sorted_by_word(built), _table(out_dir, "by_word"))
+    out["by_word"] = sinks.write_table(SEARCH.sorted_by_word(built, tasks), _table(out_dir, "by_word"))
     return out
 
 

@@ -113,3 +113,15 @@ def test_cutting_stored_parts_again_keeps_text_out_of_the_offsets(spark):
     windows = [node.output() for node in nodes(plan) if node.nodeName() == "Window"]
     columns = {out.apply(i).name() for out in windows for i in range(out.size())}
     assert "_len" in columns and not columns & {"_data", "piece", "text"}
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "TEXT_PER_TASK", 100)
+    pages = spark.createDataFrame(
+        [("in", f"{i}.pdf", 0, f"w{i} " * 20) for i in range(40)], "bucket string, name string, page_number int, page_text string")
+    tasks = search.n_tasks(pages)
+    assert tasks == -(-sum(20 * len(f"w{i} ") for i in range(40)) // 100)
+    out = RUN.run_search_index(pages, pages.select("bucket", "name"), str(tmp_path / "index"))
+    assert sorted((r.word, r.n_occurrences) for r in spark.read.parquet(out["by_word"]).collect()) == sorted((f"w{i}", 20) for i in range(40))
+    for table in ("by_document", "by_word"):
+        assert len(list((tmp_path / "index" / table).glob("*.parquet"))) > spark.sparkContext.defaultParallelism
