@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +32,51 @@ def words(text: str | None) -> list[str]:
     return found if (text or "").isascii() else [w for w in found if any(map(str.isalpha, w))]
 
 
-def features(word: str, lexicon: dict[str, int], n_langs: int) -> list[int]:
-    """Feature numbers of a word: lexicons first, then hashed affixes and letter n-grams."""
-    known = lexicon.get(word, 0)
-    w = f"^{word}$"
-    grams = {w[i:i + n] for n in (2, 3) for i in range(len(w) - n + 1)} | {w[:4], w[:5], w[-4:], w[-5:]}
-    return [i for i in range(n_langs) if known >> i & 1] + [n_langs + crc32(g.encode()) % BUCKETS for g in grams]
+def _crc_table() -> np.ndarray:
+    """The CRC-32 of each single byte, without the inversions at both ends."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = table >> 1 ^ (table & 1) * np.uint32(0xEDB88320)
+    return table
+
+
+CRC = _crc_table()
+
+
+def features(vocabulary: list[str], lexicon: dict[str, int], n_langs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of all words, word after word, and how many each word has.
+
+    A word has the lexicons that hold it, then its distinct letter pairs and triples and its first and last four and five
+    letters, numbered by their CRC-32. ``^`` and ``$`` mark its ends. The letters of all words are hashed together.
+    """
+    data = np.frombuffer("".join(f"^{w}$" for w in vocabulary).encode(), np.uint8)
+    start = np.flatnonzero(data & 0xC0 != 0x80)
+    width = np.diff(start, append=len(data))
+    sizes = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) + 2
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    left = ends[owner] - np.arange(len(owner))
+
+    def keys(at: np.ndarray, n: int) -> np.ndarray:
+        crc = np.full(len(at), 0xFFFFFFFF, np.uint32)
+        for letter in range(n):
+            first, bytes_of = start[at + letter], width[at + letter]
+            crc = CRC[(crc ^ data[first]) & 0xFF] ^ crc >> 8
+            for byte in range(1, int(bytes_of.max(initial=1))):
+                more = np.flatnonzero(bytes_of > byte)
+                crc[more] = CRC[(crc[more] ^ data[first[more] + byte]) & 0xFF] ^ crc[more] >> 8
+        return owner[at] << 33 | 1 << 32 | (~crc).astype(np.int64)
+
+    known = [i << 33 | lang for i, w in enumerate(vocabulary) if (own := lexicon.get(w)) for lang in range(n_langs) if own >> lang & 1]
+    found = [np.array(known, np.int64)] + [keys(np.flatnonzero(left >= n), n) for n in (2, 3)]
+    for n in (4, 5):
+        stop = ends[sizes >= n]
+        found += [keys(stop - sizes[sizes >= n], n), keys(stop - n, n)]
+    distinct = np.sort(np.concatenate(found))
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])[:len(distinct)]]
+    number = distinct & (1 << 33) - 1
+    return (np.where(number >> 32, n_langs + (number & 0xFFFFFFFF) % BUCKETS, number),
+            np.bincount(distinct >> 33, minlength=len(vocabulary)))
 
 
 def passes(emit: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,20 +87,26 @@ def passes(emit: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[n
     order = np.argsort(-lengths, kind="stable")
     sizes, start = lengths[order], (np.cumsum(lengths) - lengths)[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
-    forward, backward = np.empty(emit.shape), np.empty(emit.shape)
-    state = np.ones((len(sizes), emit.shape[1]))
-    for t, k in enumerate(active.tolist()):
-        at = start[:k] + t
-        state = (state[:k] @ change if t else state[:k]) * emit[at]
-        state /= state.sum(axis=1, keepdims=True)
-        forward[at] = state
-    state = np.ones((len(sizes), emit.shape[1]))
-    for t in range(len(active) - 1, -1, -1):
-        k = active[t]
-        at = start[:k] + t
-        backward[at] = state[:k]
-        before = (emit[at] * state[:k]) @ change.T
-        state[:k] = before / before.sum(axis=1, keepdims=True)
+    # All first positions stand together, then all second ones, and so on, the longest sequences first.
+    edges = np.append(0, np.cumsum(active))
+    step = np.repeat(np.arange(len(active)), active)
+    at = start[np.arange(len(step)) - edges[step]] + step
+    own, edges = emit[at].astype(float), edges.tolist()
+    ahead, back = own.copy(), np.ones(own.shape)
+    # A state shrinks with each step; scaling every eighth one keeps it far from the least number.
+    for t, (a, b) in enumerate(zip(edges, edges[1:])):
+        if t:
+            ahead[a:b] *= ahead[before:before + b - a] @ change
+        if t % 8 == 0:
+            ahead[a:b] /= ahead[a:b].sum(axis=1, keepdims=True)
+        before = a
+    for t in range(len(edges) - 3, -1, -1):
+        a, b, c = edges[t:t + 3]
+        state = (own[b:c] * back[b:c]) @ change.T
+        back[a:a + c - b] = state if t % 8 else state / state.sum(axis=1, keepdims=True)
+    forward, backward = np.empty(own.shape), np.empty(own.shape)
+    forward[at] = ahead / ahead.sum(axis=1, keepdims=True)
+    backward[at] = back / back.sum(axis=1, keepdims=True)
     return forward, backward
 
 
@@ -92,9 +136,7 @@ class Model:
         """Label scores of distinct words, as logarithms."""
         out = np.empty((len(vocabulary), len(self.langs)), np.float32)
         for a in range(0, len(vocabulary), 8192):  # features take far more room than the scores
-            rows = [features(w, self.lexicon, len(self.langs)) for w in vocabulary[a:a + 8192]]
-            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-            flat = np.fromiter((f for r in rows for f in r), np.int64, int(sizes.sum()))
+            flat, sizes = features(vocabulary[a:a + 8192], self.lexicon, len(self.langs))
             out[a:a + 8192] = np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes, axis=0)
         return out
 
@@ -146,7 +188,8 @@ def learn(rows: list[tuple[str, str]], rounds: int = 6, seed: int = 1) -> Model:
                 lexicon[w] = lexicon.get(w, 0) | 1 << i
     model = Model(langs, lexicon, np.zeros((len(langs) + BUCKETS, len(langs))), np.eye(len(langs)))
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for p, _ in passages for w in p))}
-    rows_of = [np.array(features(w, lexicon, len(langs))) for w in vocabulary]
+    numbers, sizes = features(list(vocabulary), lexicon, len(langs))
+    rows_of = np.split(numbers, np.cumsum(sizes)[:-1])
     squares, squares_change = np.full(model.weights.shape, 1e-6), np.full(model.change.shape, 1e-6)
     for _ in range(rounds):
         rng.shuffle(passages)

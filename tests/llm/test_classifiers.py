@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -98,3 +99,15 @@ def test_labels_of_one_kind_or_none(spark):
     for labels, toxic in (([], False), ([(1, 0)], False), ([(1, 1), (2, 1)], True), ([(1, None)], False)):
         model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), F.lit(True))
         assert [0 <= r.score <= 1 and (r.score >= 0.5) == toxic for r in toxicity.score(docs, model).collect()] == [True, True]
+
+
+def test_features_of_many_words_at_once_are_those_of_each_word():
+    def plain(word):
+        w = f"^{word}$"
+        grams = {w[i:i + n] for n in (2, 3) for i in range(len(w) - n + 1)} | {w[:4], w[:5], w[-4:], w[-5:]}
+        return sorted([i for i in range(3) if lexicon.get(word, 0) >> i & 1] + [3 + crc32(g.encode()) % language.BUCKETS for g in grams])
+
+    lexicon = {"ananan": 5, "été": 2}
+    words = ["a", "ananan", "été", "漢字漢字漢", "𝒜b", "x" * 24, "abc"]
+    numbers, sizes = language.features(words, lexicon, 3)
+    assert [sorted(own.tolist()) for own in np.split(numbers, np.cumsum(sizes)[:-1])] == [plain(w) for w in words]
