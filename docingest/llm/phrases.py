@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docingest.llm.chunks import BYTE_HASH, RangeHash, chunked, in_order, least_places, runs, spread
 from docingest.llm.common import on_workers, shuffle_partitions
 
-SLICE = 1 << 20
+SLICE = 1 << 18
 NEW, KNOWN, DIFFERS = 0, 1, 2
 
 
@@ -182,7 +182,7 @@ def _clean(window: int, n: int, digest: bool):
             hit = parse.start[part[(masks[parse.number[part]] >> np.uint64(bit)) & np.uint64(1) == 1]] + bit
             np.add.at(change, hit, 1)
             np.add.at(change, hit + window, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows = []
         for text, a, b in zip(parse.texts, parse.first[:-1].tolist(), parse.first[1:].tolist()):
             own = gone[a:b]
