@@ -39,7 +39,7 @@ from docingest.operators import documents as D
 from docingest.operators import parts as OP
 from docingest.operators import routing as R
 from docingest.plans.ingest import latest_per
-from docingest.session import checkpoint_dir
+from docingest.session import checkpoint_dir, small_batches
 from docingest.sources import decode as DEC
 
 DOC_KEYS = ["bucket", "name"]
@@ -102,7 +102,8 @@ def decode_files(uploaded: DataFrame, profile: str = "full", materialize: bool =
     )
     if materialize:
         checkpoint_dir(uploaded.sparkSession)
-        decoded = decoded.checkpoint(eager=True)
+        with small_batches(uploaded.sparkSession):
+            decoded = decoded.checkpoint(eager=True)
     return decoded
 
 

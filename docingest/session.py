@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +77,24 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex}"
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, n_bytes: int = 4 << 20) -> Iterator[None]:
+    """Jobs that run meanwhile pass rows to Python workers about ``n_bytes`` at a time.
+
+    A worker holds up to two batches, and the executor one more for each worker, so the size of a batch and not that
+    of the table decides how much memory they need.
+    """
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(n_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 _SHIPPED: set[str] = set()
 
 

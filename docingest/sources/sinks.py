@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docingest.session import ship_package
+from docingest.session import ship_package, small_batches
 from docingest.sources.files import _open_root, read_files
 from docingest.sources.tables import shared_path
 
@@ -98,7 +98,8 @@ def write_file_batches(files: DataFrame, root: str, make=None) -> None:
     ship_package(files.sparkSession)
     write = _write_batches(shared_path(files.sparkSession, root))
     run = (lambda batches: write(make(batches))) if make else write
-    files.mapInArrow(run, "path string").write.format("noop").mode("overwrite").save()
+    with small_batches(files.sparkSession):
+        files.mapInArrow(run, "path string").write.format("noop").mode("overwrite").save()
 
 
 def write_files(files: DataFrame, root: str, path_col: str = "path", data_col: str = "content") -> None:

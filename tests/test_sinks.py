@@ -9,6 +9,7 @@ import pytest
 
 from docingest import jobs
 from docingest.plans import ingest as I
+from docingest.session import BATCH_BYTES
 from docingest.sources import sinks
 from docingest.sources.files import BYTES_AT_ONCE, _fetch_batches, fetch_documents
 from docingest.sources.tables import SCHEMAS, read_table
@@ -90,3 +91,19 @@ def test_files_read_are_passed_on_before_they_fill_the_worker(tmp_path):
     read = list(_fetch_batches(str(tmp_path), None)(iter([batch])))
     assert [b.num_rows for b in read] == [2, 2, 2]
     assert [r["name"] for b in read for r in b.to_pylist() if r["content"] == r["name"].encode() * (BYTES_AT_ONCE // 10 + 1)] == names
+
+
+def test_files_reach_the_writer_a_few_at_a_time(spark, tmp_path):
+    """Twelve files of 2 MB in one task; the number of bytes that each batch holds is written in place of its files."""
+    def sizes(batches):
+        for batch in batches:
+            held = sum(len(x.as_buffer()) for x in batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[:1], pa.array([str(held).encode()])], names=["path", "content"])
+
+    before = spark.conf.get(BATCH_BYTES)
+    files = spark.range(0, 12, 1, 1).selectExpr("concat(id, '.txt') path", "cast(repeat('x', 2 << 20) as binary) content")
+    sinks.write_file_batches(files, str(tmp_path / "out"), sizes)
+    held = [int(x) for x in listing(str(tmp_path / "out")).values()]
+    assert sum(held) == 12 * (2 << 20)
+    assert max(held) <= 6 << 20
+    assert spark.conf.get(BATCH_BYTES) == before
