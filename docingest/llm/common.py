@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docingest.session import checkpoint_dir, ship_package
+from docingest.llm import tokens
+from docingest.session import checkpoint_dir, ship_package, small_batches
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,7 +28,8 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with small_batches(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,3 +41,15 @@ def on_workers(df: DataFrame) -> DataFrame:
     """Make this package importable by the Python workers before ``df`` runs Python code."""
     ship_package(df.sparkSession)
     return df
+
+
+def release_memory() -> None:
+    """Give back what earlier tasks left in this Python worker, which Spark uses again for other jobs.
+
+    That is a tokenizer with the words it knows, and freed memory that Arrow and the C library (where it is glibc) keep.
+    """
+    tokens.encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docingest.llm.common import on_workers, texts
+from docingest.llm.common import on_workers, release_memory, texts
 from docingest.llm.tokens import slices
 
 WORD = re.compile(r"[^\W\d_]{1,24}")
@@ -244,6 +244,7 @@ def train(docs: DataFrame, usable: Column, per_language: int = 400, max_rows: in
 
 def _identify(model: Model, columns: list[str]):
     def run(batches):
+        release_memory()
         tagger = Tagger(model)
         for batch in batches:
             for part in slices(batch, max_bytes=1 << 20):

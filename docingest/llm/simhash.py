@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docingest.llm.common import checkpointed, on_workers, texts
+from docingest.llm.common import checkpointed, on_workers, release_memory, texts
 from docingest.llm.components import components
 
 FAN = 16
@@ -42,6 +42,7 @@ def fingerprint(hashes: np.ndarray) -> int:
 
 def _fingerprints(shingle: int):
     def run(batches):
+        release_memory()
         for batch in batches:
             prints = [fingerprint(shingle_hashes(t.as_buffer().to_pybytes(), shingle)) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

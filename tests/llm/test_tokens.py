@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from docingest.llm import packing
+from docingest.llm import language, packing, simhash
 from docingest.llm.token_files import TokenFile, pack_ids, token_file_digest
-from docingest.llm.tokens import Encoder, tokenizer_path
+from docingest.llm.tokens import Encoder, encoder, tokenizer_path
 
 # Made up for the tests: odd white space, scripts, contractions and a special token's own string.
 ODD = ["", " ", "  ", "a", "a  b", " a", "a ", "a \n b", "x\n\n  y", " \n ", "hello's it's", "été  là", "日本語 テスト  x",
@@ -92,3 +92,11 @@ def test_packing_keeps_every_id_once_and_gapless(spark, plain):
         assert (own.length.cumsum() - own.length).tolist() == own.offset.tolist() and own.length.sum() <= 64
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 64) + 2
     assert packing.pack(packing.pieces(frame(spark, []), tokenizer_path(), 2, 64), 64).count() == 0
+
+
+def test_other_work_in_the_same_worker_lets_go_of_the_tokenizer():
+    texts = pa.record_batch({"doc_id": [1, 2], "text": ["some words", ""]})
+    for work in (simhash._fingerprints(4), language._identify(language.learn([]), ["doc_id"])):
+        encoder(tokenizer_path()).encode(texts.column("text"))
+        assert [b.num_rows for b in work(iter([texts]))] == [2]
+        assert encoder.cache_info().currsize == 0
