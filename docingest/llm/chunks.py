@@ -32,6 +32,16 @@ def in_order(chunk: pa.Table) -> tuple[np.ndarray, list[bytes]]:
     return chunk.column("doc_id").to_numpy(), chunk.column("text").cast(pa.large_binary()).to_pylist()
 
 
+def joined(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`in_order`, but all texts in one array of bytes, not copied again, and where each begins, with the end."""
+    chunk = chunk.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = chunk.column("text").cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = texts.buffers()
+    first = np.frombuffer(offsets, np.int64)[texts.offset:][:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8)[first[0]:first[-1]] if first[-1] > first[0] else np.empty(0, np.uint8)
+    return chunk.column("doc_id").to_numpy(), data, first - first[0]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits depend on each other."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

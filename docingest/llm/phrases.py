@@ -17,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docingest.llm.chunks import BYTE_HASH, RangeHash, chunked, in_order, least_places, runs, spread
-from docingest.llm.common import on_workers, shuffle_partitions
+from docingest.llm.chunks import BYTE_HASH, RangeHash, chunked, joined, least_places, runs, spread
+from docingest.llm.common import on_workers, release_memory, shuffle_partitions
 
-SLICE = 1 << 18
+# Bytes of text that are hashed or cleaned at once, and groups of differing phrases for each shuffle partition: both bound
+# what a task needs besides its texts.
+SLICE = 1 << 17
+GROUPS = 4
 NEW, KNOWN, DIFFERS = 0, 1, 2
 
 
@@ -28,19 +31,20 @@ class Parse:
     """A chunk's phrases: where each stands, and the distinct ones with the first document that holds each."""
 
     def __init__(self, table: pa.Table, window: int):
-        self.doc_ids, self.texts = in_order(table)
-        sizes = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
-        self.data = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.first = np.append(0, np.cumsum(sizes))
+        release_memory()
+        self.doc_ids, self.data, self.first = joined(table)
+        sizes = np.diff(self.first)
         gram = max(2 * window // 5, 1)
         found = [[np.empty(0, np.int64)] * 2 + [np.empty(0, np.uint64)] * 2]
         group = self.first[:-1] // SLICE
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
-        for a, b in zip(edges, edges[1:]):
+        self.slices = list(zip(edges, edges[1:]))
+        for a, b in self.slices:
             if self.first[b] - self.first[a] >= window:
                 found.append(self._phrases(self.first[a], self.first[b], sizes[a:b], window, gram))
         # A phrase covers the bytes from ``start`` to ``stop``; its windows start up to ``window`` before the stop.
         self.start, self.stop, self.trigger, phrase = (np.concatenate(x) for x in zip(*found))
+        del found
         self.doc = np.searchsorted(self.first, self.start, "right") - 1
         _, self.entry, self.number = np.unique(phrase, return_index=True, return_inverse=True)
         self.phrase = phrase[self.entry]
@@ -113,10 +117,10 @@ def _differing(window: int, n: int):
         parse = Parse(texts, window)
         sent = np.flatnonzero(parse.states(told, n) == DIFFERS)
         entry = parse.entry[sent]
-        data = parse.data.tobytes()
-        phrases = [data[a:b] for a, b in zip(parse.start[entry].tolist(), parse.stop[entry].tolist())]
+        data = memoryview(parse.data)
+        phrases = [bytes(data[a:b]) for a, b in zip(parse.start[entry].tolist(), parse.stop[entry].tolist())]
         # The low bits of triggers chose the first buckets.
-        bucket = ((parse.trigger[entry] >> np.uint64(20)) % np.uint64(n)).astype(np.int32)
+        bucket = ((parse.trigger[entry] >> np.uint64(20)) % np.uint64(n * GROUPS)).astype(np.int32)
         number = np.full(len(sent), texts.column("chunk")[0].as_py(), np.int32)
         return pa.table([pa.array(bucket), pa.array(number), pa.array(sent), pa.array(parse.doc_ids[parse.doc[entry]]), pa.array(phrases, pa.binary())], schema=none.schema)
     return run
@@ -138,6 +142,7 @@ def suffix_order(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarr
 def _suffixes(window: int):
     def run(table: pa.Table) -> pa.Table:
         """For each phrase, the windows that an earlier document holds, as the bits of a number."""
+        release_memory()
         phrases = table.column("phrase").to_pylist()
         size = np.fromiter(map(len, phrases), np.int64, len(phrases))
         data = np.frombuffer(b"".join(phrases), np.uint8).copy()
@@ -164,7 +169,6 @@ def _clean(window: int, n: int, digest: bool):
         if not texts.num_rows:
             return OUT.empty_table()
         parse = Parse(texts, window)
-        change = np.zeros(len(parse.data) + 1, np.int32)
         if told.num_rows:
             states = parse.states(told, n)
             masks = np.zeros(len(states), np.uint64)
@@ -173,24 +177,32 @@ def _clean(window: int, n: int, digest: bool):
         else:
             states, masks = np.zeros(len(parse.entry), np.uint8), np.zeros(len(parse.entry), np.uint64)
         # A phrase's later documents in this chunk repeat it whole; its first document has what the buckets found.
-        later = parse.doc != parse.entry_doc[parse.number]
-        whole = later | (states[parse.number] == KNOWN)
-        np.add.at(change, parse.start[whole], 1)
-        np.add.at(change, parse.stop[whole], -1)
-        part = np.flatnonzero(~whole & (masks[parse.number] != 0))
+        whole = (parse.doc != parse.entry_doc[parse.number]) | (states[parse.number] == KNOWN)
+        return pa.Table.from_batches([cleaned(parse, a, b, whole, masks) for a, b in parse.slices], OUT)
+
+    def cleaned(parse: Parse, a: int, b: int, whole: np.ndarray, masks: np.ndarray) -> pa.RecordBatch:
+        """Documents ``a`` to ``b`` of the chunk."""
+        first = parse.first[a:b + 1] - parse.first[a]
+        data = parse.data[parse.first[a]:parse.first[b]]
+        own = slice(*np.searchsorted(parse.start, parse.first[[a, b]]))
+        start, stop, whole, mask = parse.start[own] - parse.first[a], parse.stop[own] - parse.first[a], whole[own], masks[parse.number[own]]
+        change = np.zeros(len(data) + 1, np.int32)
+        np.add.at(change, start[whole], 1)
+        np.add.at(change, stop[whole], -1)
+        part = np.flatnonzero(~whole & (mask != 0))
         for bit in range(window):
-            hit = parse.start[part[(masks[parse.number[part]] >> np.uint64(bit)) & np.uint64(1) == 1]] + bit
+            hit = start[part[(mask[part] >> np.uint64(bit)) & np.uint64(1) == 1]] + bit
             np.add.at(change, hit, 1)
             np.add.at(change, hit + window, -1)
         gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows = []
-        for text, a, b in zip(parse.texts, parse.first[:-1].tolist(), parse.first[1:].tolist()):
-            own = gone[a:b]
-            removed = int(np.count_nonzero(own))
-            kept = parse.data[a:b][~own].tobytes() if removed else text
-            spans = int(np.count_nonzero(own[1:] & ~own[:-1]) + own[0]) if removed else 0
-            rows.append((b - a, removed, spans, hashlib.sha256(kept).hexdigest().encode() if digest else kept.decode("utf-8", "ignore").encode()))
-        return pa.table([pa.array(parse.doc_ids), *map(pa.array, zip(*rows))], schema=OUT)
+        for i, j in zip(first[:-1].tolist(), first[1:].tolist()):
+            off = gone[i:j]
+            removed = int(np.count_nonzero(off))
+            kept = (data[i:j][~off] if removed else data[i:j]).tobytes()
+            spans = int(np.count_nonzero(off[1:] & ~off[:-1]) + off[0]) if removed else 0
+            rows.append((j - i, removed, spans, hashlib.sha256(kept).hexdigest().encode() if digest else kept.decode("utf-8", "ignore").encode()))
+        return pa.record_batch([pa.array(parse.doc_ids[a:b]), *(pa.array(x, kind) for x, kind in zip(zip(*rows), OUT.types[1:]))], schema=OUT)
     return run
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docingest.llm import phrases
@@ -97,3 +99,21 @@ def test_bytes_of_earlier_documents_go(spark, window):
         assert whole[doc_id].text == kept.decode("utf-8", "ignore")
     assert not got
     assert phrases.remove_repeats(docs.limit(0), window).count() == 0
+
+
+def test_memory_follows_slices_and_not_the_chunk():
+    """Cleaning takes a few bytes for each byte of a chunk, whose texts are invented words here."""
+    rng = np.random.default_rng(1)
+    words = np.array([f"{a}{b}{c}" for a in "ktpxz" for b in ("ala", "imo", "uru") for c in "nrslm"])
+    texts = [" ".join(rng.choice(words, 600)) for _ in range(1600)]
+    chunk = pa.table({"doc_id": range(len(texts)), "text": texts, "chunk": pa.array([0] * len(texts), pa.int32())})
+    told = pa.table({"bucket": pa.array([], pa.int32()), "states": pa.array([], pa.binary())})
+    phrases._clean(50, 4, False)(chunk.slice(0, 10), told)
+    tracemalloc.start()
+    try:
+        cleaned = phrases._clean(50, 4, False)(chunk, told)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cleaned.column("kept").to_pylist() == [t.encode() for t in texts]
+    assert peak < 9 * sum(map(len, texts))
