@@ -36,6 +36,36 @@ def test_words_encode_as_whole_texts(plain):
     assert [g.tolist() + [2] for g in got] == [plain(t) for t in ODD]
 
 
+def test_parts_of_new_words_are_encoded_once(plain):
+    text = "x thinble. thinble, thinble; \u00e9tenthin\nthinble \u00e9tenthin!"
+    coder, seen = Encoder(tokenizer_path(), max_words=0), []  # remembers nothing from one call to the next
+    encode_token = coder._token
+    coder._token = lambda token: seen.append(token) or encode_token(token)
+    for _ in range(2):
+        assert coder.encode(pa.array([text]))[0].tolist() + [2] == plain(text)
+        assert seen.count("\u0120thinble") == 1 and seen.count("\u0120\u00c3\u00a9tenthin") == 1
+        seen.clear()
+    coder.max_words = 100
+    for t in (text, text + " thinble!"):  # the last word is new, but all its parts are known
+        assert coder.encode(pa.array([t]))[0].tolist() + [2] == plain(t)
+
+
+def test_line_breaks_before_a_space_keep_the_words_after_them(plain):
+    texts = ["\u65e5 one two\n three four", "\u65e5 one two\n three", "x one two\n three four"]
+    ids, counts = Encoder(tokenizer_path()).encode(pa.array(texts))
+    assert [g.tolist() + [2] for g in np.split(ids, np.cumsum(counts)[:-1])] == [plain(t) for t in texts]
+
+
+def test_random_texts_encode_as_the_library_does(plain):
+    rng, coder = np.random.default_rng(8), Encoder(tokenizer_path(), max_words=300)
+    # Made up for the test: apostrophes, white space and kinds of characters in any order, with and without rare scripts.
+    signs = ["'", "'", "s", "t", "re", "ve", "ll", "m", "d", "l", " ", " ", "\n", "a", "B", "\u00e9", "\u017f", "1", "23", ".", "$", "\u00d7", "\u65e5", "\t", "<|endoftext|>"]
+    for n in [21, 21, 21, len(signs)] * 10:
+        texts = ["".join(rng.choice(signs[:n], rng.integers(0, 14))) for _ in range(100)]
+        ids, counts = coder.encode(pa.array(["", *texts])[1:])
+        assert [g.tolist() + [2] for g in np.split(ids, np.cumsum(counts)[:-1])] == [plain(t) for t in texts]
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 5000])
 def test_packed_ids_round_trip(n):
     rng = np.random.default_rng(n)
