@@ -30,12 +30,15 @@ def search_index(extracted_pages: DataFrame, docs: DataFrame, tasks: int | None
     empty for a DOCX. Repeated deliveries of a page count once.
 
     The text is shuffled once, by document, to as many ``tasks`` as given; words are counted per page and per document in
-    that partitioning.
+    that partitioning. ``docs`` are dealt out alike: a join with fewer or more partitions would deal the text out again.
     """
     kind = F.when(F.col("page_number").isNull(), "docx").otherwise("pdf")
     pages = P.distinct_pages(extracted_pages.where(N.file_type("name") == kind), ["page_text"], tasks)
+    keys = docs.select(*P.DOC_KEYS)
+    if tasks:
+        keys = keys.repartition(tasks, *P.DOC_KEYS)
     runs = F.regexp_extract_all("page_text", F.lit(_RUN), F.lit(0))
-    words = pages.join(docs.select(*P.DOC_KEYS), P.DOC_KEYS, "left_semi").select(*P.PAGE_KEYS, F.explode(runs).alias("run"))
+    words = pages.join(keys, P.DOC_KEYS, "left_semi").select(*P.PAGE_KEYS, F.explode(runs).alias("run"))
     per_page = words.where(F.regexp_like("run", F.lit(_LETTER_OR_DIGIT))).groupBy(
         F.lower("run").alias("word"), *P.PAGE_KEYS).agg(F.count("*").alias("n"))
     return per_page.groupBy("word", *P.DOC_KEYS).agg(

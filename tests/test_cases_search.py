@@ -100,15 +100,16 @@ def test_daily_state_with_replaced_deleted_and_late_versions(spark):
     assert U.storage_history(events.limit(0)).collect() == []
 
 
+def nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from nodes(plan.children().apply(i))
+
+
 def test_cutting_stored_parts_again_keeps_text_out_of_the_offsets(spark):
     stored = spark.createDataFrame([], "part_key string, Path string, CaseID bigint, DocumentID string, CharsCount bigint, "
                                        "DocumentTypeID bigint, FileID string, Parts int, text string")
 
-    def nodes(plan):
-        yield plan
-        for i in range(plan.children().size()):
-            yield from nodes(plan.children().apply(i))
-
     plan = SP.rebuild_from_parts(stored, 1000)._jdf.queryExecution().analyzed()
     windows = [node.output() for node in nodes(plan) if node.nodeName() == "Window"]
     columns = {out.apply(i).name() for out in windows for i in range(out.size())}
@@ -125,3 +126,16 @@ def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
     assert sorted((r.word, r.n_occurrences) for r in spark.read.parquet(out["by_word"]).collect()) == sorted((f"w{i}", 20) for i in range(40))
     for table in ("by_document", "by_word"):
         assert len(list((tmp_path / "index" / table).glob("*.parquet"))) > spark.sparkContext.defaultParallelism
+
+
+def test_text_is_shuffled_once_to_the_given_tasks(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    pages = spark.createDataFrame([("in", "a.pdf", 0, "one two")], "bucket string, name string, page_number int, page_text string")
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as when there are many documents; the session has 4 shuffle partitions
+    try:
+        plan = search.search_index(pages, pages.select("bucket", "name").distinct(), 2)._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = [node for node in nodes(plan) if node.nodeName() == "Exchange" and "page_text" in node.output().toString()]
+    assert [node.outputPartitioning().numPartitions() for node in shuffles] == [2]
