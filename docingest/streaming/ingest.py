ingest_extracted_stream: read only documents seen before back from the state store

Symptom: the stream spent most of its CPU time in the Python workers that keep each document's pages in state, not on cutting text.
Evidence: on 31 MB of pages, the workers took 146 of 348 CPU seconds. Half of their time went into reading just stored pages back from the store and into building a table of six columns, with two converted timestamps for every page, for each document.
Fix: a new document whose pages arrive together is passed on as it came; only documents seen before, or very long ones, are read back. The column that no later step reads is no longer passed on. The stored state keeps its form, so running streams resume.
Effect: at 1 GB of input CPU 2012 -> 1276 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7822 -> 4620 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1656 -> 1281 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -86,6 +86,8 @@ class WholeDocuments(StatefulProcessor):
     """
 
     ROWS_AT_ONCE = 256
+    # The columns that the batches read; when a page was extracted is kept in state alone.
+    OUTPUT = "bucket string, name string, page_number int, page_text string, source_modified timestamp"
 
     def init(self, handle) -> None:
         self.pages = handle.getMapState("pages", "page_number int", "page_text string, extracted_at timestamp")
@@ -94,30 +96,40 @@ class WholeDocuments(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         import pandas as pd
 
-        latest = self.modified.get()[0] if self.modified.exists() else None
+        known = self.modified.get()
+        latest = known[0] if known else None
+        arrived, n_frames = {}, 0
         for frame in rows:
-            times = frame["extracted_at"].dt.to_pydatetime()
-            texts = frame["page_text"].astype(object).where(frame["page_text"].notna(), None)
-            for number, text, at in zip(frame["page_number"], texts, times):
-                self.pages.updateValue((BODY if pd.isna(number) else int(number),), (text, at))
+            numbers = (BODY if pd.isna(number) else int(number) for number in frame["page_number"])
+            texts = (None if pd.isna(text) else text for text in frame["page_text"])
+            arrived = dict(zip(numbers, zip(texts, frame["extracted_at"])))
+            for number, page in arrived.items():
+                self.pages.updateValue((number,), page)
             newest = frame["source_modified"].max().to_pydatetime()
             latest = newest if latest is None else max(latest, newest)
+            n_frames += 1
         self.modified.update((latest,))
+        if known is None and n_frames == 1:
+            # A new document that came in one piece need not be read back from the store.
+            yield self._frame(key, [(number, text) for number, (text, _) in arrived.items()], latest)
+            return
         waiting = []
-        for (number,), (text, at) in self.pages.iterator():
-            waiting.append((*key, None if number == BODY else number, text, latest, at))
+        for (number,), (text, _) in self.pages.iterator():
+            waiting.append((number, text))
             if len(waiting) == self.ROWS_AT_ONCE:
-                yield self._frame(waiting)
+                yield self._frame(key, waiting, latest)
                 waiting = []
         if waiting:
-            yield self._frame(waiting)
+            yield self._frame(key, waiting, latest)
 
     @staticmethod
-    def _frame(rows: list):
+    def _frame(key: tuple, pages: list, modified: _dt.datetime):
         import pandas as pd
 
-        frame = pd.DataFrame(rows, columns=["bucket", "name", "page_number", "page_text", "source_modified", "extracted_at"])
-        return frame.astype({"page_number": "Int32"})
+        bucket, name = key
+        numbers = pd.array([None if number == BODY else number for number, _ in pages], "Int32")
+        return pd.DataFrame({"bucket": bucket, "name": name, "page_number": numbers,
+                             "page_text": pd.Series([text for _, text in pages], dtype=object), "source_modified": modified})
 
     def close(self) -> None:
         pass
@@ -166,8 +178,8 @@ class ExtractedStream:
     def prepared(self, rows: DataFrame) -> DataFrame:
         """What the batches consist of: all pages of every document that new rows belong to."""
         ship_package(self.spark)
-        schema = SCHEMAS[self.SOURCE_TABLE]
-        return rows.groupBy("bucket", "name").transformWithStateInPandas(WholeDocuments(), schema, "Update", "None")
+        return rows.groupBy("bucket", "name").transformWithStateInPandas(
+            WholeDocuments(), WholeDocuments.OUTPUT, "Update", "None")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Cut the touched documents, upsert their parts, then update the catalog, for one batch."""

@@ -6,13 +6,14 @@ import datetime
 import os
 import random
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import compare
 import expected
 from table_folders import table_dirs
-from docingest.streaming.ingest import ExtractedStream
+from docingest.streaming.ingest import ExtractedStream, WholeDocuments
 from docingest.operators import catalog as C
 from docingest.plans import ingest as I
 from docingest.sources.tables import read_table
@@ -81,6 +82,60 @@ def test_stream_equals_batch_after_restart_and_replay(spark, tmp_path):
     assert not compare.diff(stream_cat, batch_cat, cat_cols)
 
 
+class Store:
+    """State of one document, kept in memory."""
+
+    def __init__(self):
+        self.value, self.pages, self.n_read = None, {}, 0
+
+    def getMapState(self, *schema):
+        return self
+
+    getValueState = getMapState
+
+    def get(self):
+        return self.value
+
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+    def updateValue(self, key, value):
+        self.pages[key] = value
+
+    def iterator(self):
+        self.n_read += 1
+        return iter(sorted(self.pages.items()))
+
+
+def test_only_documents_seen_before_are_read_from_the_store():
+    def arrived(*pages, day=1):
+        frame = pd.DataFrame([(*page, pd.Timestamp(2025, 1, day), pd.Timestamp(2025, 2, 1)) for page in pages],
+                             columns=["page_number", "page_text", "source_modified", "extracted_at"])
+        return frame.astype({"page_number": "Int32", "page_text": object})
+
+    def given(*frames):
+        out = pd.concat(documents.handleInputRows(("in", "a.pdf"), iter(frames), None))
+        assert set(out["bucket"]) == {"in"} and set(out["name"]) == {"a.pdf"}
+        pages = {None if pd.isna(n) else n: t for n, t in zip(out["page_number"], out["page_text"])}
+        assert len(pages) == len(out)
+        return pages, set(out["source_modified"].dt.day)
+
+    documents, store = WholeDocuments(), Store()
+    documents.init(store)
+    # A page that comes twice replaces itself; a body has no page number.
+    assert given(arrived((1, "old"), (0, None), (1, "new"), (None, "body"), day=5)) == ({0: None, 1: "new", None: "body"}, {5})
+    assert store.n_read == 0
+    assert given(arrived((2, "late"), (0, "zero"), day=3)) == ({0: "zero", 1: "new", 2: "late", None: "body"}, {5})
+    assert store.n_read == 1
+
+    documents, store = WholeDocuments(), Store()
+    documents.init(store)
+    assert given(arrived((0, "a"), (1, "b")), arrived((1, "c"), day=2)) == ({0: "a", 1: "c"}, {2})
+
+
 def test_upload_stream_equals_batch_over_live_versions(spark, tmp_path):
     from docingest.streaming.uploads import UploadStream, batch_equivalent
 
