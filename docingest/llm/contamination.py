op6_benchmark_matches: shuffle word positions instead of all texts

Symptom: the query shuffled more than twice its input, although few documents hold text of a benchmark.
Evidence: on 0.10 GB, all texts were dealt out by document twice, 113 MB each time, and read three times: once for each way of comparing positions and once to compare words.
Fix: only the positions of the benchmark's rare words are dealt out, once. Texts stay where they are read; only those that may hold a match are sent on, told by a hash of their ids, so the list sent to all texts has at most a million entries however many documents there are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 558 -> 480 s, shuffle 1.37 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 409 -> 373 MB; at 6 GB of input CPU 3928 -> 2855 s, shuffle 13.66 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 134 -> 116 s, peak JVM execution memory of a task 476 -> 408 MB; with hot keys, at 0.6 GB of input CPU 346 -> 337 s, shuffle 0.40 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 575 -> 376 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docingest.llm.common import checkpointed, texts
+from docingest.llm.common import checkpointed, shuffle_partitions, texts
 from docingest.llm.url_reputation import LOWER, UPPER
 
 # Words are runs of digits, letters and characters beyond ASCII.
@@ -76,10 +76,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_s
     docs = texts(docs)
     sought = checkpointed(windows(benchmark, length))
     rare = checkpointed(rarest_terms(docs, sought, n_terms))
-    # With the texts dealt out by document, neither their postings nor the matches have to be shuffled.
-    dealt = docs.repartition("doc_id")
+    # Postings are dealt out by document before they meet the windows of their word, so neither the texts nor the places
+    # where windows would start are shuffled. Their number of partitions is fixed, as they are small beside what they become.
+    postings = _among(_tokens(docs.where("doc_id IS NOT NULL")), rare.select("term").distinct())
     small = rare.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    starts = _tokens(dealt).join(F.broadcast(rare) if small else rare, "term").select(
+    if small:
+        postings = postings.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
+    starts = postings.join(F.broadcast(rare) if small else rare, "term").select(
         "doc_id", "window_id", "of", "bit", (F.col("pos") - F.col("offset")).alias("start"))
     all_terms = F.bit_or("bit") == F.expr("shiftleft(1, of) - 1")
     agreed = starts.where("start >= 0").groupBy("doc_id", "window_id", "of", "start").agg(all_terms.alias("all")).where("all")
@@ -89,11 +92,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_s
         all_terms.alias("all")).where("all").groupBy("doc_id").agg(F.count_distinct("window_id").alias("n_near"))
     found = agreed.join(sought, "window_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "sought", "item_ids")).alias("found"))
     # Every exact match is a near one, so these small rows are joined first.
-    text = dealt.join(near.join(found, "doc_id", "left"), "doc_id", "left")
-    w = F.when(F.col("found").isNotNull(), exact_words(F.col("text"))).alias("w")
+    matches = checkpointed(near.join(found, "doc_id", "left"))
+    # Only texts to compare are sent along. They are told by a hash of their ids, so the list sent to all texts is bounded.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BROADCAST_TERMS)).alias("slot")
+    slots = matches.where("found IS NOT NULL").select(slot).distinct().withColumn("compared", F.lit(True))
     plain = F.size(words(F.col("text"))).cast("bigint").alias("n_words")
+    text = docs.select("doc_id", "text", plain, slot).join(F.broadcast(slots), "slot", "left").select(
+        "doc_id", "n_words", F.when(F.col("compared"), F.col("text")).alias("text")).join(matches, "doc_id", "left")
+    w = F.when(F.col("found").isNotNull(), exact_words(F.col("text"))).alias("w")
     hits = F.filter("found", lambda f: F.slice(F.col("w"), f["start"] + 1, F.size(f["sought"])) == f["sought"])
-    judged = text.select("doc_id", plain, w, "found", F.coalesce("n_near", F.lit(0)).alias("n_near")).select(
+    judged = text.select("doc_id", "n_words", w, "found", F.coalesce("n_near", F.lit(0)).alias("n_near")).select(
         "doc_id", "n_words", "n_near", F.coalesce(hits, F.array().cast("array<struct<start:int,sought:array<string>,item_ids:array<string>>>")).alias("hits"))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + F.size(h["sought"]) - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["item_ids"]))))

@@ -51,3 +51,14 @@ def test_matches_every_window_at_every_position(spark):
         assert r.n_near or not r.n_hit
     none = decontaminate(docs, spark.createDataFrame([], "item_id bigint, text string")).collect()
     assert len(none) == len(texts) and not any(r.contaminated or r.n_hit for r in none)
+
+
+def test_texts_are_not_dealt_out_and_rows_without_or_with_equal_ids_stay(spark):
+    item = "one two three four five six"
+    docs = spark.createDataFrame(
+        [(1, f"{item} seven"), (1, "other words here"), (None, item), (2, None), (3, "six five four")], "doc_id bigint, text string")
+    result = decontaminate(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert "REPARTITION" not in result._jdf.queryExecution().executedPlan().toString()
+    # Rows that share an id share its near matches, but each is compared by its own text.
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.n_items, r.n_near) for r in result.collect()) == [
+        (0, 6, 0, 0, 0), (1, 3, 0, 0, 1), (1, 7, 6, 1, 1), (2, 0, 0, 0, 0), (3, 3, 0, 0, 0)]
